@@ -43,6 +43,9 @@ CASES = {
     "score_rejects": X.SCORE_REJECTS,
     "score_coverage": X.SCORE_COVERAGE,
     "stale_scores": X.STALE_SCORES,
+    "score_incremental": X.SCORE_INCREMENTAL,
+    "scoring_run_summary": X.SCORING_RUN_SUMMARY,
+    "gold_daily_after_scoring": X.GOLD_DAILY_AFTER_SCORING,
 }
 
 

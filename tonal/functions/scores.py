@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tonal.functions.text import strip_unicode
+
 # A plain decimal with an optional exponent: "0.5", "-3", "+.5", "1.", "1e-1".
 # Words, commas, suffixes (0.5f), hexadecimal, underscores, a Unicode minus sign,
 # nan and inf are not numbers here.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def strip_unicode(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (tabs, newlines, no-break spaces)."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-
-
 def parse_score(reply: Column) -> Column:
     """The reply as a double, or NULL when it is not exactly one decimal number."""
     text = strip_unicode(reply)

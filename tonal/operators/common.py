@@ -38,11 +38,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(small) if small.count() <= max_rows else small
 
 
-def blank(c: Column) -> Column:
-    """True for an empty or all-white-space string (Unicode white space); NULL stays NULL."""
-    return c.rlike(r"(?U)^\s*$")
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Union by column name, keeping duplicates."""
     return reduce(DataFrame.unionByName, frames)
@@ -51,3 +46,25 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def hours_between(start: Column, end: Column) -> Column:
     """(end - start) in hours as a double, exact to the microsecond, for naive times."""
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(3_600_000_000.0)
+
+
+def assign_sequence(df: DataFrame, start: int, name: str) -> DataFrame:
+    """Number the rows ``start + 1, start + 2, ...`` in a distributed way (no global sort).
+
+    The rows are checkpointed with their partition id and position first, so the
+    numbering is fixed even if a task is recomputed; the per-partition row counts
+    (one small row per partition) give each partition its offset.
+    """
+    spark = df.sparkSession
+    tagged = materialize(df.withColumn("_part", F.spark_partition_id())
+                         .withColumn("_pos", F.monotonically_increasing_id()))
+    counts = sorted(tuple(r) for r in tagged.groupBy("_part")
+                    .agg(F.count(F.lit(1)), F.min("_pos")).collect())
+    offsets, total = [], 0
+    for part, n, first in counts:
+        offsets.append((part, total - first))
+        total += n
+    table = spark.createDataFrame(offsets, "_part int, _shift bigint")
+    return (tagged.join(F.broadcast(table), "_part")
+            .withColumn(name, F.lit(start) + F.col("_pos") + F.col("_shift") + 1)
+            .drop("_part", "_pos", "_shift"))

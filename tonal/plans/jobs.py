@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from tonal.operators import bronze as B
 from tonal.operators import freshness, layers, profiles, quality, scoring
-from tonal.plans.store import BronzeTable, LayerStore
-from tonal.schemas import SCORE_COLUMNS
+from tonal.functions import html as H
+from tonal.plans.store import BronzeTable, LayerStore, RawTable, ScoreTable
+from tonal.sources import fetch
+from tonal.sources import payloads as P
+from tonal.schemas import EXTRACT_COLUMNS, SCORE_COLUMNS
 from tonal.session import configure, run_dir
 from tonal.sources.tables import Inputs
 
@@ -288,3 +291,121 @@ def stale_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scored articles whose silver version is newer than the score."""
     run = Run(spark, folder, "scoring")
     return scoring.stale_scores(run.silver, run.scores)
+
+
+def _replayed_scores(run: Run) -> ScoreTable:
+    """The score table after replaying every recorded scoring run."""
+    table = ScoreTable(run.spark, f"{run.root}/score_table", prior=run.scores)
+    table.apply(run.inputs.model_replies)
+    return table
+
+
+def score_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores stored by replaying the recorded scoring runs: one per unscored link."""
+    table = _replayed_scores(Run(spark, folder, "scoring"))
+    return table.run_rows().select("link", "run_id", "reply_id", "sentiment_score", "scored_at")
+
+
+def scoring_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scoring run: calls, stored scores, failures, unparsable, ignored and clamped."""
+    run = Run(spark, folder, "scoring")
+    table = _replayed_scores(run)
+    return scoring.run_summary(run.inputs.model_replies, table.run_rows())
+
+
+def gold_daily_after_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily tone per outlet once the replayed runs' scores are stored."""
+    run = Run(spark, folder, "scoring")
+    table = _replayed_scores(run)
+    gold = run.gold(table.scores())
+    return run.layers.write("gold_daily", layers.daily_tone(gold))
+
+
+# --- ingest --------------------------------------------------------------------------
+
+def _append(run: Run, out: P.Extract, commit: str) -> DataFrame:
+    """Append an extract to the run's raw table (over the landed raw rows)."""
+    table = RawTable(run.spark, run.root, base=run.raw)
+    return table.append(out.rows, out.rejects, commit)
+
+
+def ingest_guardian(spark: SparkSession, folder: str) -> DataFrame:
+    """Guardian search responses to raw rows, appended to the raw table."""
+    run = Run(spark, folder, "ingest")
+    return _append(run, P.extract_guardian(run.inputs.payloads), "guardian") \
+        .select(*EXTRACT_COLUMNS)
+
+
+def ingest_nytimes(spark: SparkSession, folder: str) -> DataFrame:
+    """Paged NYT search responses to raw rows, appended to the raw table."""
+    run = Run(spark, folder, "ingest")
+    return _append(run, P.extract_nytimes(run.inputs.payloads), "nytimes") \
+        .select(*EXTRACT_COLUMNS)
+
+
+def ingest_rss(spark: SparkSession, folder: str) -> DataFrame:
+    """RSS feeds to raw rows, appended to the raw table."""
+    run = Run(spark, folder, "ingest")
+    return _append(run, P.extract_rss(run.inputs.payloads), "rss").select(*EXTRACT_COLUMNS)
+
+
+def ingest_aggregator(spark: SparkSession, folder: str) -> DataFrame:
+    """Aggregator items to full-text raw rows, appended to the raw table."""
+    run = Run(spark, folder, "ingest")
+    i = run.inputs
+    out = P.extract_aggregator(i.payloads, i.link_resolutions, i.article_pages)
+    return _append(run, out, "aggregator").select(*EXTRACT_COLUMNS)
+
+
+def ingest_all_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """One extract of all outlets appended to the raw table, with new ``ingest_seq``s."""
+    run = Run(spark, folder, "ingest")
+    i = run.inputs
+    out = P.extract_all(i.payloads, i.link_resolutions, i.article_pages)
+    return _append(run, out, "all").select(*EXTRACT_COLUMNS, "ingest_seq")
+
+
+def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads and items that could not become article rows, with the reason."""
+    i = Run(spark, folder, "ingest").inputs
+    return P.extract_all(i.payloads, i.link_resolutions, i.article_pages).rejects
+
+
+def normalize_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Every publication-date text in the fetched payloads, read as naive UTC."""
+    return P.publication_dates(Run(spark, folder, "ingest").inputs.payloads)
+
+
+def paged_first_n(spark: SparkSession, folder: str, target: int = 100) -> DataFrame:
+    """The first documents of each paged NYT request."""
+    docs = P.first_documents(Run(spark, folder, "ingest").inputs.payloads, target)
+    return docs.select("request_id", "rank", "page", "item_pos", "payload_id",
+                       F.col("doc.web_url").alias("web_url"))
+
+
+def html_unescape(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw bodies whose HTML character references decode to different text."""
+    raw = Run(spark, folder, "ingest").raw.filter(F.col("body").isNotNull())
+    decoded = raw.select("ingest_seq", "source", "body", H.html_unescape(F.col("body")).alias("decoded"))
+    return decoded.filter(F.col("decoded") != F.col("body"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every downloaded page with status 200 and HTML."""
+    return P.page_texts(Run(spark, folder, "ingest").inputs.article_pages)
+
+
+def resolve_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Aggregator feed links with their publisher URL."""
+    return P.resolve_links(Run(spark, folder, "ingest").inputs.link_resolutions)
+
+
+def aggregator_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load: aggregator items through resolution, download, extraction and dating."""
+    i = Run(spark, folder, "ingest").inputs
+    return P.aggregator_funnel(i.payloads, i.link_resolutions, i.article_pages)
+
+
+def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per requested page: attempts, rate-limited attempts, final status and timing."""
+    return fetch.outcomes(Run(spark, folder, "ingest").inputs.payloads)

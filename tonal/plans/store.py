@@ -18,8 +18,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from tonal.operators.bronze import apply_loads, passes, with_watermarks
-from tonal.schemas import BRONZE, BRONZE_COLUMNS
+from tonal.operators.scoring import parse_replies, reject_reasons, replay_runs
+from tonal.operators.common import assign_sequence
+from tonal.schemas import BRONZE, BRONZE_COLUMNS, MODEL_REPLIES, RAW_ARTICLES, SCORE_COLUMNS
+
+STORED_SCORES = T.StructType([
+    T.StructField("link", T.StringType()), T.StructField("sentiment_score", T.DoubleType()),
+    T.StructField("scored_at", T.TimestampNTZType()), T.StructField("reply_id", T.LongType()),
+    T.StructField("run_id", T.LongType())])
 from tonal.session import path_exists
 
 
@@ -134,3 +143,160 @@ class BronzeTable:
         for b in self.pending(raw):
             done += self.apply(raw.filter(F.col("batch_id") == b), [b])
         return done
+
+
+class ScoreTable:
+    """Stored tone scores with the raw replies and rejects of every scoring run.
+
+    Layout under ``root``::
+
+        replies/run_id=<r>/   every reply of run r, persisted before it is split
+        scores/run_id=<r>/    the scores run r stored (no folder when it stored none)
+        rejects/run_id=<r>/   the replies of run r that gave no usable number
+        _score_runs/          one row per applied run
+
+    Each run writes only its own partitions, with overwrite semantics, so a retried run
+    lands the same rows once.  ``prior`` is a score table kept elsewhere (for example
+    the scores of runs before this store existed); it is read, never written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prior: DataFrame | None = None):
+        self.spark, self.root, self.prior = spark, root.rstrip("/"), prior
+        self.scores_path = f"{self.root}/scores"
+        self.replies_path = f"{self.root}/replies"
+        self.rejects_path = f"{self.root}/rejects"
+        self.log_path = f"{self.root}/_score_runs"
+
+    def stored(self) -> DataFrame | None:
+        """Scores stored by this table's runs: link, sentiment_score, scored_at, run_id, reply_id."""
+        if not path_exists(self.spark, self.scores_path):
+            return None
+        return self.spark.read.schema(STORED_SCORES).parquet(self.scores_path)
+
+    def scores(self) -> DataFrame | None:
+        """All known scores (prior and stored); None when no score table exists yet."""
+        parts = [p.select(*SCORE_COLUMNS) for p in (self.prior, self.stored()) if p is not None]
+        if not parts:
+            return None
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def applied(self) -> list[int]:
+        if not path_exists(self.spark, self.log_path):
+            return []
+        return sorted(r[0] for r in self.spark.read.parquet(self.log_path)
+                      .select("run_id").distinct().collect())
+
+    def apply(self, replies: DataFrame) -> list[int]:
+        """Apply the scoring runs in ``replies`` (columns of ``model_replies``).
+
+        Runs already applied are skipped; the rest must come after them.  All pending
+        runs are applied in one job (see :func:`tonal.operators.scoring.replay_runs`).
+        """
+        done = set(self.applied())
+        runs = sorted(r[0] for r in replies.select("run_id").distinct().collect())
+        todo = [r for r in runs if r not in done]
+        if not todo:
+            return []
+        if done and todo[0] < max(done):
+            raise ValueError(f"run {todo[0]} arrived after run {max(done)} was applied")
+        dynamic = {"partitionOverwriteMode": "dynamic"}
+        # 1. Persist the replies first: the model is not repeatable, so scores and
+        #    rejects are split from the stored copy, never from a recomputation.
+        (replies.filter(F.col("run_id").isin(todo)).write.options(**dynamic).mode("overwrite")
+         .partitionBy("run_id").parquet(self.replies_path))
+        kept = self.spark.read.schema(MODEL_REPLIES).parquet(self.replies_path) \
+            .filter(F.col("run_id").isin(todo))
+        # 2. Split.
+        parsed = parse_replies(kept)
+        (reject_reasons(parsed).select("reply_id", "run_id", "link", "reason", "detail")
+         .write.options(**dynamic).mode("overwrite").partitionBy("run_id")
+         .parquet(self.rejects_path))
+        new = replay_runs(kept, self.scores())
+        # 3. partitionBy writes a folder only for runs that stored a score.
+        (new.select("link", "sentiment_score", "scored_at", "reply_id", "run_id")
+         .write.options(**dynamic).mode("overwrite").partitionBy("run_id")
+         .parquet(self.scores_path))
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(r, now) for r in todo], "run_id bigint, applied_at timestamp_ntz") \
+            .write.mode("append").parquet(self.log_path)
+        return todo
+
+    def run_rows(self, runs: list[int] | None = None) -> DataFrame:
+        """The scores stored by the given runs (all runs by default)."""
+        stored = self.stored()
+        if stored is None:
+            return self.spark.createDataFrame([], STORED_SCORES)
+        return stored if runs is None else stored.filter(F.col("run_id").isin(runs))
+
+
+class RawTable:
+    """The raw article table: every sighting, appended per load.
+
+    Appended rows live under ``<root>/raw`` partitioned by ``source`` and by the
+    ``ingest_commit`` that wrote them.  An append overwrites only its own commit's
+    partitions, so retrying a failed or repeated append lands the rows once.  ``base``
+    is an existing raw table kept elsewhere (read, never written).  Rejected payloads
+    and items go to ``<root>/quarantine`` and per-(outlet, load) row counts to
+    ``<root>/load_counts``, both per commit.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+        self.spark, self.root, self.base = spark, root.rstrip("/"), base
+        self.path = f"{self.root}/raw"
+        self.quarantine_path = f"{self.root}/quarantine"
+        self.counts_path = f"{self.root}/load_counts"
+
+    def appended(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.path):
+            return None
+        return self.spark.read.parquet(self.path)
+
+    def read(self) -> DataFrame:
+        parts = [p.select(*RAW_ARTICLES.fieldNames()) for p in (self.base, self.appended())
+                 if p is not None]
+        if not parts:
+            return self.spark.createDataFrame([], RAW_ARTICLES)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def last_seq(self, exclude_commit: str | None = None) -> int:
+        """Greatest ``ingest_seq`` held, ignoring the rows of ``exclude_commit``."""
+        parts = []
+        if self.base is not None:
+            parts.append(self.base.select("ingest_seq"))
+        appended = self.appended()
+        if appended is not None:
+            if exclude_commit is not None:
+                appended = appended.filter(F.col("ingest_commit") != exclude_commit)
+            parts.append(appended.select("ingest_seq"))
+        if not parts:
+            return 0
+        df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        top = df.agg(F.max("ingest_seq")).first()[0]
+        return int(top) if top is not None else 0
+
+    def append(self, rows: DataFrame, rejects: DataFrame | None, commit: str,
+               loaded_at: datetime | None = None) -> DataFrame:
+        """Append extracted rows (and their rejects) as commit ``commit``.
+
+        Each row gets a new ``ingest_seq`` above every one already held and
+        ``loaded_at`` = the append time.  Returns the appended rows.
+        """
+        loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
+        start = self.last_seq(exclude_commit=commit)
+        numbered = assign_sequence(rows, start, "ingest_seq").select(
+            *rows.columns, "ingest_seq",
+            F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+            F.lit(commit).alias("ingest_commit"))
+        dynamic = {"partitionOverwriteMode": "dynamic"}
+        (numbered.write.options(**dynamic).mode("overwrite")
+         .partitionBy("source", "ingest_commit").parquet(self.path))
+        written = self.spark.read.parquet(self.path).filter(F.col("ingest_commit") == commit)
+        (written.groupBy("source", "batch_id").agg(F.count(F.lit(1)).alias("rows"))
+         .withColumn("ingest_commit", F.lit(commit))
+         .write.options(**dynamic).mode("overwrite").partitionBy("ingest_commit")
+         .parquet(self.counts_path))
+        if rejects is not None:
+            (rejects.withColumn("ingest_commit", F.lit(commit))
+             .write.options(**dynamic).mode("overwrite").partitionBy("ingest_commit")
+             .parquet(self.quarantine_path))
+        return written.drop("ingest_commit")
