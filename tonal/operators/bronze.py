@@ -45,54 +45,82 @@ def outlet_watermarks(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("source").agg(F.max("timestamp").alias("watermark"))
 
 
-def load_watermarks(raw: DataFrame, bronze: DataFrame | None = None) -> DataFrame:
+def load_watermarks(raw: DataFrame, bronze: DataFrame | None = None,
+                    start_marks: DataFrame | None = None) -> DataFrame:
     """The watermark in force when each (source, batch_id) of ``raw`` is applied.
 
-    ``bronze`` is the starting state (None for an empty bronze).  The result has one
-    row per (source, batch_id) present in ``raw``; ``watermark`` is NULL while the
-    outlet has no dated row.
+    The starting state is ``start_marks`` (``source, watermark``: the stored load
+    cursor) or, failing that, the watermarks of ``bronze``; None for both means an
+    empty bronze.  The result has one row per (source, batch_id) present in ``raw``;
+    ``watermark`` is NULL while the outlet has no dated row.
     """
     per_batch = raw.groupBy("source", "batch_id").agg(F.max("timestamp").alias("batch_max"))
     earlier = (Window.partitionBy("source").orderBy("batch_id")
                .rowsBetween(Window.unboundedPreceding, -1))
     marks = per_batch.withColumn("watermark", F.max("batch_max").over(earlier))
-    if bronze is not None:
-        start = outlet_watermarks(bronze).withColumnRenamed("watermark", "start_mark")
+    if start_marks is None and bronze is not None:
+        start_marks = outlet_watermarks(bronze)
+    if start_marks is not None:
+        start = start_marks.select("source", F.col("watermark").alias("start_mark"))
         marks = (marks.join(start, "source", "left")
                  .withColumn("watermark", F.greatest("watermark", "start_mark")))
     return marks.select("source", "batch_id", "watermark")
 
 
+def advance_marks(raw: DataFrame, start_marks: DataFrame | None) -> DataFrame:
+    """The load cursor after applying ``raw``: per outlet, the greater of the stored
+    mark and the newest timestamp among the applied rows."""
+    new = raw.groupBy("source").agg(F.max("timestamp").alias("batch_max"))
+    if start_marks is None:
+        return new.select("source", F.col("batch_max").alias("watermark"))
+    return (start_marks.join(new, "source", "full")
+            .select("source", F.greatest("watermark", "batch_max").alias("watermark")))
+
+
 def passes(ts: Column, watermark: Column) -> Column:
     """The strict watermark test; NULL timestamps never pass a watermark."""
     return watermark.isNull() | F.coalesce(ts > watermark, F.lit(False))
 
 
-def with_watermarks(raw: DataFrame, bronze: DataFrame | None = None) -> DataFrame:
+def with_watermarks(raw: DataFrame, bronze: DataFrame | None = None,
+                    start_marks: DataFrame | None = None) -> DataFrame:
     """Raw rows with the watermark their batch is applied against."""
-    marks = bounded_broadcast(load_watermarks(raw, bronze))
+    marks = bounded_broadcast(load_watermarks(raw, bronze, start_marks))
     return raw.join(marks, ["source", "batch_id"], "left")
 
 
-def apply_loads(raw: DataFrame, bronze: DataFrame | None = None) -> DataFrame:
-    """Bronze after applying every batch of ``raw`` in ascending order to ``bronze``.
-
-    ``bronze`` None means an empty bronze.  Late rows stay dropped, so the result can
-    hold fewer or older rows than :func:`full_refresh`.
-    """
-    passing = with_watermarks(raw, bronze).filter(passes(F.col("timestamp"), F.col("watermark")))
+def load_winners(raw: DataFrame, bronze: DataFrame | None = None,
+                 start_marks: DataFrame | None = None) -> DataFrame:
+    """The rows a replay of ``raw`` leaves in bronze: per (source, link), the newest
+    passing row of the latest load in which the link passed.  NULL links never match,
+    so each load keeps its own newest NULL-link row per outlet."""
+    marked = with_watermarks(raw, bronze, start_marks)
+    passing = marked.filter(passes(F.col("timestamp"), F.col("watermark")))
     null_link_load = F.when(F.col("link").isNull(), F.col("batch_id"))
-    winners = newest_per_key(
+    return newest_per_key(
         passing, ["source", "link", null_link_load],
         [F.col("batch_id").desc()] + newest_first(),
     ).select(*BRONZE_COLUMNS)
-    if bronze is None:
-        return winners
+
+
+def upsert(bronze: DataFrame, winners: DataFrame) -> DataFrame:
+    """Replace bronze rows by (source, link) whole and insert the rest (NULL links
+    never match)."""
     kept = bronze.select(*BRONZE_COLUMNS).join(
         winners.select("source", "link"), ["source", "link"], "left_anti")
     return kept.unionByName(winners)
 
 
+def apply_loads(raw: DataFrame, bronze: DataFrame | None = None) -> DataFrame:
+    """Bronze after applying every batch of ``raw`` in ascending order to ``bronze``.
+
+    ``bronze`` None means an empty bronze.  Late rows stay dropped, so the result can
+    hold fewer or older rows than :func:`full_refresh`.
+    """
+    winners = load_winners(raw, bronze)
+    return winners if bronze is None else upsert(bronze, winners)
+
+
 def rows_passing_load(raw: DataFrame, batch_id: int) -> DataFrame:
     """Rows of one load that pass the per-outlet watermark left by the loads before it.
 

@@ -32,9 +32,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialize a small derived table and broadcast it only if its row count is
-    proven to be at most ``max_rows``; otherwise leave the join to a shuffle."""
-    small = materialize(df)
+    """Broadcast a small derived table only if its row count is proven to be at most
+    ``max_rows``; otherwise leave the join to a shuffle.
+
+    The table is cached so that counting it and joining it compute it once; if a
+    cached block is lost it is recomputed from its (deterministic) lineage.
+    """
+    small = df.cache()
     return F.broadcast(small) if small.count() <= max_rows else small
 
 

@@ -20,11 +20,17 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
-from tonal.operators.bronze import apply_loads, passes, with_watermarks
+from tonal.operators.bronze import advance_marks, load_winners, upsert
 from tonal.operators.scoring import parse_replies, reject_reasons, replay_runs
 from tonal.operators.common import assign_sequence
 from tonal.schemas import BRONZE, BRONZE_COLUMNS, MODEL_REPLIES, RAW_ARTICLES, SCORE_COLUMNS
 
+LOAD_LOG = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("source", T.StringType()),
+                         T.StructField("watermark", T.TimestampNTZType()),
+                         T.StructField("applied_at", T.TimestampNTZType())])
+MARKS_BY_LOAD = "batch_id bigint, source string, watermark timestamp_ntz"
+MARKS = T.StructType([T.StructField("source", T.StringType()),
+                      T.StructField("watermark", T.TimestampNTZType())])
 STORED_SCORES = T.StructType([
     T.StructField("link", T.StringType()), T.StructField("sentiment_score", T.DoubleType()),
     T.StructField("scored_at", T.TimestampNTZType()), T.StructField("reply_id", T.LongType()),
@@ -64,16 +70,18 @@ class LayerStore:
 
 
 class BronzeTable:
-    """The bronze layer with a log of applied loads.
+    """The bronze layer with a log of applied loads and a stored load cursor.
 
     :meth:`apply` applies every pending load of a raw table in ascending order, as one
-    Spark job (see :func:`tonal.operators.bronze.apply_loads`).  Its commit protocol
-    makes a restart safe:
+    Spark job (see :func:`tonal.operators.bronze.load_winners`).  The per-outlet
+    watermark is kept with the log entry of each load, so a load never scans bronze
+    to find it.  The commit protocol makes a restart safe:
 
-    1. the new content of each changed outlet is written to a staging folder named
-       for the pending loads (skipped when a complete one exists from a failed try);
+    1. the new content of each changed outlet, and the new marks, are written to a
+       staging folder named for the pending loads (skipped when a complete one exists
+       from a failed try);
     2. those outlets' partitions of bronze are overwritten from the staging folder
-       (dynamic partition overwrite: other outlets are not touched);
+       (dynamic partition overwrite: other outlets are not touched), then the marks;
     3. the loads are recorded in the log.
 
     A crash before 3 leaves the loads pending; the retry reuses the staged result, so
@@ -84,6 +92,7 @@ class BronzeTable:
         self.spark, self.root = spark, root.rstrip("/")
         self.path = f"{self.root}/bronze"
         self.log_path = f"{self.root}/_bronze_loads"
+        self._applied: list[int] | None = None
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
@@ -93,20 +102,31 @@ class BronzeTable:
             return self.spark.createDataFrame([], BRONZE)
         return self.spark.read.schema(BRONZE).parquet(self.path).select(*BRONZE_COLUMNS)
 
+    def marks(self) -> DataFrame | None:
+        """The stored load cursor: ``source, watermark`` (one row per outlet), kept with
+        the log entry of the latest applied load."""
+        done = self.applied()
+        if not done:
+            return None
+        return (self.spark.read.schema(LOAD_LOG).parquet(self.log_path)
+                .filter(F.col("batch_id") == done[-1]).select("source", "watermark"))
+
     def applied(self) -> list[int]:
-        """Applied loads, ascending (one small row per load)."""
-        if not path_exists(self.spark, self.log_path):
-            return []
-        return sorted(r[0] for r in self.spark.read.parquet(self.log_path)
-                      .select("batch_id").distinct().collect())
+        """Applied loads, ascending (one small row per load and outlet)."""
+        if self._applied is None:
+            if not path_exists(self.spark, self.log_path):
+                self._applied = []
+            else:
+                self._applied = sorted(r[0] for r in self.spark.read.schema(LOAD_LOG)
+                                       .parquet(self.log_path).select("batch_id").distinct().collect())
+        return list(self._applied)
 
     def pending(self, raw: DataFrame) -> list[int]:
         done = self.applied()
-        last = done[-1] if done else None
         loads = sorted(r[0] for r in raw.select("batch_id").distinct().collect())
         todo = [b for b in loads if b not in set(done)]
-        if last is not None and todo and todo[0] < last:
-            raise ValueError(f"load {todo[0]} arrived after load {last} was applied")
+        if done and todo and todo[0] < done[-1]:
+            raise ValueError(f"load {todo[0]} arrived after load {done[-1]} was applied")
         return todo
 
     def apply(self, raw: DataFrame, loads: list[int] | None = None) -> list[int]:
@@ -116,25 +136,32 @@ class BronzeTable:
         if not todo:
             return []
         staged = f"{self.root}/_staging/bronze-{todo[0]}-{todo[-1]}"
-        if not path_exists(self.spark, f"{staged}/_SUCCESS"):
+        if not path_exists(self.spark, f"{staged}/rows/_SUCCESS"):
             batch = raw.filter(F.col("batch_id").isin(todo))
-            current = self.read() if self.exists() else None
-            # Outlets with at least one row past their watermark; their number is
-            # bounded by the outlet configuration.
-            changed = [r[0] for r in with_watermarks(batch, current)
-                       .filter(passes(F.col("timestamp"), F.col("watermark")))
-                       .select("source").distinct().collect()]
-            if current is not None:
-                current = current.filter(F.col("source").isin(changed))
-            result = apply_loads(batch.filter(F.col("source").isin(changed)), current)
-            result.write.mode("overwrite").partitionBy("source").parquet(staged)
-        staged_rows = self.spark.read.schema(BRONZE).parquet(staged).select(*BRONZE_COLUMNS)
+            start = self.marks()
+            winners = load_winners(batch, start_marks=start).cache()
+            if self.exists():
+                # Only the outlets with a passing row are read and rewritten; the
+                # semi-join on the partition column prunes the other partitions.
+                changed = winners.select("source").distinct()
+                current = self.read().join(F.broadcast(changed), "source", "left_semi")
+                result = upsert(current, winners)
+            else:
+                result = winners
+            advance_marks(batch, start).write.mode("overwrite").parquet(f"{staged}/marks")
+            result.write.mode("overwrite").partitionBy("source").parquet(f"{staged}/rows")
+            winners.unpersist()
+        staged_rows = self.spark.read.schema(BRONZE).parquet(f"{staged}/rows").select(*BRONZE_COLUMNS)
         (staged_rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
          .partitionBy("source").parquet(self.path))
+        # Commit: one log row per (load, outlet); the last load's rows carry the cursor.
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        log = self.spark.createDataFrame([(b, now) for b in todo],
-                                         "batch_id bigint, applied_at timestamp_ntz")
-        log.write.mode("append").parquet(self.log_path)
+        marks = self.spark.read.schema(MARKS).parquet(f"{staged}/marks")
+        earlier = self.spark.createDataFrame([(b, None, None) for b in todo[:-1]], MARKS_BY_LOAD)
+        (marks.select(F.lit(todo[-1]).cast("bigint").alias("batch_id"), "source", "watermark")
+         .unionByName(earlier).withColumn("applied_at", F.lit(now).cast("timestamp_ntz"))
+         .write.mode("append").parquet(self.log_path))
+        self._applied = sorted(set(self.applied()) | set(todo))
         return todo
 
     def apply_each(self, raw: DataFrame) -> list[int]:
