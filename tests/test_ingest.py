@@ -44,7 +44,7 @@ def test_date_forms(spark):
              "Tue, 31 Apr 2024 10:00:00 GMT", "2024-01-01T00:00:00+24:00", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     from tonal.functions.dates import normalize_timestamp
-    got = [r[0] for r in df.select(normalize_timestamp(df.t)).collect()]
+    got = [r[0] for r in df.select(normalize_timestamp("t")).collect()]
     assert got == [datetime(2024, 1, 2, 3), datetime(2024, 1, 2, 3), datetime(2024, 7, 2, 3), None,
                    None, datetime(2023, 12, 31, 22, 30, 0, 500000), datetime(2024, 1, 1),
                    datetime(2024, 1, 1), None, None, None]

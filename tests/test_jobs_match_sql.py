@@ -46,6 +46,8 @@ CASES = {
     "score_incremental": X.SCORE_INCREMENTAL,
     "scoring_run_summary": X.SCORING_RUN_SUMMARY,
     "gold_daily_after_scoring": X.GOLD_DAILY_AFTER_SCORING,
+    "resolve_links": X.RESOLVE_LINKS,
+    "fetch_outcomes": X.FETCH_OUTCOMES,
 }
 
 

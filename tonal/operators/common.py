@@ -52,16 +52,20 @@ def hours_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(3_600_000_000.0)
 
 
-def assign_sequence(df: DataFrame, start: int, name: str) -> DataFrame:
+def assign_sequence(df: DataFrame, start: int, name: str, stored: bool = False) -> DataFrame:
     """Number the rows ``start + 1, start + 2, ...`` in a distributed way (no global sort).
 
-    The rows are checkpointed with their partition id and position first, so the
-    numbering is fixed even if a task is recomputed; the per-partition row counts
-    (one small row per partition) give each partition its offset.
+    The numbering must not change if a task is recomputed, so the rows are
+    checkpointed with their partition id and position first (``stored=True`` says
+    ``df`` is already read from stored files, whose partitions and row order are
+    fixed).  The per-partition row counts (one small row per partition) give each
+    partition its offset.
     """
     spark = df.sparkSession
-    tagged = materialize(df.withColumn("_part", F.spark_partition_id())
-                         .withColumn("_pos", F.monotonically_increasing_id()))
+    tagged = df.withColumn("_part", F.spark_partition_id()) \
+        .withColumn("_pos", F.monotonically_increasing_id())
+    if not stored:
+        tagged = materialize(tagged)
     counts = sorted(tuple(r) for r in tagged.groupBy("_part")
                     .agg(F.count(F.lit(1)), F.min("_pos")).collect())
     offsets, total = [], 0

@@ -319,3 +319,20 @@ WITH silver AS ({SILVER_ARTICLES})
 SELECT s.link, s.source, s.headline, s.timestamp, a.scored_at, a.sentiment_score
 FROM silver s JOIN article_scores a ON s.link = a.link WHERE s.timestamp > a.scored_at
 """
+
+RESOLVE_LINKS = """
+SELECT feed_link,
+       arg_max(decoded_url, (resolved_at, decoded_url))
+           FILTER (WHERE status AND decoded_url IS NOT NULL) AS decoded_url,
+       count(*) AS attempts, count(*) FILTER (WHERE status IS NOT TRUE) AS failures
+FROM link_resolutions GROUP BY feed_link
+HAVING count(*) FILTER (WHERE status AND decoded_url IS NOT NULL) > 0
+"""
+
+FETCH_OUTCOMES = """
+SELECT request_id, page, any_value(source) AS source, any_value(batch_id) AS batch_id,
+       count(*) AS attempts, count(*) FILTER (WHERE status = 429) AS rate_limited,
+       arg_max(status, (attempt, payload_id)) AS final_status, bool_or(status = 200) AS ok,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM payloads GROUP BY request_id, page
+"""

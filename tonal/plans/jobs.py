@@ -326,7 +326,7 @@ def gold_daily_after_scoring(spark: SparkSession, folder: str) -> DataFrame:
 def _append(run: Run, out: P.Extract, commit: str) -> DataFrame:
     """Append an extract to the run's raw table (over the landed raw rows)."""
     table = RawTable(run.spark, run.root, base=run.raw)
-    return table.append(out.rows, out.rejects, commit)
+    return table.append(out.outcome, commit)
 
 
 def ingest_guardian(spark: SparkSession, folder: str) -> DataFrame:

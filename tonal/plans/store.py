@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tonal.operators.bronze import advance_marks, load_winners, upsert
 from tonal.operators.scoring import parse_replies, reject_reasons, replay_runs
-from tonal.operators.common import assign_sequence
+from tonal.operators.common import assign_sequence, materialize
 from tonal.schemas import BRONZE, BRONZE_COLUMNS, MODEL_REPLIES, RAW_ARTICLES, SCORE_COLUMNS
 
 LOAD_LOG = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("source", T.StringType()),
@@ -301,16 +301,19 @@ class RawTable:
         top = df.agg(F.max("ingest_seq")).first()[0]
         return int(top) if top is not None else 0
 
-    def append(self, rows: DataFrame, rejects: DataFrame | None, commit: str,
-               loaded_at: datetime | None = None) -> DataFrame:
-        """Append extracted rows (and their rejects) as commit ``commit``.
+    def append(self, outcome: DataFrame, commit: str, loaded_at: datetime | None = None) -> DataFrame:
+        """Append an extract outcome as commit ``commit``: accepted rows (``reason``
+        NULL) go to the raw table, rejects to the quarantine.
 
-        Each row gets a new ``ingest_seq`` above every one already held and
-        ``loaded_at`` = the append time.  Returns the appended rows.
+        The outcome is computed once and stored before it is split.  Each accepted row
+        gets a new ``ingest_seq`` above every one already held and ``loaded_at`` = the
+        append time.  Returns the appended rows.
         """
         loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
+        stored = materialize(outcome)
+        rows = stored.filter(F.col("reason").isNull()).drop("reason", "raw_text")
         start = self.last_seq(exclude_commit=commit)
-        numbered = assign_sequence(rows, start, "ingest_seq").select(
+        numbered = assign_sequence(rows, start, "ingest_seq", stored=True).select(
             *rows.columns, "ingest_seq",
             F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
             F.lit(commit).alias("ingest_commit"))
@@ -322,8 +325,9 @@ class RawTable:
          .withColumn("ingest_commit", F.lit(commit))
          .write.options(**dynamic).mode("overwrite").partitionBy("ingest_commit")
          .parquet(self.counts_path))
-        if rejects is not None:
-            (rejects.withColumn("ingest_commit", F.lit(commit))
-             .write.options(**dynamic).mode("overwrite").partitionBy("ingest_commit")
-             .parquet(self.quarantine_path))
+        (stored.filter(F.col("reason").isNotNull())
+         .select("payload_id", "item_pos", "source", "batch_id", "reason", "raw_text")
+         .withColumn("ingest_commit", F.lit(commit))
+         .write.options(**dynamic).mode("overwrite").partitionBy("ingest_commit")
+         .parquet(self.quarantine_path))
         return written.drop("ingest_commit")

@@ -39,12 +39,40 @@ AGGREGATOR_SOURCES = ("cnn",)
 UNPARSABLE, BAD_DATE = "unparsable_payload", "bad_date"
 
 
+OUTCOME_COLUMNS = EXTRACT_COLUMNS + ["reason", "raw_text"]
+
+
 @dataclass
 class Extract:
-    """Accepted rows and rejects of one extractor."""
+    """One extractor's outcome: accepted rows (``reason`` NULL) and rejects together.
+
+    Keeping both in one DataFrame lets a writer parse the payloads once, store the
+    outcome, and split it into the raw table and the quarantine.
+    """
+
+    outcome: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.outcome.filter(F.col("reason").isNull()).select(*EXTRACT_COLUMNS)
+
+    @property
+    def rejects(self) -> DataFrame:
+        return self.outcome.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
 
-    rows: DataFrame
-    rejects: DataFrame
+def _outcome(rows: DataFrame | None = None, rejects: DataFrame | None = None) -> DataFrame:
+    """Accepted rows and rejects in the outcome columns."""
+    parts = []
+    if rows is not None:
+        parts.append(rows.select(*EXTRACT_COLUMNS, F.lit(None).cast("string").alias("reason"),
+                                 F.lit(None).cast("string").alias("raw_text")))
+    if rejects is not None:
+        parts.append(rejects.select(
+            "payload_id", "item_pos", "batch_id", F.lit(None).cast("string").alias("headline"),
+            F.lit(None).cast("string").alias("link"), F.lit(None).cast("string").alias("body"),
+            F.lit(None).cast("timestamp_ntz").alias("timestamp"), "source", "reason", "raw_text"))
+    return union_all(parts)
 
 
 def fetched(payloads: DataFrame, sources) -> DataFrame:
@@ -58,13 +86,14 @@ def _unparsable(parsed: DataFrame, items: Column) -> DataFrame:
         F.lit(UNPARSABLE).alias("reason"), F.col("payload").alias("raw_text"))
 
 
-def _split_dates(items: DataFrame) -> Extract:
-    """Read ``date_text`` as UTC; undated items become ``bad_date`` rejects."""
-    dated = items.withColumn("timestamp", normalize_timestamp(F.col("date_text")))
-    rejects = dated.filter(F.col("timestamp").isNull()).select(
-        "payload_id", "item_pos", "source", "batch_id", F.lit(BAD_DATE).alias("reason"),
-        F.col("date_text").alias("raw_text"))
-    return Extract(dated.filter(F.col("timestamp").isNotNull()).select(*EXTRACT_COLUMNS), rejects)
+def _dated(items: DataFrame) -> DataFrame:
+    """Read ``date_text`` as UTC in one pass: dated items are accepted, undated items
+    become ``bad_date`` rejects carrying their date text."""
+    ts = normalize_timestamp("date_text")
+    return items.withColumn("timestamp", ts).select(
+        *EXTRACT_COLUMNS,
+        F.when(F.col("timestamp").isNull(), F.lit(BAD_DATE)).alias("reason"),
+        F.when(F.col("timestamp").isNull(), F.col("date_text")).alias("raw_text"))
 
 
 # --- Guardian: one JSON search response per payload ----------------------------------
@@ -86,8 +115,8 @@ def guardian_items(parsed: DataFrame) -> DataFrame:
 def extract_guardian(payloads: DataFrame) -> Extract:
     """Every item of every fetched Guardian response, strings kept as received."""
     parsed = parse_guardian(payloads)
-    out = _split_dates(guardian_items(parsed))
-    return Extract(out.rows, union_all([_unparsable(parsed, F.col("items")), out.rejects]))
+    return Extract(union_all([_dated(guardian_items(parsed)),
+                              _outcome(rejects=_unparsable(parsed, F.col("items")))]))
 
 
 # --- NYT: paged JSON search responses ------------------------------------------------
@@ -141,9 +170,8 @@ def extract_nytimes(payloads: DataFrame, target: int = 100) -> Extract:
                         F.col("doc.web_url").alias("link"), body.alias("body"),
                         F.col("doc.pub_date").alias("date_text"))
     items = items.filter(F.col("body").isNull() | ~blank(F.col("body")))
-    out = _split_dates(items)
-    return Extract(out.rows, union_all([_unparsable(parse_nytimes(payloads), F.col("items")),
-                                        out.rejects]))
+    return Extract(union_all([_dated(items),
+                              _outcome(rejects=_unparsable(parse_nytimes(payloads), F.col("items")))]))
 
 
 # --- RSS 2.0 feeds -------------------------------------------------------------------
@@ -172,8 +200,7 @@ def extract_rss(payloads: DataFrame, sources=RSS_SOURCES) -> Extract:
     decoded once more (headlines and links are kept as the XML gives them)."""
     parsed = parse_rss(payloads, sources)
     items = rss_items(parsed).withColumn("body", html_unescape(F.col("description")))
-    out = _split_dates(items)
-    return Extract(out.rows, union_all([_unparsable(parsed, F.col("items")), out.rejects]))
+    return Extract(union_all([_dated(items), _outcome(rejects=_unparsable(parsed, F.col("items")))]))
 
 
 # --- Aggregator feed: resolve links, download pages, extract the text -----------------
@@ -220,7 +247,7 @@ def aggregator_stages(payloads: DataFrame, resolutions: DataFrame, pages: DataFr
                               "decoded_url", "left")
     texts = page_texts(pages, with_page.filter(F.col("page_id").isNotNull()).select("page_id").distinct())
     return (with_page.join(texts.select("page_id", "main_text"), "page_id", "left")
-            .withColumn("timestamp", normalize_timestamp(F.col("date_text"))))
+            .withColumn("timestamp", normalize_timestamp("date_text")))
 
 
 def extract_aggregator(payloads: DataFrame, resolutions: DataFrame, pages: DataFrame) -> Extract:
@@ -228,15 +255,11 @@ def extract_aggregator(payloads: DataFrame, resolutions: DataFrame, pages: DataF
     body the page's main text.  Items without a resolution, a usable page or text are
     dropped; undated ones are rejects."""
     staged = aggregator_stages(payloads, resolutions, pages)
-    kept = staged.filter(F.col("main_text").isNotNull())
-    rows = kept.filter(F.col("timestamp").isNotNull()).select(
+    kept = staged.filter(F.col("main_text").isNotNull()).select(
         "payload_id", "item_pos", "batch_id", "headline", F.col("decoded_url").alias("link"),
-        F.col("main_text").alias("body"), "timestamp", "source")
-    bad_dates = kept.filter(F.col("timestamp").isNull()).select(
-        "payload_id", "item_pos", "source", "batch_id", F.lit(BAD_DATE).alias("reason"),
-        F.col("date_text").alias("raw_text"))
+        F.col("main_text").alias("body"), "date_text", "source")
     parsed = parse_rss(payloads, AGGREGATOR_SOURCES)
-    return Extract(rows, union_all([_unparsable(parsed, F.col("items")), bad_dates]))
+    return Extract(union_all([_dated(kept), _outcome(rejects=_unparsable(parsed, F.col("items")))]))
 
 
 def aggregator_funnel(payloads: DataFrame, resolutions: DataFrame, pages: DataFrame) -> DataFrame:
@@ -265,8 +288,7 @@ def extract_all(payloads: DataFrame, resolutions: DataFrame, pages: DataFrame,
     """One extract of every outlet kind; an outlet whose payloads all failed adds nothing."""
     parts = [extract_guardian(payloads), extract_nytimes(payloads, nytimes_target),
              extract_rss(payloads), extract_aggregator(payloads, resolutions, pages)]
-    return Extract(union_all([p.rows for p in parts]).select(*EXTRACT_COLUMNS),
-                   union_all([p.rejects for p in parts]).select(*REJECT_COLUMNS))
+    return Extract(union_all([p.outcome.select(*OUTCOME_COLUMNS) for p in parts]))
 
 
 def publication_dates(payloads: DataFrame) -> DataFrame:
@@ -278,4 +300,4 @@ def publication_dates(payloads: DataFrame) -> DataFrame:
         "payload_id", "item_pos", "date_text")
     return union_all([guardian, nyt, feeds]).select(
         "payload_id", F.col("item_pos").cast("int"), "date_text",
-        normalize_timestamp(F.col("date_text")).alias("utc_ts"))
+        normalize_timestamp("date_text").alias("utc_ts"))
