@@ -95,7 +95,9 @@ class BronzeTable:
         self._applied: list[int] | None = None
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        """Whether bronze holds applied loads (files without a logged load are the
+        leftovers of a failed first load and do not count)."""
+        return bool(self.applied())
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -135,34 +137,44 @@ class BronzeTable:
             b for b in sorted(loads) if b not in set(self.applied())]
         if not todo:
             return []
+        if not self.exists():
+            return self._first_apply(raw.filter(F.col("batch_id").isin(todo)), todo)
         staged = f"{self.root}/_staging/bronze-{todo[0]}-{todo[-1]}"
         if not path_exists(self.spark, f"{staged}/rows/_SUCCESS"):
             batch = raw.filter(F.col("batch_id").isin(todo))
             start = self.marks()
             winners = load_winners(batch, start_marks=start).cache()
-            if self.exists():
-                # Only the outlets with a passing row are read and rewritten; the
-                # semi-join on the partition column prunes the other partitions.
-                changed = winners.select("source").distinct()
-                current = self.read().join(F.broadcast(changed), "source", "left_semi")
-                result = upsert(current, winners)
-            else:
-                result = winners
+            # Only the outlets with a passing row are read and rewritten; the
+            # semi-join on the partition column prunes the other partitions.
+            changed = winners.select("source").distinct()
+            current = self.read().join(F.broadcast(changed), "source", "left_semi")
+            result = upsert(current, winners)
             advance_marks(batch, start).write.mode("overwrite").parquet(f"{staged}/marks")
             result.write.mode("overwrite").partitionBy("source").parquet(f"{staged}/rows")
             winners.unpersist()
         staged_rows = self.spark.read.schema(BRONZE).parquet(f"{staged}/rows").select(*BRONZE_COLUMNS)
         (staged_rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
          .partitionBy("source").parquet(self.path))
-        # Commit: one log row per (load, outlet); the last load's rows carry the cursor.
+        self._commit(todo, self.spark.read.schema(MARKS).parquet(f"{staged}/marks"))
+        return todo
+
+    def _first_apply(self, batch: DataFrame, todo: list[int]) -> list[int]:
+        """The first loads into an empty bronze: written whole, with no staging, since
+        until a load is logged any files present are a failed attempt's leftovers."""
+        (load_winners(batch).write.mode("overwrite").partitionBy("source")
+         .parquet(self.path))
+        self._commit(todo, advance_marks(batch, None))
+        return todo
+
+    def _commit(self, todo: list[int], marks: DataFrame) -> None:
+        """Record the loads: one log row per (load, outlet); the last load's rows carry
+        the cursor."""
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        marks = self.spark.read.schema(MARKS).parquet(f"{staged}/marks")
         earlier = self.spark.createDataFrame([(b, None, None) for b in todo[:-1]], MARKS_BY_LOAD)
         (marks.select(F.lit(todo[-1]).cast("bigint").alias("batch_id"), "source", "watermark")
          .unionByName(earlier).withColumn("applied_at", F.lit(now).cast("timestamp_ntz"))
          .write.mode("append").parquet(self.log_path))
         self._applied = sorted(set(self.applied()) | set(todo))
-        return todo
 
     def apply_each(self, raw: DataFrame) -> list[int]:
         """Apply pending loads one at a time, as a daily schedule would."""
