@@ -48,6 +48,7 @@ CASES = {
     "gold_daily_after_scoring": X.GOLD_DAILY_AFTER_SCORING,
     "resolve_links": X.RESOLVE_LINKS,
     "fetch_outcomes": X.FETCH_OUTCOMES,
+    "dq_suite": X.DQ_SUITE,
 }
 
 

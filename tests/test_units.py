@@ -130,3 +130,16 @@ def test_total_is_weighted_by_article(spark):
     (row,) = layers.total_tone(gold).collect()
     assert (row.avg_sentiment_score, row.total_articles) == (0.5, 4)
     assert all(r.consistent for r in layers.reconcile(layers.daily_tone(gold), layers.total_tone(gold)).collect())
+
+
+def test_missing_score_table_means_all_unscored(spark, tmp_path):
+    import os
+
+    from tests.conftest import data_dir
+    from tonal.plans import jobs
+    # A landed folder with raw sightings but no score table yet (a first run).
+    os.symlink(os.path.join(data_dir("sf0.001"), "raw_articles.parquet"),
+               tmp_path / "raw_articles.parquet")
+    silver = jobs.silver_articles(spark, str(tmp_path))
+    unscored = jobs.unscored_articles(spark, str(tmp_path))
+    assert unscored.count() == silver.count() > 0

@@ -336,3 +336,66 @@ SELECT request_id, page, any_value(source) AS source, any_value(batch_id) AS bat
        min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
 FROM payloads GROUP BY request_id, page
 """
+
+
+def _check_rows(table: str, source_sql: str, checks: list[tuple[str, str, str]]) -> str:
+    """One SELECT per check: (column, check_name, SQL counting its failures)."""
+    return "\nUNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{check}' AS check_name, "
+        f"({count}) AS failures FROM ({source_sql})" for column, check, count in checks)
+
+
+_ACCEPTED = "('bbc', 'cnn', 'foxnews', 'guardian', 'npr', 'nytimes')"
+
+
+def _not_null(*cols):
+    return [(c, "not_null", f"count(*) FILTER (WHERE {c} IS NULL)") for c in cols]
+
+
+def _accepted(col):
+    return [(col, "accepted_values",
+             f"count(DISTINCT {col}) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN {_ACCEPTED})")]
+
+
+def _between(col):
+    return [(col, "between", f"count(*) FILTER (WHERE {col} < -1 OR {col} > 1)")]
+
+
+def _positive(col):
+    return [(col, "positive", f"count(*) FILTER (WHERE {col} <= 0)")]
+
+
+def _unique(name, col, within=""):
+    keys = f"{within}, {col}" if within else col
+    return (f"SELECT '{name}', '{col}', 'unique', count(*) FROM (SELECT {keys} FROM {name} "
+            f"WHERE {col} IS NOT NULL GROUP BY {keys} HAVING count(*) > 1)")
+
+
+DQ_SUITE = f"""
+WITH bronze AS ({BRONZE_INCREMENTAL}), silver AS ({SILVER_ARTICLES}),
+gold_articles_scored AS ({GOLD_ARTICLES_SCORED}), gold_daily AS ({GOLD_DAILY}),
+gold_total AS ({GOLD_TOTAL}),
+checks AS (
+{_check_rows("bronze", "SELECT * FROM bronze", _not_null("link", "headline", "source", "timestamp"))}
+UNION ALL {_unique("bronze", "link", within="source")}
+UNION ALL {_check_rows("silver", "SELECT * FROM silver",
+                       _not_null("link", "headline", "source", "timestamp") + _accepted("source"))}
+UNION ALL {_unique("silver", "link")}
+UNION ALL {_check_rows("gold_articles_scored", "SELECT * FROM gold_articles_scored",
+                       _not_null("link", "headline", "source", "timestamp", "sentiment_score")
+                       + _accepted("source") + _between("sentiment_score"))}
+UNION ALL {_unique("gold_articles_scored", "link")}
+UNION ALL SELECT 'gold_articles_scored', 'link', 'relationships', count(*)
+          FROM gold_articles_scored g WHERE link IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM silver s WHERE s.link = g.link)
+UNION ALL {_check_rows("gold_daily", "SELECT * FROM gold_daily",
+                       _not_null("source", "article_date", "avg_sentiment_score", "total_articles")
+                       + _accepted("source") + _between("avg_sentiment_score") + _positive("total_articles"))}
+UNION ALL {_check_rows("gold_total", "SELECT * FROM gold_total",
+                       _not_null("source", "avg_sentiment_score", "total_articles") + _accepted("source")
+                       + _between("avg_sentiment_score") + _positive("total_articles"))}
+UNION ALL {_unique("gold_total", "source")})
+SELECT table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM checks
+"""

@@ -22,7 +22,7 @@ from tonal.sources import fetch
 from tonal.sources import payloads as P
 from tonal.schemas import EXTRACT_COLUMNS, SCORE_COLUMNS
 from tonal.session import configure, run_dir
-from tonal.sources.tables import Inputs
+from tonal.sources.tables import Inputs, read_optional
 
 # The load checked by ``bronze_watermark`` and the instant ``source_freshness`` is
 # measured at, unless a caller passes others.
@@ -49,6 +49,12 @@ class Run:
     def scores(self) -> DataFrame:
         return self.inputs.article_scores.select(*SCORE_COLUMNS)
 
+    @cached_property
+    def scores_if_any(self) -> DataFrame | None:
+        """The stored scores, or None when no score table exists yet (a first run)."""
+        table = read_optional(self.spark, self.inputs.folder, "article_scores")
+        return None if table is None else table.select(*SCORE_COLUMNS)
+
     @cached_property
     def bronze(self) -> DataFrame:
         """Bronze after every load of raw, applied incrementally."""
@@ -256,15 +262,16 @@ def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
 # --- scoring -----------------------------------------------------------------------
 
 def unscored_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver articles whose link has no stored score."""
+    """Silver articles whose link has no stored score (all of them before any score
+    table exists)."""
     run = Run(spark, folder, "scoring")
-    return scoring.unscored_articles(run.silver, run.scores)
+    return scoring.unscored_articles(run.silver, run.scores_if_any)
 
 
 def scoring_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The model input for each distinct unscored link."""
     run = Run(spark, folder, "scoring")
-    return scoring.scoring_requests(scoring.unscored_articles(run.silver, run.scores))
+    return scoring.scoring_requests(scoring.unscored_articles(run.silver, run.scores_if_any))
 
 
 def parse_replies(spark: SparkSession, folder: str) -> DataFrame:

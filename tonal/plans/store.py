@@ -29,6 +29,18 @@ LOAD_LOG = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField(
                          T.StructField("watermark", T.TimestampNTZType()),
                          T.StructField("applied_at", T.TimestampNTZType())])
 MARKS_BY_LOAD = "batch_id bigint, source string, watermark timestamp_ntz"
+# Rows appended to the raw table (partition columns last) and per-commit counts.
+APPENDED_RAW = T.StructType([
+    T.StructField("payload_id", T.LongType()), T.StructField("item_pos", T.IntegerType()),
+    T.StructField("batch_id", T.LongType()), T.StructField("headline", T.StringType()),
+    T.StructField("link", T.StringType()), T.StructField("body", T.StringType()),
+    T.StructField("timestamp", T.TimestampNTZType()), T.StructField("ingest_seq", T.LongType()),
+    T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("source", T.StringType()),
+    T.StructField("ingest_commit", T.StringType())])
+COMMIT_COUNTS = T.StructType([
+    T.StructField("source", T.StringType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("rows", T.LongType()), T.StructField("max_seq", T.LongType()),
+    T.StructField("ingest_commit", T.StringType())])
 MARKS = T.StructType([T.StructField("source", T.StringType()),
                       T.StructField("watermark", T.TimestampNTZType())])
 STORED_SCORES = T.StructType([
@@ -56,7 +68,7 @@ class LayerStore:
         if partition_by:
             w = w.partitionBy(partition_by)
         w.parquet(self.path(name))
-        return self.read(name, df.columns)
+        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
     def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         w = df.write.mode("append")
@@ -132,7 +144,13 @@ class BronzeTable:
         return todo
 
     def apply(self, raw: DataFrame, loads: list[int] | None = None) -> list[int]:
-        """Apply the given loads (default: every unapplied load of ``raw``)."""
+        """Apply the given loads (default: every unapplied load of ``raw``).
+
+        Once loads are applied, only raw rows of later loads are looked at (Parquet
+        row-group statistics skip the rest), so a daily load does not scan the history.
+        """
+        if self.applied():
+            raw = raw.filter(F.col("batch_id") > self.applied()[-1])
         todo = self.pending(raw) if loads is None else [
             b for b in sorted(loads) if b not in set(self.applied())]
         if not todo:
@@ -288,7 +306,7 @@ class RawTable:
     def appended(self) -> DataFrame | None:
         if not path_exists(self.spark, self.path):
             return None
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.schema(APPENDED_RAW).parquet(self.path)
 
     def read(self) -> DataFrame:
         parts = [p.select(*RAW_ARTICLES.fieldNames()) for p in (self.base, self.appended())
@@ -298,19 +316,22 @@ class RawTable:
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def last_seq(self, exclude_commit: str | None = None) -> int:
-        """Greatest ``ingest_seq`` held, ignoring the rows of ``exclude_commit``."""
-        parts = []
-        if self.base is not None:
-            parts.append(self.base.select("ingest_seq"))
-        appended = self.appended()
-        if appended is not None:
+        """Greatest ``ingest_seq`` held, ignoring the rows of ``exclude_commit``.
+
+        Each commit records its greatest sequence number with its row counts, so once
+        anything was appended this reads one small row per commit; only the first
+        append scans the base table's ``ingest_seq`` column.
+        """
+        if path_exists(self.spark, f"{self.counts_path}/_SUCCESS"):
+            counts = self.spark.read.schema(COMMIT_COUNTS).parquet(self.counts_path)
             if exclude_commit is not None:
-                appended = appended.filter(F.col("ingest_commit") != exclude_commit)
-            parts.append(appended.select("ingest_seq"))
-        if not parts:
+                counts = counts.filter(F.col("ingest_commit") != exclude_commit)
+            top = counts.agg(F.max("max_seq")).first()[0]
+            if top is not None:
+                return int(top)
+        if self.base is None:
             return 0
-        df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        top = df.agg(F.max("ingest_seq")).first()[0]
+        top = self.base.agg(F.max("ingest_seq")).first()[0]
         return int(top) if top is not None else 0
 
     def append(self, outcome: DataFrame, commit: str, loaded_at: datetime | None = None) -> DataFrame:
@@ -332,8 +353,9 @@ class RawTable:
         dynamic = {"partitionOverwriteMode": "dynamic"}
         (numbered.write.options(**dynamic).mode("overwrite")
          .partitionBy("source", "ingest_commit").parquet(self.path))
-        written = self.spark.read.parquet(self.path).filter(F.col("ingest_commit") == commit)
-        (written.groupBy("source", "batch_id").agg(F.count(F.lit(1)).alias("rows"))
+        written = self.appended().filter(F.col("ingest_commit") == commit)
+        (written.groupBy("source", "batch_id")
+         .agg(F.count(F.lit(1)).alias("rows"), F.max("ingest_seq").alias("max_seq"))
          .withColumn("ingest_commit", F.lit(commit))
          .write.options(**dynamic).mode("overwrite").partitionBy("ingest_commit")
          .parquet(self.counts_path))

@@ -16,6 +16,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(folder, name))
 
 
+def read_optional(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """A landed table, or None when it does not exist (yet).
+
+    Only absence is tolerated: any other failure to read the table is raised.
+    """
+    from tonal.session import path_exists
+    path = table_path(folder, name)
+    return read_table(spark, folder, name) if path_exists(spark, path) else None
+
+
 class Inputs:
     """The landed tables of one folder, read lazily by attribute name."""
 
