@@ -143,3 +143,52 @@ def test_missing_score_table_means_all_unscored(spark, tmp_path):
     silver = jobs.silver_articles(spark, str(tmp_path))
     unscored = jobs.unscored_articles(spark, str(tmp_path))
     assert unscored.count() == silver.count() > 0
+
+
+def test_fetch_retries_rate_limits_then_gives_up(spark):
+    from tonal.sources import fetch
+
+    def transport_factory():
+        # A made-up server: one URL answers 429 once, another always answers 429.
+        calls = {}
+
+        def get(url):
+            calls[url] = calls.get(url, 0) + 1
+            if "always" in url:
+                return 429, "slow down"
+            if "once" in url and calls[url] == 1:
+                return 429, "slow down"
+            return 200, "<rss/>"
+        return get
+
+    requests = spark.createDataFrame(
+        [(1, "bbc", 5, "https://a.example/once", False), (2, "npr", 5, "https://b.example/always", False)],
+        "request_id bigint, source string, batch_id bigint, url string, paged boolean")
+    got = fetch.fetch_payloads(requests, transport_factory, max_attempts=3, backoff_seconds=0).collect()
+    by_request = {}
+    for r in got:
+        by_request.setdefault(r.request_id, []).append((r.attempt, r.status))
+    assert sorted(by_request[1]) == [(1, 429), (2, 200)]
+    assert sorted(by_request[2]) == [(1, 429), (2, 429), (3, 429)]
+    outcome = {r.request_id: (r.attempts, r.rate_limited, r.final_status, r.ok)
+               for r in fetch.outcomes(fetch.land(fetch.fetch_payloads(
+                   requests, transport_factory, max_attempts=3, backoff_seconds=0))).collect()}
+    assert outcome == {1: (2, 1, 200, True), 2: (3, 3, 429, False)}
+
+
+def test_model_failures_stay_per_article(spark):
+    from tonal.operators import scoring
+
+    def client_factory():
+        # A made-up model that fails for one article and answers the rest.
+        def call(instruction, prompt):
+            if "boom" in prompt:
+                raise RuntimeError("model unavailable")
+            return " 0.25 "
+        return call
+
+    requests = spark.createDataFrame([("a", "bbc", "Headline: ok"), ("b", "bbc", "Headline: boom")],
+                                     "link string, source string, prompt string")
+    replies = {r.link: (r.response, r.error) for r in
+               scoring.score_articles(requests, client_factory, parallelism=2).collect()}
+    assert replies == {"a": (" 0.25 ", None), "b": (None, "RuntimeError: model unavailable")}
