@@ -49,6 +49,8 @@ CASES = {
     "resolve_links": X.RESOLVE_LINKS,
     "fetch_outcomes": X.FETCH_OUTCOMES,
     "dq_suite": X.DQ_SUITE,
+    "outlet_tone_trend": X.OUTLET_TONE_TREND,
+    "score_drift": X.SCORE_DRIFT,
 }
 
 

@@ -73,3 +73,31 @@ def cross_outlet_links(silver: DataFrame) -> DataFrame:
             .agg(F.count_distinct("source").alias("outlets"),
                  F.sort_array(F.collect_set("source")).alias("sources"))
             .filter(F.col("outlets") >= 2))
+
+
+def tone_trend(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Per outlet and publication day: the tone over the trailing ``days`` days,
+    weighted by article (the days' summed scores over their summed counts), with the
+    number of articles in the window.  Days without articles count as empty."""
+    from pyspark.sql import Window
+    dated = daily.filter(F.col("article_date").isNotNull()).withColumn(
+        "day_number", F.unix_date("article_date"))
+    window = Window.partitionBy("source").orderBy("day_number").rangeBetween(-(days - 1), 0)
+    weighted = F.col("avg_sentiment_score") * F.col("total_articles")
+    return dated.select(
+        "source", "article_date", "total_articles",
+        (F.sum(weighted).over(window) / F.sum("total_articles").over(window)).alias("trend_score"),
+        F.sum("total_articles").over(window).alias("window_articles"))
+
+
+def score_extremes_weekly(gold_articles: DataFrame) -> DataFrame:
+    """Per outlet and publication week (Monday start): scored rows and the shares at
+    exactly -1, 0 and 1, a sign of a scorer collapsing to a few answers."""
+    week = F.to_date(F.date_trunc("week", F.col("timestamp")))
+    n = F.count(F.lit(1))
+    return (gold_articles.filter(F.col("timestamp").isNotNull())
+            .groupBy("source", week.alias("week_start"))
+            .agg(n.alias("scored"),
+                 (F.count_if(F.col("sentiment_score") == -1.0) / n).alias("share_minus_one"),
+                 (F.count_if(F.col("sentiment_score") == 0.0) / n).alias("share_zero"),
+                 (F.count_if(F.col("sentiment_score") == 1.0) / n).alias("share_plus_one")))

@@ -399,3 +399,23 @@ SELECT table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures
        CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM checks
 """
+
+OUTLET_TONE_TREND = f"""
+WITH daily AS ({GOLD_DAILY}),
+d AS (SELECT *, CAST(article_date - DATE '1970-01-01' AS BIGINT) AS day_number
+      FROM daily WHERE article_date IS NOT NULL)
+SELECT source, article_date, total_articles,
+       sum(avg_sentiment_score * total_articles) OVER w / sum(total_articles) OVER w AS trend_score,
+       sum(total_articles) OVER w AS window_articles
+FROM d
+WINDOW w AS (PARTITION BY source ORDER BY day_number RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+SCORE_DRIFT = f"""
+WITH gold AS ({GOLD_ARTICLES_SCORED})
+SELECT source, CAST(date_trunc('week', timestamp) AS DATE) AS week_start, count(*) AS scored,
+       count(*) FILTER (WHERE sentiment_score = -1) / count(*) AS share_minus_one,
+       count(*) FILTER (WHERE sentiment_score = 0) / count(*) AS share_zero,
+       count(*) FILTER (WHERE sentiment_score = 1) / count(*) AS share_plus_one
+FROM gold WHERE timestamp IS NOT NULL GROUP BY ALL
+"""

@@ -416,3 +416,15 @@ def aggregator_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per requested page: attempts, rate-limited attempts, final status and timing."""
     return fetch.outcomes(Run(spark, folder, "ingest").inputs.payloads)
+
+
+# --- further reports ---------------------------------------------------------------
+
+def outlet_tone_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day article-weighted tone per outlet and day, from the daily gold report."""
+    return layers.tone_trend(Run(spark, folder, "gold").gold_daily)
+
+
+def score_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly share of stored scores at exactly -1, 0 and 1 per outlet."""
+    return layers.score_extremes_weekly(Run(spark, folder, "gold").gold_articles)
