@@ -322,7 +322,8 @@ class RawTable:
         anything was appended this reads one small row per commit; only the first
         append scans the base table's ``ingest_seq`` column.
         """
-        if path_exists(self.spark, f"{self.counts_path}/_SUCCESS"):
+        # Dynamic partition overwrites leave no _SUCCESS marker at the table root.
+        if path_exists(self.spark, self.counts_path):
             counts = self.spark.read.schema(COMMIT_COUNTS).parquet(self.counts_path)
             if exclude_commit is not None:
                 counts = counts.filter(F.col("ingest_commit") != exclude_commit)

@@ -29,12 +29,13 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers (as ``--py-files`` would).
-
-    The package is zipped once per Spark application and added with ``addPyFile``.
+    """In local mode, make this package importable by the Python workers (as
+    ``--py-files`` would): it is zipped once per application and added with
+    ``addPyFile``.  On a cluster the package is deployed with the application
+    (``--py-files`` or an installed wheel), so nothing is done.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     package = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="tonal-pyfiles-")
