@@ -51,8 +51,15 @@ def test_bronze_replay_equals_literal_replay(spark, rows):
     # (ingest_seq, batch_id, source, link, timestamp)
     full = [(i + 1, b, s, l, None if h is None else T0 + timedelta(hours=h)) for i, (b, s, l, h) in enumerate(rows)]
     df = spark.createDataFrame([(seq, b, T0, s, "h", l, "body", ts) for seq, b, s, l, ts in full], RAW_ARTICLES)
-    got = sorted(r.ingest_seq for r in B.apply_loads(df).collect())
-    assert got == literal_replay(full)
+    expected = literal_replay(full)
+    assert sorted(r.ingest_seq for r in B.apply_loads(df).collect()) == expected
+    # The same loads in two steps, the second starting from the stored load cursor.
+    first, rest = df.filter("batch_id <= 2"), df.filter("batch_id > 2")
+    bronze = B.apply_loads(first)
+    marks = B.advance_marks(first, None)
+    if rest.count():
+        bronze = B.upsert(bronze, B.load_winners(rest, start_marks=marks))
+    assert sorted(r.ingest_seq for r in bronze.collect()) == expected
 
 
 reply_row = st.tuples(st.integers(1, 4), st.sampled_from(["p", "q", "r", "s"]),

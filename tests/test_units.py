@@ -48,6 +48,14 @@ def test_strict_watermark_and_upsert(spark):
     assert late == {3: True, 4: True, 8: True}
 
 
+def test_undated_winner_does_not_set_the_watermark(spark):
+    # First load: link x is sighted undated and dated; the undated row wins, so bronze
+    # holds no dated row and the next load still has no watermark.
+    raw = raw_rows(spark, [(1, 1, "b", "x", None), (2, 1, "b", "x", T0), (3, 2, "b", None, None)])
+    assert sorted(keyed(B.apply_loads(raw)).values()) == [1, 3]
+    assert B.late_rows(raw).count() == 0
+
+
 def test_loop_of_loads_equals_one_replay(spark, tmp_path):
     from tonal.plans.store import BronzeTable
     rows, seq = [], 0

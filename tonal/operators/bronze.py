@@ -10,13 +10,16 @@ Semantics of a load (applied per outlet, batch by batch in ascending ``batch_id`
 * **Upsert.**  A kept row replaces the bronze row with the same (source, link) whole;
   NULL links never match, so they are inserted.
 
-Replaying many loads does not need one job per load.  A row that passes raises the
-outlet's watermark to at most its own timestamp and a row that fails never raises it,
-so the watermark in force when batch ``b`` is applied is simply the greatest non-NULL
-timestamp over the outlet's raw rows of all earlier batches (and of the starting
-bronze).  With the marks known up front, a whole replay is one filter plus one
-"last load wins" deduplication: the final row for a link comes from the latest batch in
-which it passed.
+Replaying many loads does not need one job per load.  Per outlet, let ``m_all(b)``
+be the newest timestamp among load ``b``'s rows and ``m_clean(b)`` the newest among
+rows whose (outlet, link) group in that load has no undated row.  While an outlet has no
+watermark, all its rows pass and an undated row wins its link, so the load leaves
+``m_clean(b)`` as the watermark (NULL while that is NULL).  Once a watermark ``W``
+exists, only rows newer than ``W`` pass, none of them undated, and each link keeps its
+newest passing row, so the load leaves ``max(W, m_all(b))``.  Both are running
+aggregates over the small per-(outlet, load) table, so the watermark in force at every
+load is known up front, and a whole replay is one filter plus one "last load wins"
+deduplication: the final row for a link comes from the latest load in which it passed.
 """
 
 from __future__ import annotations
@@ -45,36 +48,74 @@ def outlet_watermarks(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("source").agg(F.max("timestamp").alias("watermark"))
 
 
+def _load_maxima(raw: DataFrame) -> DataFrame:
+    """Per (source, batch_id): ``m_all`` (newest timestamp) and ``m_clean`` (newest among
+    rows whose (source, link) group in that load has no undated row)."""
+    null_keys = (raw.filter(F.col("timestamp").isNull())
+                 .select(F.col("source").alias("n_source"), F.col("batch_id").alias("n_batch"),
+                         F.col("link").alias("n_link")).distinct()
+                 .withColumn("undated_group", F.lit(True)))
+    keys = bounded_broadcast(null_keys)
+    cond = ((F.col("source") == F.col("n_source")) & (F.col("batch_id") == F.col("n_batch"))
+            & F.col("link").eqNullSafe(F.col("n_link")))
+    flagged = raw.select("source", "batch_id", "link", "timestamp").join(keys, cond, "left")
+    return flagged.groupBy("source", "batch_id").agg(
+        F.max("timestamp").alias("m_all"),
+        F.max(F.when(F.col("undated_group").isNull(), F.col("timestamp"))).alias("m_clean"))
+
+
 def load_watermarks(raw: DataFrame, bronze: DataFrame | None = None,
                     start_marks: DataFrame | None = None) -> DataFrame:
-    """The watermark in force when each (source, batch_id) of ``raw`` is applied.
+    """The watermark in force when each (source, batch_id) of ``raw`` is applied
+    (``watermark``), and the one it leaves behind (``after``).
 
     The starting state is ``start_marks`` (``source, watermark``: the stored load
     cursor) or, failing that, the watermarks of ``bronze``; None for both means an
-    empty bronze.  The result has one row per (source, batch_id) present in ``raw``;
-    ``watermark`` is NULL while the outlet has no dated row.
+    empty bronze.  One row per (source, batch_id) present in ``raw``; a watermark is
+    NULL while the outlet has no dated row in bronze.
     """
-    per_batch = raw.groupBy("source", "batch_id").agg(F.max("timestamp").alias("batch_max"))
-    earlier = (Window.partitionBy("source").orderBy("batch_id")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    marks = per_batch.withColumn("watermark", F.max("batch_max").over(earlier))
+    per_batch = _load_maxima(raw)
     if start_marks is None and bronze is not None:
         start_marks = outlet_watermarks(bronze)
     if start_marks is not None:
-        start = start_marks.select("source", F.col("watermark").alias("start_mark"))
-        marks = (marks.join(start, "source", "left")
-                 .withColumn("watermark", F.greatest("watermark", "start_mark")))
-    return marks.select("source", "batch_id", "watermark")
+        per_batch = per_batch.join(
+            start_marks.select("source", F.col("watermark").alias("start_mark")), "source", "left")
+    else:
+        per_batch = per_batch.withColumn("start_mark", F.lit(None).cast("timestamp_ntz"))
+    outlet = Window.partitionBy("source")
+    ordered = outlet.orderBy("batch_id")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b = F.col("batch_id")
+    # Without a starting mark: the first load with a clean dated row sets it.
+    first = F.min(F.when(F.col("m_clean").isNotNull(), b)).over(outlet)
+    marked = per_batch.withColumn("first_mark_load", first)
+    base = F.max(F.when(b == F.col("first_mark_load"), F.col("m_clean"))).over(outlet)
+    later = F.when(b > F.col("first_mark_load"), F.col("m_all"))
+    fresh_before = F.when(b > F.col("first_mark_load"),
+                          F.greatest(F.col("base"), F.max(later).over(before)))
+    fresh_after = F.when(b >= F.col("first_mark_load"),
+                         F.greatest(F.col("base"), F.max(later).over(upto)))
+    with_start = F.col("start_mark").isNotNull()
+    return (marked.withColumn("base", base)
+            .select("source", "batch_id",
+                    F.when(with_start, F.greatest("start_mark", F.max("m_all").over(before)))
+                    .otherwise(fresh_before).alias("watermark"),
+                    F.when(with_start, F.greatest("start_mark", F.max("m_all").over(upto)))
+                    .otherwise(fresh_after).alias("after")))
 
 
 def advance_marks(raw: DataFrame, start_marks: DataFrame | None) -> DataFrame:
-    """The load cursor after applying ``raw``: per outlet, the greater of the stored
-    mark and the newest timestamp among the applied rows."""
-    new = raw.groupBy("source").agg(F.max("timestamp").alias("batch_max"))
+    """The load cursor after applying ``raw``: per outlet, the watermark its last
+    applied load leaves (outlets absent from ``raw`` keep their stored mark)."""
+    marks = load_watermarks(raw, start_marks=start_marks)
+    last = newest_per_key(marks, ["source"], [F.col("batch_id").desc()]).select(
+        "source", F.col("after").alias("new_mark"), F.lit(True).alias("loaded"))
     if start_marks is None:
-        return new.select("source", F.col("batch_max").alias("watermark"))
-    return (start_marks.join(new, "source", "full")
-            .select("source", F.greatest("watermark", "batch_max").alias("watermark")))
+        return last.select("source", F.col("new_mark").alias("watermark"))
+    return (start_marks.join(last, "source", "full")
+            .select("source", F.when(F.col("loaded"), F.col("new_mark"))
+                    .otherwise(F.col("watermark")).alias("watermark")))
 
 
 def passes(ts: Column, watermark: Column) -> Column:
@@ -85,7 +126,7 @@ def passes(ts: Column, watermark: Column) -> Column:
 def with_watermarks(raw: DataFrame, bronze: DataFrame | None = None,
                     start_marks: DataFrame | None = None) -> DataFrame:
     """Raw rows with the watermark their batch is applied against."""
-    marks = bounded_broadcast(load_watermarks(raw, bronze, start_marks))
+    marks = bounded_broadcast(load_watermarks(raw, bronze, start_marks).drop("after"))
     return raw.join(marks, ["source", "batch_id"], "left")
 
 
@@ -124,11 +165,12 @@ def apply_loads(raw: DataFrame, bronze: DataFrame | None = None) -> DataFrame:
 def rows_passing_load(raw: DataFrame, batch_id: int) -> DataFrame:
     """Rows of one load that pass the per-outlet watermark left by the loads before it.
 
-    Repeated rows all appear; choosing the newest row is a later step.
+    Repeated rows all appear; choosing the newest row is a later step.  Only loads up
+    to ``batch_id`` are read.
     """
-    earlier = raw.filter(F.col("batch_id") < batch_id)
-    marks = bounded_broadcast(
-        earlier.groupBy("source").agg(F.max("timestamp").alias("watermark")))
+    upto = raw.filter(F.col("batch_id") <= batch_id)
+    marks = bounded_broadcast(load_watermarks(upto).filter(F.col("batch_id") == batch_id)
+                              .select("source", "watermark"))
     rows = raw.filter(F.col("batch_id") == batch_id)
     return (rows.join(marks, "source", "left")
             .filter(passes(F.col("timestamp"), F.col("watermark")))

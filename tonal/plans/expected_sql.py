@@ -6,13 +6,28 @@ Spark jobs of the same name.  Shared steps (bronze, silver, gold) are composed f
 the CTE bodies below.
 """
 
-# Watermark in force per (outlet, load): greatest timestamp of the outlet's earlier loads.
+# Watermark in force per (outlet, load).  While an outlet has no watermark, a load
+# leaves the newest timestamp among link groups without an undated row (m_clean);
+# afterwards the watermark is a running maximum of the loads' newest timestamps.
 LOAD_MARKS = """
+    WITH null_keys AS (SELECT DISTINCT source, batch_id, link FROM raw_articles WHERE timestamp IS NULL),
+    flagged AS (SELECT r.source, r.batch_id, r.timestamp,
+                       EXISTS (SELECT 1 FROM null_keys n WHERE n.source = r.source
+                               AND n.batch_id = r.batch_id AND n.link IS NOT DISTINCT FROM r.link) AS undated_group
+                FROM raw_articles r),
+    per_batch AS (SELECT source, batch_id, max(timestamp) AS m_all,
+                         max(timestamp) FILTER (WHERE NOT undated_group) AS m_clean
+                  FROM flagged GROUP BY source, batch_id),
+    fc AS (SELECT *, min(batch_id) FILTER (WHERE m_clean IS NOT NULL) OVER (PARTITION BY source) AS first_mark_load
+           FROM per_batch),
+    fb AS (SELECT *, max(CASE WHEN batch_id = first_mark_load THEN m_clean END) OVER (PARTITION BY source) AS base
+           FROM fc)
     SELECT source, batch_id,
-           max(batch_max) OVER (PARTITION BY source ORDER BY batch_id
-                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
-    FROM (SELECT source, batch_id, max(timestamp) AS batch_max
-          FROM raw_articles GROUP BY source, batch_id)
+           CASE WHEN batch_id > first_mark_load THEN
+                greatest(base, coalesce(max(CASE WHEN batch_id > first_mark_load THEN m_all END)
+                    OVER (PARTITION BY source ORDER BY batch_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), base)) END AS watermark
+    FROM fb
 """
 
 BRONZE_INCREMENTAL = f"""
@@ -84,11 +99,10 @@ WITH bronze AS ({BRONZE_INCREMENTAL})
 SELECT source, max(timestamp) AS watermark, count(*) AS bronze_rows FROM bronze GROUP BY source
 """
 
-BRONZE_WATERMARK = """
-WITH marks AS (SELECT source, max(timestamp) AS watermark FROM raw_articles
-               WHERE batch_id < 31 GROUP BY source)
+BRONZE_WATERMARK = f"""
+WITH marks AS ({LOAD_MARKS})
 SELECT r.ingest_seq, r.source, r.link, r.timestamp, m.watermark
-FROM raw_articles r LEFT JOIN marks m USING (source)
+FROM raw_articles r JOIN marks m ON r.source = m.source AND m.batch_id = 31
 WHERE r.batch_id = 31 AND (m.watermark IS NULL OR r.timestamp > m.watermark)
 """
 
