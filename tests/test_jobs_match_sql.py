@@ -51,6 +51,7 @@ CASES = {
     "dq_suite": X.DQ_SUITE,
     "outlet_tone_trend": X.OUTLET_TONE_TREND,
     "score_drift": X.SCORE_DRIFT,
+    "paged_first_n": X.PAGED_FIRST_N,
 }
 
 

@@ -433,3 +433,25 @@ SELECT source, CAST(date_trunc('week', timestamp) AS DATE) AS week_start, count(
        count(*) FILTER (WHERE sentiment_score = 1) / count(*) AS share_plus_one
 FROM gold WHERE timestamp IS NOT NULL GROUP BY ALL
 """
+
+PAGED_FIRST_N = """
+WITH p AS (
+    SELECT * FROM payloads WHERE source = 'nytimes' AND status = 200
+    QUALIFY row_number() OVER (PARTITION BY request_id, page ORDER BY attempt, payload_id) = 1),
+parsed AS (SELECT *, CASE WHEN json_valid(payload) THEN json_extract(payload, '$.response.docs') END AS docs
+           FROM p),
+valid AS (SELECT * FROM parsed WHERE docs IS NOT NULL AND json_type(docs) = 'ARRAY'),
+stops AS (SELECT request_id, min(page) FILTER (WHERE json_array_length(docs) = 0) AS stop_page
+          FROM valid GROUP BY request_id),
+kept AS (SELECT v.* FROM valid v JOIN stops s USING (request_id)
+         WHERE s.stop_page IS NULL OR v.page < s.stop_page),
+ranked AS (SELECT *, coalesce(sum(json_array_length(docs)) OVER (
+                      PARTITION BY request_id ORDER BY page
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 1 AS first_rank
+           FROM kept),
+items AS (SELECT request_id, page, payload_id, first_rank, docs,
+                 unnest(range(CAST(json_array_length(docs) AS BIGINT))) AS pos FROM ranked)
+SELECT request_id, CAST(first_rank + pos AS INTEGER) AS rank, page, CAST(pos AS INTEGER) AS item_pos,
+       payload_id, json_extract_string(docs, '$[' || pos || '].web_url') AS web_url
+FROM items WHERE first_rank + pos <= 100
+"""
