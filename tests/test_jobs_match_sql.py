@@ -52,6 +52,8 @@ CASES = {
     "outlet_tone_trend": X.OUTLET_TONE_TREND,
     "score_drift": X.SCORE_DRIFT,
     "paged_first_n": X.PAGED_FIRST_N,
+    "ingest_guardian": X.INGEST_GUARDIAN,
+    "ingest_nytimes": X.INGEST_NYTIMES,
 }
 
 

@@ -455,3 +455,72 @@ SELECT request_id, CAST(first_rank + pos AS INTEGER) AS rank, page, CAST(pos AS
        payload_id, json_extract_string(docs, '$[' || pos || '].web_url') AS web_url
 FROM items WHERE first_rank + pos <= 100
 """
+
+# Unicode white space for DuckDB's regular expressions (its \s is ASCII only).
+_WS = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _duck_date(column: str) -> str:
+    """DuckDB SQL reading a date text column as naive UTC (the forms the jobs accept)."""
+    from tonal.functions.dates import ISO_8601, MONTHS, RFC_822, ZONE_HOURS
+    t = f"regexp_replace({column}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+    def g(pattern, i):
+        return f"regexp_extract({t}, '{pattern}', {i})"
+
+    def offset(zone):
+        named = " ".join(f"WHEN '{k}' THEN {v * 3600}" for k, v in ZONE_HOURS.items())
+        hh = f"CAST(substr(regexp_replace({zone}, '[^0-9]', '', 'g'), 1, 2) AS INTEGER)"
+        mm = f"CAST(substr(regexp_replace({zone}, '[^0-9]', '', 'g'), 3, 2) AS INTEGER)"
+        sign = f"CASE WHEN starts_with({zone}, '-') THEN -1 ELSE 1 END"
+        return (f"CASE WHEN {zone} = '' THEN 0 WHEN regexp_matches({zone}, '^[+-]') THEN "
+                f"CASE WHEN {hh} < 24 AND {mm} < 60 THEN {sign} * ({hh} * 3600 + {mm} * 60) END "
+                f"ELSE CASE {zone} {named} END END")
+
+    def utc(y, mo, d, h, mi, s, frac, zone):
+        wall = (f"try_cast({y} || '-' || lpad(CAST({mo} AS VARCHAR), 2, '0') || '-' || lpad({d}, 2, '0') || ' ' "
+                f"|| {h} || ':' || {mi} || ':' || {s} || '.' || rpad(substr({frac}, 1, 6), 6, '0') AS TIMESTAMP)")
+        return f"({wall} - to_seconds(({offset(zone)})))"
+
+    months = " ".join(f"WHEN '{k}' THEN {v}" for k, v in MONTHS.items())
+    iso = [g(ISO_8601, i) for i in range(9)]
+    rfc = [g(RFC_822, i) for i in range(8)]
+    from_iso = utc(iso[1], iso[2], iso[3], iso[4], iso[5], iso[6], iso[7], iso[8])
+    from_rfc = utc(rfc[3], f"(CASE lower({rfc[2]}) {months} END)", rfc[1], rfc[4], rfc[5], rfc[6], "''", rfc[7])
+    return (f"CASE WHEN regexp_matches({t}, '{ISO_8601}') THEN {from_iso} "
+            f"WHEN regexp_matches({t}, '{RFC_822}') THEN {from_rfc} END")
+
+
+def _json_items(source: str, path: str, fields: dict[str, str], first_n: bool = False) -> str:
+    """Items of fetched JSON payloads with their 0-based position and chosen fields."""
+    cols = ", ".join(f"json_extract_string(items, '$[' || pos || ']{p}') AS {name}" for name, p in fields.items())
+    return f"""
+    WITH p AS (SELECT * FROM payloads WHERE source = '{source}' AND status = 200),
+    parsed AS (SELECT *, CASE WHEN json_valid(payload) THEN json_extract(payload, '{path}') END AS items FROM p),
+    valid AS (SELECT * FROM parsed WHERE items IS NOT NULL AND json_type(items) = 'ARRAY'),
+    it AS (SELECT payload_id, batch_id, source, items,
+                  unnest(range(CAST(json_array_length(items) AS BIGINT))) AS pos FROM valid)
+    SELECT payload_id, CAST(pos AS INTEGER) AS item_pos, batch_id, source, {cols} FROM it"""
+
+
+INGEST_GUARDIAN = f"""
+WITH x AS ({_json_items("guardian", "$.response.results", {
+    "headline": ".webTitle", "link": ".webUrl", "body": ".fields.trailText",
+    "date_text": ".webPublicationDate"})}),
+d AS (SELECT *, {_duck_date("date_text")} AS timestamp FROM x)
+SELECT payload_id, item_pos, batch_id, headline, link, body, timestamp, source FROM d
+WHERE timestamp IS NOT NULL
+"""
+
+INGEST_NYTIMES = f"""
+WITH first_n AS ({PAGED_FIRST_N}),
+x AS ({_json_items("nytimes", "$.response.docs", {
+    "headline": ".headline.main", "link": ".web_url", "abstract": ".abstract",
+    "lead": ".lead_paragraph", "date_text": ".pub_date"})}),
+chosen AS (SELECT x.* FROM x JOIN first_n f ON f.payload_id = x.payload_id AND f.item_pos = x.item_pos),
+b AS (SELECT *, CASE WHEN regexp_matches(abstract, '^{_WS}*$') THEN lead ELSE abstract END AS body FROM chosen),
+d AS (SELECT *, {_duck_date("date_text")} AS timestamp FROM b
+      WHERE body IS NULL OR NOT regexp_matches(body, '^{_WS}*$'))
+SELECT payload_id, item_pos, batch_id, headline, link, body, timestamp, source FROM d
+WHERE timestamp IS NOT NULL
+"""
