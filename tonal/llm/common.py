@@ -34,9 +34,11 @@ class Scratch:
         self.spark = spark
         self.folder = run_dir(spark, label)
         self.made: list[str] = []
+        self.count = 0
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}-{len(self.made)}"
+        self.count += 1
+        path = f"{self.folder}/{self.count:03}-{name}"
         df.write.parquet(path)
         self.made.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
@@ -129,14 +131,13 @@ def components(scratch: Scratch, edges: DataFrame) -> DataFrame:
     while True:
         near = (both.join(labels.select(F.col("id").alias("b"), "component"), "b")
                 .groupBy(F.col("a").alias("id")).agg(F.min("component").alias("low")))
-        hooked = scratch.save(labels.join(near, "id").select(
-            "id", F.least("component", "low").alias("component"), F.col("component").alias("old")), "labels")
+        hooked = labels.join(near, "id").select(
+            "id", F.least("component", "low").alias("component"), F.col("component").alias("old"))
         jump = hooked.select(F.col("id").alias("component"), F.col("component").alias("further"))
         after = scratch.save(hooked.join(jump, "component").select("id", F.col("further").alias("component"), "old"),
                              "labels")
         changed = after.where("component <> old").limit(1).count()
         scratch.drop(labels)
-        scratch.drop(hooked)
         labels = after.select("id", "component")
         if not changed:
             return labels

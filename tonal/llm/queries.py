@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonal.llm import language, licenses, mixing, packing
+from tonal.llm import language, licenses, mixing, near_duplicates, packing, quality
 from tonal.llm.common import Scratch, read_table
 
 
@@ -37,6 +37,20 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
                                   Scratch(spark, "licenses"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the labels of three quarters of them."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = quality.learn_quality(docs, labels.where(fold(4) != 2))
+    scored = quality.score_quality(docs, model, [F.col("doc_id"), (fold(4) == 2).alias("held_out")])
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    found = near_duplicates.near_duplicates(read_table(spark, folder, "documents"), Scratch(spark, "near"))
+    return found.withColumnRenamed("component", "component_id")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs sources 5, 2, 1, repeating."""
     mix = mixing.mix_sources(read_table(spark, folder, "documents"), Scratch(spark, "mix"))
