@@ -92,9 +92,9 @@ class Powers:
 POWERS = Powers()
 
 
-def prefix_codes(data: np.ndarray) -> np.ndarray:
+def prefix_codes(data: np.ndarray, powers: Powers = POWERS) -> np.ndarray:
     """``sums`` such that bytes ``a:b`` have the code ``(sums[b] - sums[a]) * down[a]``."""
-    up, _ = POWERS.reach(len(data) + 1)
+    up, _ = powers.reach(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
     return sums

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonal.llm import language, licenses, mixing, near_duplicates, packing, quality
+from tonal.llm import (language, licenses, mixing, near_duplicates, packing, quality, repeated_passages,
+                       similar_vectors, top_matches)
 from tonal.llm.common import Scratch, read_table
 
 
@@ -51,6 +52,26 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("component", "component_id")
 
 
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many embeddings each one is close to, and the group that such links form."""
+    found = similar_vectors.similar_vectors(read_table(spark, folder, "embeddings"), Scratch(spark, "vectors"))
+    return found.withColumnRenamed("component", "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every 20th embedding among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_matches.top_matches(vectors, vectors.where(F.col("vec_id") % 20 == 0), Scratch(spark, "top"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that stand earlier."""
+    found = repeated_passages.repeated_passages(read_table(spark, folder, "documents"), Scratch(spark, "repeats"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs sources 5, 2, 1, repeating."""
     mix = mixing.mix_sources(read_table(spark, folder, "documents"), Scratch(spark, "mix"))
