@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonal.llm import (language, licenses, mixing, near_duplicates, packing, quality, repeated_passages,
-                       similar_vectors, top_matches)
+from tonal.llm import (language, language_model, licenses, mixing, near_duplicates, packing, quality,
+                       repeated_passages, similar_vectors, top_matches)
 from tonal.llm.common import Scratch, read_table
 
 
@@ -32,6 +32,12 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify(docs, profiles, [F.col("doc_id"), (fold(4) == 2).alias("held_out")])
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's text is, by a model learned from nine tenths of them."""
+    scored = language_model.score_texts(read_table(spark, folder, "documents"), fold(10) != 0, Scratch(spark, "model"))
+    return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names or holds."""
     return licenses.scan_licenses(read_table(spark, folder, "documents"), licenses.known_licenses(spark),

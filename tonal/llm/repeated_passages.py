@@ -89,13 +89,13 @@ def window_classes(passages: list[tuple[int, int, bytes]], length: int) -> tuple
     return *codes, ids[first], starts[first], ids[later], starts[later]
 
 
-def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, block_bytes: int = 1 << 18,
-                      id_column: str = "doc_id") -> DataFrame:
+def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, block_bytes: int = 1 << 16,
+                      id_column: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
     """Texts without the bytes that a string of ``length`` bytes covers which also starts earlier.
 
     Earlier is a smaller id, or the same document and an earlier start.  Returns per row of ``docs``
     the id, ``n_bytes`` (UTF-8), ``spans`` (``start, end`` of each removed run) and ``kept`` (the other
-    bytes).  Strings are judged on the input and never cross documents.
+    bytes), and the columns ``keep`` as they are.  Strings are judged on the input and never cross documents.
 
     Each document is cut into runs of strings around content-chosen grams.  A run whose whole content
     stands earlier is removed as it is.  Where one gram stands in different contents, which is at
@@ -114,7 +114,8 @@ def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, bloc
                 pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
                 names=["id", "gram", "content", "low", "high"])
 
-    plain = docs.select(F.col(id_column).cast("long").alias("id"), "text")
+    number = F.col(id_column).cast("long").alias("id")
+    plain = docs.select(number, "text")
     runs = scratch.save(plain.mapInArrow(cut, "id long, gram long, content long, low int, high int"), "runs")
     again = scratch.save(runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "again")
     hits = scratch.save(runs.join(again, "gram"), "hits")
@@ -184,8 +185,11 @@ def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, bloc
                 kept.append(b"".join(text[a:b] for a, b in zip(np.append(0, high), np.append(low, len(text)))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
-                names=[id_column, "n_bytes", "spans", "kept"])
-
-    return plain.join(removed, F.col("id") == F.col("its_id"), "left").select("id", "text", "spans").mapInArrow(
-        strip, f"`{id_column}` long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary()),
+                 *batch.columns[3:]], names=[id_column, "n_bytes", "spans", "kept", *keep])
+
+    carried = docs.select(number, "text", *[F.col(c).alias(f"_{c}") for c in keep])
+    kinds = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return carried.join(removed, F.col("id") == F.col("its_id"), "left").select(
+        "id", "text", "spans", *[f"_{c}" for c in keep]).mapInArrow(
+        strip, f"`{id_column}` long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary{kinds}")

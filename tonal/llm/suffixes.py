@@ -33,30 +33,38 @@ def suffix_array(text: list[int]) -> list[int]:
     visited = []
     g = len(letters) - 1
     while g >= 0:
-        now = [i for i in members[g] if group[i] == g] if size[g] else ()
-        members[g] = now
-        for i in now:
+        if not size[g]:
+            members[g] = []
+            g = below[g]
+            continue
+        visited.append(g)
+        now = members[g]
+        if len(now) != size[g]:
+            now = members[g] = [i for i in now if group[i] == g]
+        if len(now) == 1:  # most groups, so without tables
+            at = i = now[0]
             left[i + 1] = i
-        followers: dict[int, int] = {}
-        for i in now:
-            at = i
             while left[at] != at:
-                left[at] = left[left[at]]
                 at = left[at]
-            before[i] = at - 1
-            if at:
-                followers[at - 1] = followers.get(at - 1, 0) + 1
-        if now:
-            visited.append(g)
-        if len(followers) == 1:
-            (p, _), = followers.items()
-            moves = {(1, group[p]): [p]}
+            left[i + 1] = at
+            before[i] = p = at - 1
+            moves = ((1, group[p], [p]),) if at else ()
         else:
-            moves = {}
+            for i in now:
+                left[i + 1] = i
+            followers: dict[int, int] = {}
+            for i in now:
+                at = i
+                while left[at] != at:
+                    left[at] = at = left[left[at]]
+                before[i] = at - 1
+                if at:
+                    followers[at - 1] = followers.get(at - 1, 0) + 1
+            parts: dict[tuple[int, int], list[int]] = {}
             for p, count in followers.items():
-                moves.setdefault((count, group[p]), []).append(p)
-        for count, old in sorted(moves, reverse=True) if len(moves) > 1 else moves:
-            moved = moves[count, old]
+                parts.setdefault((count, group[p]), []).append(p)
+            moves = [(*key, parts[key]) for key in sorted(parts, reverse=True)]
+        for _, old, moved in moves:
             if len(moved) == size[old]:
                 continue  # the whole rest of the group grows alike
             new = len(members)
