@@ -92,7 +92,8 @@ def score_texts(docs: DataFrame, learn: Column, scratch: Scratch, id_column: str
     probability by smoothed word counts) and ``score`` (log10 probability by partial matching).
 
     The trie holds the bytes of all learned words below up to ``ORDER`` bytes of context, which begin
-    at the word.  So a word's probability doesn't depend on its neighbours and is worked out once
+    at the word.  The longest context is the whole word: one seen before has its share of the
+    tokens, and the chance of a new one goes to the spelling by bytes.  So a word's probability doesn't depend on its neighbours and is worked out once
     per distinct word.  Trie and words are spread over tasks; the most frequent words, a fixed
     number, go to every task, and the rest of each text meets its words in a join.
 
@@ -113,9 +114,10 @@ def score_texts(docs: DataFrame, learn: Column, scratch: Scratch, id_column: str
     rows = docs.select(flag.alias("learned"), "text")
     words = scratch.save(rows.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     ends = rows.where("learned").count()
-    found = words.agg(F.count("*"), F.sum("n"), F.count_if(F.col("n") > 0)).first()
+    found = words.agg(F.count("*"), F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
     parts = max(16, found[0] // 40_000)
     total, kinds = (found[1] or 0) + ends, (found[2] or 0) + (ends > 0)
+    new = (found[3] + 0.5) / (total + 0.5)  # the chance of a word not seen yet is the share of words seen once
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +151,10 @@ def score_texts(docs: DataFrame, learn: Column, scratch: Scratch, id_column: str
         codes, word = spelled(batch["word"].to_pylist())
         order = np.argsort(np.asarray(chance["gram"]))
         at = order[np.searchsorted(np.asarray(chance["gram"])[order], codes)]
-        log_p = np.bincount(word, np.asarray(chance["log_p"])[at], batch.num_rows)
+        spelt = np.bincount(word, np.asarray(chance["log_p"])[at], batch.num_rows)
+        with np.errstate(divide="ignore"):
+            whole = np.log((1 - new) * np.asarray(batch["n"]) / max(1, total))
+        log_p = np.logaddexp(whole, np.log(new) + np.log(10) * spelt) / np.log(10)
         return pa.table({"word": batch["word"], "n": batch["n"], "log_p": log_p})
 
     placed = lexicon.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(parts)))
