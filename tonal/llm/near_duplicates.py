@@ -84,7 +84,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_sides(likely, "members").select("a", "b", "memb_a", "memb_b").mapInArrow(overlap, f"a {kind}, b {kind}")
 
 
-def near_duplicates(docs: DataFrame, scratch: Scratch, percent: int = 75, width: int = 5, pivot_rounds: int = 2,
+def near_duplicates(docs: DataFrame, scratch: Scratch, percent: int = 75, width: int = 5, pivot_rounds: int = 3,
                     id_column: str = "doc_id") -> DataFrame:
     """Groups of documents linked by shingle sets of which ``percent`` of the union is shared.
 
@@ -132,8 +132,9 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, percent: int = 75, width:
     for turn in range(pivot_rounds + 1):
         placed = scratch.save(posts.join(groups, "id"), "placed")
         by_key = placed.groupBy("key")
+        spread = 8 if turn == 0 else 1 << 40  # few pivots for all, then one for each list that still holds two groups
         if turn < pivot_rounds:
-            chosen = by_key.agg(F.min_by(F.struct("id", "n", "met", "component"), F.xxhash64("id", F.col("key") % 8, F.lit(turn))).alias("pivot"),
+            chosen = by_key.agg(F.min_by(F.struct("id", "n", "met", "component"), F.xxhash64("id", F.col("key") % spread, F.lit(turn))).alias("pivot"),
                                 F.min("component").alias("low"), F.max("component").alias("high"))
             chosen = scratch.save(chosen.where("low <> high").select("key", "pivot.*").select(*other), "chosen")
             pairs = placed.join(chosen, "key").where("component <> its").where(possible)
