@@ -200,3 +200,47 @@ def test_model_failures_stay_per_article(spark):
     replies = {r.link: (r.response, r.error) for r in
                scoring.score_articles(requests, client_factory, parallelism=2).collect()}
     assert replies == {"a": (" 0.25 ", None), "b": (None, "RuntimeError: model unavailable")}
+
+
+def test_unclosed_advert_keeps_the_rest():
+    from tonal.functions.html import extract_main_text
+    # made-up page
+    assert extract_main_text('<article><p>One<p class="ad">Buy <b>now</b><p>Two</article>') == "One\nTwo"
+
+
+def test_malformed_payloads_are_rejected(spark):
+    from tonal.sources import payloads as P
+    # made-up responses: text after the document, single quotes, text after the feed, and one good of each
+    item = '{"response": {"results": [{"webTitle": "T", "webUrl": "u", "webPublicationDate": "2026-03-02T06:00:00Z"}]}}'
+    feed = "<rss><channel><item><title>T</title><link>u</link><pubDate>Mon, 02 Mar 2026 06:00:00 GMT</pubDate></item></channel></rss>"
+    texts = [("guardian", item), ("guardian", item + " junk"), ("guardian", item.replace('"', "'")),
+             ("bbc", feed + "\n<!-- end -->"), ("bbc", feed + "<junk")]
+    rows = [(i, i, s, 1, 1, 1, 200, t) for i, (s, t) in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "payload_id long, request_id long, source string, batch_id long, page int, "
+                                        "attempt int, status int, payload string")
+    found = [P.extract_guardian(frame), P.extract_rss(frame)]
+    assert [sorted(r.payload_id for r in f.rows.collect()) for f in found] == [[0], [3]]
+    assert [sorted(r.payload_id for r in f.rejects.collect()) for f in found] == [[1, 2], [4]]
+
+
+def test_loads_through_separate_tables_add_up(spark, tmp_path):
+    import pytest
+
+    from tonal.plans.store import BronzeTable
+    from tonal.schemas import RAW_ARTICLES
+    from datetime import datetime
+
+    def load(n):
+        day = datetime(2026, 3, n, 6)
+        values = dict(ingest_seq=n, batch_id=n, loaded_at=day, source="bbc", headline="h", link=f"l{n}", body="b", timestamp=day)
+        return spark.createDataFrame([tuple(values[f] for f in RAW_ARTICLES.fieldNames())], RAW_ARTICLES)
+
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.store.link./bronze", f"file://{tmp_path}")
+    root = "viewfs://store/bronze/news"
+    assert BronzeTable(spark, root).apply(load(1)) == [1]
+    assert BronzeTable(spark, root).apply(load(3)) == [3]
+    assert sorted(r.link for r in BronzeTable(spark, root).read().collect()) == ["l1", "l3"]
+    with pytest.raises(ValueError):
+        BronzeTable(spark, root).apply(load(2))
+    assert not list((tmp_path / "news" / "_staging").glob("*"))

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonal.operators.common import bounded_broadcast, newest_per_key
+from tonal.operators.common import newest_per_key
 from tonal.schemas import BRONZE_COLUMNS
 
 def newest_first() -> list[Column]:
@@ -51,17 +51,10 @@ def outlet_watermarks(bronze: DataFrame) -> DataFrame:
 def _load_maxima(raw: DataFrame) -> DataFrame:
     """Per (source, batch_id): ``m_all`` (newest timestamp) and ``m_clean`` (newest among
     rows whose (source, link) group in that load has no undated row)."""
-    null_keys = (raw.filter(F.col("timestamp").isNull())
-                 .select(F.col("source").alias("n_source"), F.col("batch_id").alias("n_batch"),
-                         F.col("link").alias("n_link")).distinct()
-                 .withColumn("undated_group", F.lit(True)))
-    keys = bounded_broadcast(null_keys)
-    cond = ((F.col("source") == F.col("n_source")) & (F.col("batch_id") == F.col("n_batch"))
-            & F.col("link").eqNullSafe(F.col("n_link")))
-    flagged = raw.select("source", "batch_id", "link", "timestamp").join(keys, cond, "left")
-    return flagged.groupBy("source", "batch_id").agg(
-        F.max("timestamp").alias("m_all"),
-        F.max(F.when(F.col("undated_group").isNull(), F.col("timestamp"))).alias("m_clean"))
+    groups = raw.groupBy("source", "batch_id", "link").agg(
+        F.max("timestamp").alias("newest"), F.bool_or(F.col("timestamp").isNull()).alias("undated"))
+    return groups.groupBy("source", "batch_id").agg(
+        F.max("newest").alias("m_all"), F.max(F.when(~F.col("undated"), F.col("newest"))).alias("m_clean"))
 
 
 def load_watermarks(raw: DataFrame, bronze: DataFrame | None = None,
@@ -126,7 +119,7 @@ def passes(ts: Column, watermark: Column) -> Column:
 def with_watermarks(raw: DataFrame, bronze: DataFrame | None = None,
                     start_marks: DataFrame | None = None) -> DataFrame:
     """Raw rows with the watermark their batch is applied against."""
-    marks = bounded_broadcast(load_watermarks(raw, bronze, start_marks).drop("after"))
+    marks = (load_watermarks(raw, bronze, start_marks).drop("after"))
     return raw.join(marks, ["source", "batch_id"], "left")
 
 
@@ -169,7 +162,7 @@ def rows_passing_load(raw: DataFrame, batch_id: int) -> DataFrame:
     to ``batch_id`` are read.
     """
     upto = raw.filter(F.col("batch_id") <= batch_id)
-    marks = bounded_broadcast(load_watermarks(upto).filter(F.col("batch_id") == batch_id)
+    marks = (load_watermarks(upto).filter(F.col("batch_id") == batch_id)
                               .select("source", "watermark"))
     rows = raw.filter(F.col("batch_id") == batch_id)
     return (rows.join(marks, "source", "left")

@@ -7,9 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Broadcast at most this many rows of a side whose size is not fixed by configuration.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def newest_per_key(df: DataFrame, keys: list, order: list[Column]) -> DataFrame:
     """Keep one row per key: the first by ``order``.
@@ -31,17 +28,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a small derived table only if its row count is proven to be at most
-    ``max_rows``; otherwise leave the join to a shuffle.
-
-    The table is cached so that counting it and joining it compute it once; if a
-    cached block is lost it is recomputed from its (deterministic) lineage.
-    """
-    small = df.cache()
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Union by column name, keeping duplicates."""
     return reduce(DataFrame.unionByName, frames)

@@ -54,7 +54,7 @@ def score_new_articles(silver: DataFrame, table: ScoreTable, client_factory, run
     """
     requests = scoring.scoring_requests(scoring.unscored_articles(silver, table.scores()))
     replies = materialize(scoring.score_articles(requests, client_factory, parallelism))
-    numbered = assign_sequence(replies, run_id * 10**9, "reply_id", stored=True)
+    numbered = assign_sequence(replies, run_id << 40, "reply_id", stored=True)
     table.apply(numbered.select(
         "reply_id", F.lit(run_id).cast("bigint").alias("run_id"), "link",
         F.lit(run_ts).cast("timestamp_ntz").alias("requested_at"), "response", "error"))
@@ -86,8 +86,9 @@ def daily_run(spark: SparkSession, folder: str, root: str, client_factory, run_i
         return not failed or not enforce_gates
 
     raw = RawTable(spark, root, base=inputs.raw_articles)
-    out = P.extract_all(inputs.payloads, inputs.link_resolutions, inputs.article_pages)
-    appended = raw.append(out.outcome, commit=f"daily-{run_id}", loaded_at=now)
+    commit = f"daily-{run_id}"
+    out = P.extract_all(raw.not_ingested(inputs.payloads, commit), inputs.link_resolutions, inputs.article_pages)
+    appended = raw.append(out.outcome, commit=commit, loaded_at=now)
     report.append(("ingest", "done", appended.count(), ""))
 
     if as_of is None:

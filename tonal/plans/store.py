@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tonal.operators.bronze import advance_marks, load_winners, upsert
 from tonal.operators.scoring import parse_replies, reject_reasons, replay_runs
-from tonal.operators.common import assign_sequence, materialize
+from tonal.operators.common import assign_sequence, materialize, union_all
 from tonal.schemas import BRONZE, BRONZE_COLUMNS, MODEL_REPLIES, RAW_ARTICLES, SCORE_COLUMNS
 
 LOAD_LOG = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("source", T.StringType()),
@@ -47,7 +47,7 @@ STORED_SCORES = T.StructType([
     T.StructField("link", T.StringType()), T.StructField("sentiment_score", T.DoubleType()),
     T.StructField("scored_at", T.TimestampNTZType()), T.StructField("reply_id", T.LongType()),
     T.StructField("run_id", T.LongType())])
-from tonal.session import path_exists
+from tonal.session import delete_folder, path_exists
 
 
 class LayerStore:
@@ -146,19 +146,18 @@ class BronzeTable:
     def apply(self, raw: DataFrame, loads: list[int] | None = None) -> list[int]:
         """Apply the given loads (default: every unapplied load of ``raw``).
 
-        Once loads are applied, only raw rows of later loads are looked at (Parquet
-        row-group statistics skip the rest), so a daily load does not scan the history.
+        A load older than one already applied is an error: the watermark of its time is
+        gone.  Finding the pending loads reads only ``batch_id``; the other columns are read
+        for those loads alone.
         """
-        if self.applied():
-            raw = raw.filter(F.col("batch_id") > self.applied()[-1])
-        todo = self.pending(raw) if loads is None else [
-            b for b in sorted(loads) if b not in set(self.applied())]
+        todo = self.pending(raw if loads is None else raw.filter(F.col("batch_id").isin(loads)))
         if not todo:
             return []
         if not self.exists():
             return self._first_apply(raw.filter(F.col("batch_id").isin(todo)), todo)
         staged = f"{self.root}/_staging/bronze-{todo[0]}-{todo[-1]}"
-        if not path_exists(self.spark, f"{staged}/rows/_SUCCESS"):
+        made = not path_exists(self.spark, f"{staged}/rows/_SUCCESS")
+        if made:
             batch = raw.filter(F.col("batch_id").isin(todo))
             start = self.marks()
             winners = load_winners(batch, start_marks=start).cache()
@@ -174,6 +173,8 @@ class BronzeTable:
         (staged_rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
          .partitionBy("source").parquet(self.path))
         self._commit(todo, self.spark.read.schema(MARKS).parquet(f"{staged}/marks"))
+        if made:
+            delete_folder(self.spark, staged)
         return todo
 
     def _first_apply(self, batch: DataFrame, todo: list[int]) -> list[int]:
@@ -315,6 +316,16 @@ class RawTable:
             return self.spark.createDataFrame([], RAW_ARTICLES)
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
+    def not_ingested(self, payloads: DataFrame, commit: str) -> DataFrame:
+        """The payloads of requests that no commit but ``commit`` has taken rows or rejects from."""
+        taken = [self.spark.read.parquet(path).filter(F.col("ingest_commit") != commit).select("payload_id")
+                 for path in (self.path, self.quarantine_path) if path_exists(self.spark, path)]
+        if not taken:
+            return payloads
+        ids = union_all(taken).distinct()
+        requests = payloads.select("payload_id", "request_id").join(ids, "payload_id", "left_semi").select("request_id")
+        return payloads.join(requests.distinct(), "request_id", "left_anti").select(*payloads.columns)
+
     def last_seq(self, exclude_commit: str | None = None) -> int:
         """Greatest ``ingest_seq`` held, ignoring the rows of ``exclude_commit``.
 

@@ -8,9 +8,11 @@ number of attempts, and every attempt lands as its own payload row.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from itertools import count
 from urllib.parse import urlencode, urlsplit
 
 import pandas as pd
@@ -38,27 +40,34 @@ def page_url(url: str, page: int) -> str:
     return f"{url}{sep}{urlencode({'page': page})}"
 
 
+def json_documents(text: str) -> int:
+    """How many documents a JSON search response holds; 0 for anything else."""
+    try:
+        return len(json.loads(text)["response"]["docs"])
+    except (ValueError, KeyError, TypeError):
+        return 0
+
+
 def fetch_payloads(requests: DataFrame, transport_factory: Callable[[], Callable[[str], tuple]],
                    max_attempts: int = 5, backoff_seconds: float = 60.0,
-                   pace_seconds: float = 0.0, max_pages: int = 10,
-                   is_empty_page: Callable[[str], bool] | None = None,
+                   pace_seconds: float = 0.0, target: int = 100,
+                   count_documents: Callable[[str], int] = json_documents,
                    tasks: int | None = None) -> DataFrame:
     """Fetch every planned request, landing one row per HTTP attempt.
 
-    A paged request is fetched page by page until ``is_empty_page(text)`` says a page
-    is empty or ``max_pages`` pages were read.  A 429 waits ``backoff_seconds`` and
+    A paged request is fetched page by page until its pages hold ``target`` documents, as
+    ``count_documents(text)`` counts them, or a page has none.  A 429 waits ``backoff_seconds`` and
     retries, at most ``max_attempts`` times per page; other errors end the request.
     ``pace_seconds`` is slept after every attempt (per host, since a host's requests
     run in one task).
     """
-    empty = is_empty_page or (lambda text: False)
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = transport_factory()
         for pdf in batches:
             rows = []
             for req in pdf.itertuples(index=False):
-                pages = range(max_pages) if req.paged else [1]
+                held = 0
+                pages = count() if req.paged else [1]
                 for page in pages:
                     url = page_url(req.url, page) if req.paged else req.url
                     status, text = None, None
@@ -76,7 +85,9 @@ def fetch_payloads(requests: DataFrame, transport_factory: Callable[[], Callable
                             break
                         if attempt < max_attempts and backoff_seconds:
                             time.sleep(backoff_seconds)
-                    if status != 200 or (req.paged and empty(text)):
+                    found = count_documents(text) if req.paged and status == 200 else 0
+                    held += found
+                    if not found or held >= target:
                         break
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in ATTEMPT_SCHEMA.split(", ")])
 

@@ -34,6 +34,9 @@ RSS_XML = ("channel STRUCT<item: ARRAY<STRUCT<title: STRING, link: STRING, "
 # Element text is kept exactly: no trimming of outer spaces, CDATA verbatim.
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
+# The end of a feed: only white space, comments and processing instructions follow the root element.
+FEED_END = r"(?s)</rss\s*>(?:\s+|<!--.*?-->|<\?.*?\?>)*\z"
+
 RSS_SOURCES = ("bbc", "npr", "foxnews")
 AGGREGATOR_SOURCES = ("cnn",)
 UNPARSABLE, BAD_DATE = "unparsable_payload", "bad_date"
@@ -96,11 +99,21 @@ def _dated(items: DataFrame) -> DataFrame:
         F.when(F.col("timestamp").isNull(), F.col("date_text")).alias("raw_text"))
 
 
+def one_json(column: str, fields: str) -> Column:
+    """A text that is one JSON document and nothing else, with the given fields; otherwise NULL.
+
+    Read as the only element of an array, since a reader of one document ignores what follows it.
+    """
+    listed = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), f"ARRAY<STRUCT<{fields.replace(' ', ': ', 1)}>>",
+                         {"allowSingleQuotes": "false"})
+    return F.when(F.size(listed) == 1, listed[0])
+
+
 # --- Guardian: one JSON search response per payload ----------------------------------
 
 def parse_guardian(payloads: DataFrame) -> DataFrame:
     return fetched(payloads, ["guardian"]).withColumn(
-        "items", F.from_json("payload", GUARDIAN_JSON)["response"]["results"])
+        "items", one_json("payload", GUARDIAN_JSON)["response"]["results"])
 
 
 def guardian_items(parsed: DataFrame) -> DataFrame:
@@ -123,7 +136,7 @@ def extract_guardian(payloads: DataFrame) -> Extract:
 
 def parse_nytimes(payloads: DataFrame) -> DataFrame:
     return fetched(payloads, ["nytimes"]).withColumn(
-        "items", F.from_json("payload", NYTIMES_JSON)["response"]["docs"])
+        "items", one_json("payload", NYTIMES_JSON)["response"]["docs"])
 
 
 def first_documents(payloads: DataFrame, target: int = 100) -> DataFrame:
@@ -181,7 +194,7 @@ def parse_rss(payloads: DataFrame, sources=RSS_SOURCES) -> DataFrame:
     not well-formed XML (cut off, or an undeclared entity such as ``&nbsp;``) or has no
     channel, and an empty array for an empty channel."""
     parsed = fetched(payloads, sources).withColumn("feed", F.from_xml("payload", RSS_XML, XML_OPTIONS))
-    channel = F.col("feed.channel")
+    channel = F.when(F.col("payload").rlike(FEED_END), F.col("feed.channel"))
     return parsed.withColumn(
         "items", F.when(channel.isNotNull(), F.coalesce(channel["item"], F.array())))
 
