@@ -39,7 +39,13 @@ class Scratch:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         self.count += 1
         path = f"{self.folder}/{self.count:03}-{name}"
-        df.write.parquet(path)
+        clean = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+        before = self.spark.conf.get(clean)
+        self.spark.conf.set(clean, "true")  # the written table replaces the shuffles behind it
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(clean, before)
         self.made.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

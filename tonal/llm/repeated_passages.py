@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tonal.llm.common import Powers, Scratch, mix, prefix_codes, texts
 from tonal.llm.suffixes import suffix_array
 
-GRAM = 24
+GRAM = 40
 SECOND = Powers(0x5851F42D4C957F2D)
 
 
@@ -155,24 +155,26 @@ def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, bloc
         block, size = [], 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                block.append(row)
-                size += len(row[2])
-                if size >= block_bytes:
+                if size >= block_bytes and row[0] != block[-1][0]:  # a document's passages stay together
                     yield result(block)
                     block, size = [], 0
+                block.append(row)
+                size += len(row[2])
         if block:
             yield result(block)
 
-    strings = scratch.save(passages.repartition(F.xxhash64("id", "start")).mapInArrow(
+    strings = scratch.save(passages.repartition("id").mapInArrow(
         settle, "first long, second long, id long, start long"), "strings")
     known = strings.where("first is not null")
-    earliest = scratch.save(known.groupBy("first", "second").agg(F.min(F.struct("id", "start")).alias("at"), F.count("*").alias("n"))
+    earliest = scratch.save(known.groupBy("first", "second").agg(F.min("id").alias("at"), F.count("*").alias("n"))
                             .where("n > 1").select("first", "second", "at"), "earliest")
-    late = known.join(earliest, ["first", "second"]).where("id <> at.id or start <> at.start").select("id", "start")
+    late = known.join(earliest, ["first", "second"]).where("id <> at").select("id", "start")
     late = late.union(strings.where("first is null").select("id", "start"))
     removed = marks.where("not open").select("id", "low", "high").union(
         late.select("id", F.col("start").cast("int"), (F.col("start") + length).cast("int")))
     removed = scratch.save(by_document(removed), "removed").withColumnRenamed("id", "its_id")
+    for table in (hits, contents, marks, passages, strings, earliest):
+        scratch.drop(table)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
