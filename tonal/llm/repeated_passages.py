@@ -126,6 +126,8 @@ def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, bloc
     varied = contents.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     ends = contents.join(varied, "gram").select("first.id", "first.low", F.col("first.high") + length, F.lit(True))
     marks = scratch.save(copies.union(ends).toDF("id", "low", "high", "open"), "marks")
+    for table in (again, hits, contents):
+        scratch.drop(table)
 
     def by_document(rows: DataFrame) -> DataFrame:
         return rows.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
@@ -165,6 +167,7 @@ def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, bloc
 
     strings = scratch.save(passages.repartition("id").mapInArrow(
         settle, "first long, second long, id long, start long"), "strings")
+    scratch.drop(passages)
     known = strings.where("first is not null")
     earliest = scratch.save(known.groupBy("first", "second").agg(F.min("id").alias("at"), F.count("*").alias("n"))
                             .where("n > 1").select("first", "second", "at"), "earliest")
@@ -173,7 +176,7 @@ def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, bloc
     removed = marks.where("not open").select("id", "low", "high").union(
         late.select("id", F.col("start").cast("int"), (F.col("start") + length).cast("int")))
     removed = scratch.save(by_document(removed), "removed").withColumnRenamed("id", "its_id")
-    for table in (hits, contents, marks, passages, strings, earliest):
+    for table in (marks, strings, earliest):
         scratch.drop(table)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
