@@ -69,7 +69,7 @@ def test_components(spark):
 
 
 def test_repeated_passages(spark, docs):
-    found = by_id(repeated_passages.repeated_passages(docs, Scratch(spark, "test"), keep=("source",)))
+    found = by_id(repeated_passages.repeated_passages(docs, Scratch(spark, "test"), block_bytes=2000, keep=("source",)))
     seen = set()
     for row in sorted(docs.collect(), key=lambda r: r.doc_id):
         data = (row.text or "").encode()

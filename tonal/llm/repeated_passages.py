@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from tonal.llm.common import Powers, Scratch, mix, prefix_codes, texts
 from tonal.llm.suffixes import suffix_array
 
+#: Bytes of the grams that choose where texts are compared.
 GRAM = 40
+#: Parts in which the strings of different blocks meet, one after another, so that only one part is shuffled at a time.
+PARTS = 4
 SECOND = Powers(0x5851F42D4C957F2D)
 
 
@@ -30,7 +33,7 @@ def least_grams(codes: np.ndarray, width: int) -> np.ndarray:
     return (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
 
 
-def stretches(text: bytes, length: int) -> tuple[np.ndarray, ...]:
+def stretches(text: bytes, length: int, gram: int = GRAM) -> tuple[np.ndarray, ...]:
     """``gram, content, low, high``: runs of strings of ``length`` bytes that hold the same least gram.
 
     Equal strings hold equal grams in equal places, wherever they stand.  ``gram`` is its code,
@@ -41,8 +44,8 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, ...]:
         return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int32, np.int32))
     sums = prefix_codes(data)
     _, down = prefix_codes.__defaults__[0].reach(len(data) + 1)
-    grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[:len(data) - GRAM + 1])
-    at = least_grams(grams, length - GRAM + 1)
+    grams = mix((sums[gram:] - sums[:-gram]) * down[:len(data) - gram + 1])
+    at = least_grams(grams, length - gram + 1)
     low = np.flatnonzero(np.append(True, np.diff(at) != 0))
     high = np.append(low[1:], len(at)) - 1
     shape = ((high - low) * length + at[low] - low).astype(np.uint64)
@@ -62,7 +65,7 @@ def window_classes(passages: list[tuple[int, int, bytes]], length: int) -> tuple
     """The distinct strings of ``length`` bytes in some passages ``(id, start, bytes)``.
 
     Returns ``first, second`` (a 128-bit code), ``id, start`` of each string's earliest place, then
-    ``id, start`` of all later places.
+    ``id, low, high`` of the spans that all later places cover.
     """
     data = np.concatenate([np.append(np.frombuffer(p[2], np.uint8).astype(np.int16) + 1, 0) for p in passages])
     sizes = np.array([len(p[2]) + 1 for p in passages])
@@ -71,11 +74,15 @@ def window_classes(passages: list[tuple[int, int, bytes]], length: int) -> tuple
     inside = np.arange(len(data)) - edges[owner]
     order = np.array(suffix_array(data.tolist()))
     order = order[inside[order] <= sizes[owner[order]] - 1 - length]
-    views = np.lib.stride_tricks.sliding_window_view(data, length)
+    # neighbours are compared eight bytes at a time; no string holds the end of a passage
+    eight = np.zeros(max(0, len(data) - 7), np.uint64)
+    for i in range(8):
+        eight = eight << np.uint64(8) | (data[i:i + len(eight)] - 1).astype(np.uint8)
     fresh = np.ones(len(order), bool)
-    for a in range(1, len(order), 50_000):
-        part = order[a:a + 50_000]
-        fresh[a:a + 50_000] = (views[part] != views[order[a - 1:a - 1 + len(part)]]).any(axis=1)
+    fresh[1:] = False
+    for i in [*range(0, length - 8, 8), length - 8]:
+        here = eight[order + i]
+        fresh[1:] |= here[1:] != here[:-1]
     ids, starts = np.array([p[0] for p in passages])[owner[order]], np.array([p[1] for p in passages])[owner[order]] + inside[order]
     kind = np.cumsum(fresh)
     by_place = np.lexsort([starts, ids, kind])
@@ -86,7 +93,10 @@ def window_classes(passages: list[tuple[int, int, bytes]], length: int) -> tuple
         sums = prefix_codes(data, powers)
         at = order[first]
         codes.append(mix((sums[at + length] - sums[at]) * powers.reach(len(data) + 1)[1][at]).view(np.int64))
-    return *codes, ids[first], starts[first], ids[later], starts[later]
+    later = later[np.lexsort([starts[later], ids[later]])]
+    again, at = ids[later], starts[later]
+    new = np.append(True, (np.diff(again) != 0) | (np.diff(at) > length))[:len(at)]
+    return *codes, ids[first], starts[first], again[new], at[new], at[np.append(new[1:], True)[:len(at)]] + length
 
 
 def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, block_bytes: int = 1 << 16,
@@ -99,8 +109,9 @@ def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, bloc
 
     Each document is cut into runs of strings around content-chosen grams.  A run whose whole content
     stands earlier is removed as it is.  Where one gram stands in different contents, which is at
-    the ends of repeated passages, suffix arrays over blocks of those contents find the repeated
-    strings, and the earliest place of each is settled between blocks by its 128-bit code.
+    the ends of repeated passages, strings around a longer gram that stands nowhere else are left out.
+    Suffix arrays over blocks of the rest find the repeated strings, and the earliest place of each
+    is settled between blocks by its 128-bit code.
 
     Null texts are empty.  Rows that repeat an id and its text are one document, so they don't remove
     each other; an id must not name two texts.  Only the ids' order matters; they are whole numbers.
@@ -124,8 +135,8 @@ def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, bloc
     copies = hits.join(contents.select("gram", "content", "first"), ["gram", "content"]).where(
         "id <> first.id or low <> first.low").select("id", "low", F.col("high") + length, F.lit(False))
     varied = contents.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    ends = contents.join(varied, "gram").select("first.id", "first.low", F.col("first.high") + length, F.lit(True))
-    marks = scratch.save(copies.union(ends).toDF("id", "low", "high", "open"), "marks")
+    differing = contents.join(varied, "gram").select("first.id", "first.low", F.col("first.high") + length, F.lit(True))
+    marks = scratch.save(copies.union(differing).toDF("id", "low", "high", "open"), "marks")
     for table in (again, hits, contents):
         scratch.drop(table)
 
@@ -135,24 +146,42 @@ def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, bloc
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text, spans in zip(batch.column(0).to_pylist(), texts(batch.column(1)), batch.column(2)):
-                low, high = (np.asarray(spans.values.field(i)) for i in (0, 1))
-                low, high = joined_spans(low, high)
-                rows += [(doc, int(a), text[a:b]) for a, b in zip(low, high)]
+            for doc, start, text, spans in zip(*(batch.column(i).to_pylist() for i in (0, 1)), texts(batch.column(2)), batch.column(3)):
+                low, high = joined_spans(*(np.asarray(spans.values.field(i)) for i in (0, 1)))
+                rows += [(doc, int(a), text[a - start:b - start]) for a, b in zip(low, high)]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(
                 (pa.int64(), pa.int64(), pa.binary()))], names=["id", "start", "passage"])
 
-    passages = scratch.save(plain.join(by_document(marks.where("open")), "id").dropDuplicates(["id"]).mapInArrow(
-        extract, "id long, start long, passage binary"), "passages")
+    def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = np.asarray(batch.column(1))
+            found = [stretches(text, length, max(GRAM, 4 * length // 5)) for text in texts(batch.column(2))]
+            sizes = [len(f[0]) for f in found]
+            gram, _, low, high = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, int)] * 4
+            begin = np.repeat(starts, sizes)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(np.asarray(batch.column(0)), sizes), pa.int64()), pa.array(begin, pa.int64()), pa.array(gram, pa.int64()),
+                pa.array(begin + low, pa.int32()), pa.array(begin + high + length, pa.int32())], names=["id", "start", "gram", "low", "high"])
+
+    cut_out = "id long, start long, passage binary"
+    ends = scratch.save(plain.join(by_document(marks.where("open")), "id").dropDuplicates(["id"])
+                        .select("id", F.lit(0).cast("long").alias("start"), "text", "spans").mapInArrow(extract, cut_out), "ends")
+    runs = scratch.save(ends.mapInArrow(cut_passages, "id long, start long, gram long, low int, high int"), "end_runs")
+    again = runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    spans = runs.join(again, "gram").groupBy("id", "start").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    passages = scratch.save(ends.join(spans, ["id", "start"]).select("id", "start", "passage", "spans")
+                            .mapInArrow(extract, cut_out), "passages")
+    for table in (ends, runs):
+        scratch.drop(table)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(block):
-            first, second, ids, starts, later_ids, later_starts = window_classes(block, length)
-            none = pa.nulls(len(later_ids), pa.int64())
+            first, second, ids, starts, later, low, high = window_classes(block, length)
+            none = pa.nulls(len(later), pa.int64())
             return pa.RecordBatch.from_arrays(
                 [pa.concat_arrays([pa.array(first), none]), pa.concat_arrays([pa.array(second), none]),
-                 pa.array(np.append(ids, later_ids), pa.int64()), pa.array(np.append(starts, later_starts), pa.int64())],
-                names=["first", "second", "id", "start"])
+                 pa.array(np.append(ids, later), pa.int64()), pa.array(np.append(starts, low), pa.int32()),
+                 pa.array(np.append(starts + length, high), pa.int32())], names=["first", "second", "id", "low", "high"])
 
         block, size = [], 0
         for batch in batches:
@@ -165,18 +194,19 @@ def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, bloc
         if block:
             yield result(block)
 
-    strings = scratch.save(passages.repartition("id").mapInArrow(
-        settle, "first long, second long, id long, start long"), "strings")
+    strings = scratch.save(passages.repartition("id").sortWithinPartitions("id", "start").mapInArrow(
+        settle, "first long, second long, id long, low int, high int"), "strings")
     scratch.drop(passages)
-    known = strings.where("first is not null")
-    earliest = scratch.save(known.groupBy("first", "second").agg(F.min("id").alias("at"), F.count("*").alias("n"))
-                            .where("n > 1").select("first", "second", "at"), "earliest")
-    late = known.join(earliest, ["first", "second"]).where("id <> at").select("id", "start")
-    late = late.union(strings.where("first is null").select("id", "start"))
-    removed = marks.where("not open").select("id", "low", "high").union(
-        late.select("id", F.col("start").cast("int"), (F.col("start") + length).cast("int")))
+    place = ["id", "low", "high"]
+    removed = marks.where("not open").select(place).union(strings.where("first is null").select(place))
+    for part in range(PARTS):
+        known = strings.where(F.pmod("first", F.lit(PARTS)) == part)
+        earliest = scratch.save(known.groupBy("first", "second").agg(F.min("id").alias("at"), F.count("*").alias("n"))
+                                .where("n > 1").select("first", "second", "at"), "earliest")
+        removed = removed.union(scratch.save(known.join(earliest, ["first", "second"]).where("id <> at").select(place), "late"))
+        scratch.drop(earliest)
     removed = scratch.save(by_document(removed), "removed").withColumnRenamed("id", "its_id")
-    for table in (marks, strings, earliest):
+    for table in (marks, strings):
         scratch.drop(table)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
