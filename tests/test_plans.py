@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.conftest import data_dir
 from tonal.operators import bronze as B
 from tonal.operators import layers, profiles, quality
+from tonal.plans import jobs
 from tonal.session import configure
 from tonal.sources.tables import Inputs
 
@@ -35,3 +38,15 @@ def test_newest_row_is_limited_before_the_shuffle(spark):
     assert "WindowGroupLimit" in text and "Partial" in text
     partial = text.index("Partial")
     assert text.rfind("Exchange hashpartitioning(source", 0, partial) != -1
+
+
+@pytest.mark.parametrize("name", [
+    "dq_not_null", "dq_unique", "dq_accepted_values", "dq_relationships", "dq_between", "dq_positive", "source_watermarks",
+    "incremental_full_diff", "cross_outlet_links", "score_coverage", "stale_scores"])
+def test_reports_write_no_layer_and_read_no_bodies(spark, name, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("a report wrote a table")
+
+    monkeypatch.setattr(jobs.LayerStore, "write", refuse)
+    monkeypatch.setattr(jobs.BronzeTable, "apply", refuse)
+    assert "body#" not in plan(getattr(jobs, name)(spark, data_dir("sf0.01")))

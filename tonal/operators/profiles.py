@@ -90,8 +90,9 @@ def top_resighted_links(raw: DataFrame, k: int = 20) -> DataFrame:
 
 def repeated_sightings(raw: DataFrame) -> DataFrame:
     """Groups of rows appended more than once in one load, identical apart from
-    ``ingest_seq`` and ``loaded_at`` (NULL equal to NULL)."""
-    keys = ["batch_id", "source", "headline", "link", "body", "timestamp"]
+    ``ingest_seq`` and ``loaded_at`` (NULL equal to NULL).  Bodies are compared by their
+    SHA-256 digest, so they are not shuffled."""
+    keys = ["batch_id", "source", "headline", "link", F.sha2("body", 256).alias("body_digest"), "timestamp"]
     return (raw.groupBy(*keys)
             .agg(F.min("ingest_seq").alias("first_ingest_seq"), F.count("*").alias("copies"))
             .filter(F.col("copies") >= 2)
@@ -112,8 +113,8 @@ def canonical_link(link):
     ``#`` goes; then one trailing ``/`` goes.  Case is kept.
     """
     c = F.regexp_replace(link, r"^http://", "https://")
-    c = F.regexp_replace(c, r"[?#].*$", "")
-    return F.regexp_replace(c, r"/$", "")
+    c = F.regexp_replace(c, r"(?s)[?#].*\z", "")
+    return F.regexp_replace(c, r"/\z", "")
 
 
 def link_variants(raw: DataFrame) -> DataFrame:

@@ -31,7 +31,11 @@ DEFAULT_AS_OF = datetime(2026, 4, 30, 12, 0, 0)
 
 
 class Run:
-    """One job run: the landed inputs and a fresh folder for the layers it writes."""
+    """One job run: the landed inputs and a fresh folder for the layers it writes.
+
+    ``bronze``, ``silver`` and ``gold_articles`` store their layer.  The ``_rows`` properties
+    are the same rows unwritten, for reports that need few columns of them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, label: str = "run",
                  root: str | None = None):
@@ -65,6 +69,18 @@ class Run:
     def silver(self) -> DataFrame:
         return self.layers.write("silver", layers.silver_articles(self.bronze))
 
+    @cached_property
+    def bronze_rows(self) -> DataFrame:
+        return B.apply_loads(self.raw)
+
+    @cached_property
+    def silver_rows(self) -> DataFrame:
+        return layers.silver_articles(self.bronze_rows)
+
+    @cached_property
+    def gold_rows(self) -> DataFrame:
+        return layers.articles_scored(self.silver_rows, self.scores)
+
     def gold(self, scores: DataFrame | None = None) -> DataFrame:
         """Rebuild the gold articles table; both gold reports read this stored result."""
         return self.layers.write("gold_articles_scored",
@@ -104,7 +120,7 @@ def bronze_watermark(spark: SparkSession, folder: str, batch_id: int = DEFAULT_C
 
 def source_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     """Each outlet's load cursor in bronze, and its bronze row count."""
-    return B.watermark_report(Run(spark, folder, "watermarks").bronze)
+    return B.watermark_report(Run(spark, folder, "watermarks").bronze_rows)
 
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,8 +131,7 @@ def late_rows(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_full_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Articles lost or left stale by late data: incremental bronze against a full refresh."""
     run = Run(spark, folder, "diff")
-    full = run.layers.write("bronze_full", B.full_refresh(run.raw), partition_by="source")
-    return B.incremental_vs_full(full, run.bronze)
+    return B.incremental_vs_full(B.full_refresh(run.raw), run.bronze_rows)
 
 
 # --- silver and gold ---------------------------------------------------------------
@@ -149,12 +164,12 @@ def gold_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_outlet_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links carried by more than one outlet in silver."""
-    return layers.cross_outlet_links(Run(spark, folder, "silver").silver)
+    return layers.cross_outlet_links(Run(spark, folder, "silver").silver_rows)
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of stored tone per outlet."""
-    return profiles.approx_score_quantiles(Run(spark, folder, "gold").gold_articles)
+    return profiles.approx_score_quantiles(Run(spark, folder, "gold").gold_rows)
 
 
 # --- raw profiles ------------------------------------------------------------------
@@ -217,36 +232,36 @@ def freshness_by_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows with NULL link, headline, source or timestamp."""
-    return quality.not_null(Run(spark, folder, "dq").bronze,
+    return quality.not_null(Run(spark, folder, "dq").bronze_rows,
                             ["link", "headline", "source", "timestamp"],
                             ["ingest_seq", "source", "link"])
 
 
 def dq_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Links that repeat in the gold articles table."""
-    return quality.unique(Run(spark, folder, "dq").gold_articles, "link")
+    return quality.unique(Run(spark, folder, "dq").gold_rows, "link")
 
 
 def dq_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """Outlet labels in silver outside the accepted outlets."""
-    return quality.accepted_values(Run(spark, folder, "dq").silver, "source")
+    return quality.accepted_values(Run(spark, folder, "dq").silver_rows, "source")
 
 
 def dq_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Stored scores whose link has no silver article."""
     run = Run(spark, folder, "dq")
-    return quality.relationships(run.scores, run.silver, "link").select(*SCORE_COLUMNS)
+    return quality.relationships(run.scores, run.silver_rows, "link").select(*SCORE_COLUMNS)
 
 
 def dq_between(spark: SparkSession, folder: str) -> DataFrame:
     """Gold article scores outside [-1, 1]."""
-    return quality.between(Run(spark, folder, "dq").gold_articles, "sentiment_score", -1.0, 1.0) \
+    return quality.between(Run(spark, folder, "dq").gold_rows, "sentiment_score", -1.0, 1.0) \
         .select("link", "source", "sentiment_score")
 
 
 def dq_positive(spark: SparkSession, folder: str) -> DataFrame:
     """Gold daily rows whose article count is not positive."""
-    return quality.positive(Run(spark, folder, "dq").gold_daily, "total_articles") \
+    return quality.positive(layers.daily_tone(Run(spark, folder, "dq").gold_rows), "total_articles") \
         .select("source", "article_date", "total_articles")
 
 
@@ -291,13 +306,13 @@ def score_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def score_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per outlet: silver articles with a stored score, and the share."""
     run = Run(spark, folder, "scoring")
-    return scoring.score_coverage(run.silver, run.scores)
+    return scoring.score_coverage(run.silver_rows, run.scores)
 
 
 def stale_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scored articles whose silver version is newer than the score."""
     run = Run(spark, folder, "scoring")
-    return scoring.stale_scores(run.silver, run.scores)
+    return scoring.stale_scores(run.silver_rows, run.scores)
 
 
 def _replayed_scores(run: Run) -> ScoreTable:

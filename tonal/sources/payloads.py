@@ -249,6 +249,17 @@ def page_texts(pages: DataFrame, page_ids: DataFrame | None = None) -> DataFrame
     return ok.select("page_id", "url", main_text(F.col("html")).alias("main_text"))
 
 
+def _join_if_set(items: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key``.  Items without one match nothing, so each gets a key of its own and
+    they spread over the tasks instead of meeting in the one for NULL."""
+    own = F.struct(F.col(key).alias("key"), F.when(F.col(key).isNull(), F.struct("payload_id", "item_pos")).alias("item"))
+    nobody = F.lit(None).cast(items.select("payload_id", "item_pos").schema)
+    match = F.struct(F.col(key).alias("key"), nobody.alias("item"))
+    return (items.withColumn("_own", own)
+            .join(other.filter(F.col(key).isNotNull()).select(match.alias("_match"), *[c for c in other.columns if c != key]),
+                  F.col("_own") == F.col("_match"), "left").drop("_own", "_match"))
+
+
 def aggregator_stages(payloads: DataFrame, resolutions: DataFrame, pages: DataFrame) -> DataFrame:
     """Every aggregator item with how far it got: resolved URL, page, text, date."""
     parsed = parse_rss(payloads, AGGREGATOR_SOURCES)
@@ -256,10 +267,9 @@ def aggregator_stages(payloads: DataFrame, resolutions: DataFrame, pages: DataFr
     resolved = items.join(resolve_links(resolutions).select(
         F.col("feed_link").alias("link"), "decoded_url"), "link", "left")
     chosen = usable_pages(pages)
-    with_page = resolved.join(chosen.select(F.col("url").alias("decoded_url"), "page_id"),
-                              "decoded_url", "left")
+    with_page = _join_if_set(resolved, chosen.select(F.col("url").alias("decoded_url"), "page_id"), "decoded_url")
     texts = page_texts(pages, with_page.filter(F.col("page_id").isNotNull()).select("page_id").distinct())
-    return (with_page.join(texts.select("page_id", "main_text"), "page_id", "left")
+    return (_join_if_set(with_page, texts.select("page_id", "main_text"), "page_id")
             .withColumn("timestamp", normalize_timestamp("date_text")))
 
 
