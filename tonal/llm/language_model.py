@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tonal.llm.common import Scratch, texts
 ORDER = 6
 SHARED_ORDER = 2  # contexts up to this length go to every task: at most 256 ** 3 counts
 FREQUENT, FREQUENT_BYTES = 1 << 16, 32
+GROUPS = 8  # the largest groups of learned texts have word counts of their own; all others share one
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -84,7 +86,8 @@ def log_probabilities(grams: np.ndarray, levels: list[Level]) -> np.ndarray:
     return result
 
 
-def score_texts(docs: DataFrame, learn: Column, scratch: Scratch, id_column: str = "doc_id") -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, scratch: Scratch, id_column: str = "doc_id",
+                group: Column | None = None) -> DataFrame:
     """Score every text by a model learned from the rows for which ``learn`` holds.
 
     A text is its words in lower case, then an end.  Returns per row of ``docs``: the id, ``learned``,
@@ -93,8 +96,13 @@ def score_texts(docs: DataFrame, learn: Column, scratch: Scratch, id_column: str
 
     The trie holds the bytes of all learned words below up to ``ORDER`` bytes of context, which begin
     at the word.  The longest context is the whole word: one seen before has its share of the
-    tokens, and the chance of a new one goes to the spelling by bytes.  So a word's probability doesn't depend on its neighbours and is worked out once
-    per distinct word.  Trie and words are spread over tasks; the most frequent words, a fixed
+    tokens, and the chance of a new one goes to the spelling by bytes.
+
+    ``group`` names a kind of learned texts, such as their language.  Each of the ``GROUPS`` kinds has
+    word counts above those of all texts, with the same discount of one half.  A text's probability is
+    the mean over the kinds, weighted by their shares of the learned texts, so the words themselves
+    tell which kind it is; the text's own ``group`` is never used to score it.  Within a kind a word's
+    probability doesn't depend on its neighbours and is worked out once per distinct word.  Trie and words are spread over tasks; the most frequent words, a fixed
     number, go to every task, and the rest of each text meets its words in a join.
 
     A null text is empty: one end.  If nothing is learned, all bytes are alike.  Repeated rows are
@@ -102,22 +110,40 @@ def score_texts(docs: DataFrame, learn: Column, scratch: Scratch, id_column: str
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: Counter = Counter()
+            seen: dict[int, Counter] = {}
             other: set = set()
-            for learned, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
-                (seen if learned else other).update(tokens(text))
-            other.difference_update(seen)
-            yield pa.RecordBatch.from_arrays([pa.array([*seen, *other], pa.binary()), pa.array(
-                [*seen.values(), *[0] * len(other)], pa.int64())], names=["word", "n"])
+            for learned, kind, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts(batch.column(2))):
+                (seen.setdefault(kind, Counter()) if learned else other).update(tokens(text))
+            other.difference_update(*seen.values())
+            parts = [*seen.items(), (0, dict.fromkeys(other, 0))]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([w for _, words in parts for w in words], pa.binary()),
+                pa.array([kind for kind, words in parts for _ in words], pa.int32()),
+                pa.array([n for _, words in parts for n in words.values()], pa.int64())], names=["word", "kind", "n"])
 
     flag = F.coalesce(learn, F.lit(False))
-    rows = docs.select(flag.alias("learned"), "text")
-    words = scratch.save(rows.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    ends = rows.where("learned").count()
-    found = words.agg(F.count("*"), F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).first()
+    rows = docs.select(flag.alias("learned"), (F.lit(None) if group is None else group).cast("string").alias("kind"), "text")
+    largest = rows.where("learned and kind is not null").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(GROUPS - 1)
+    names = [r["kind"] for r in largest.collect()]
+    kind = F.coalesce(F.array_position(F.array(*map(F.lit, names)), F.col("kind")), F.lit(0)) if names else F.lit(0)
+    rows = rows.withColumn("kind", kind.cast("int"))
+    own = F.array(*[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)) for k in range(GROUPS)])
+    words = scratch.save(rows.mapInArrow(count, "word binary, kind int, n long").groupBy("word").agg(
+        F.sum("n").alias("n"), own.alias("own")), "words")
+    text_counts = np.zeros(GROUPS, np.int64)
+    for row in rows.where("learned").groupBy("kind").count().collect():
+        text_counts[row["kind"]] = row["count"]
+    ends = int(text_counts.sum())
+    found = words.agg(F.count("*"), F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1),
+                      *[F.sum(F.col("own")[k]) for k in range(GROUPS)],
+                      *[F.count_if(F.col("own")[k] > 0) for k in range(GROUPS)]).first()
     parts = max(16, found[0] // 40_000)
     total, kinds = (found[1] or 0) + ends, (found[2] or 0) + (ends > 0)
     new = (found[3] + 0.5) / (total + 0.5)  # the chance of a word not seen yet is the share of words seen once
+    own_total = np.array([n or 0 for n in found[4:4 + GROUPS]]) + text_counts
+    own_kinds = np.array(found[4 + GROUPS:]) + (text_counts > 0)
+    own_new = np.where(own_total > 0, 0.5 * own_kinds / np.maximum(1, own_total), 1.0)
+    prior = np.log10((text_counts + 0.5) / (ends + 0.5 * GROUPS))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,9 +152,10 @@ def score_texts(docs: DataFrame, learn: Column, scratch: Scratch, id_column: str
             n = np.bincount(back, np.asarray(batch.column(1))[word], len(codes)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], names=["gram", "n"])
 
-    end = docs.sparkSession.range(1).select(F.lit(b"").alias("word"), F.lit(ends).cast("long").alias("n"))  # an empty word
+    end = docs.sparkSession.range(1).select(F.lit(b"").alias("word"), F.lit(ends).cast("long").alias("n"),
+                                            F.array(*[F.lit(int(n)).cast("long") for n in text_counts]).alias("own"))  # an empty word
     lexicon = words.union(end)
-    grams = scratch.save(lexicon.mapInArrow(spell, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams")
+    grams = scratch.save(lexicon.select("word", "n").mapInArrow(spell, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams")
     short = F.col("gram").bitwiseAND(F.lit((1 << 8 * (SHARED_ORDER + 1)) - 1))
     table = grams.where("n > 0").groupBy(short.alias("gram")).agg(F.sum("n").alias("n")).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -154,51 +181,59 @@ def score_texts(docs: DataFrame, learn: Column, scratch: Scratch, id_column: str
         spelt = np.bincount(word, np.asarray(chance["log_p"])[at], batch.num_rows)
         with np.errstate(divide="ignore"):
             whole = np.log((1 - new) * np.asarray(batch["n"]) / max(1, total))
-        log_p = np.logaddexp(whole, np.log(new) + np.log(10) * spelt) / np.log(10)
-        return pa.table({"word": batch["word"], "n": batch["n"], "log_p": log_p})
+            general = np.logaddexp(whole, np.log(new) + np.log(10) * spelt)
+            seen = np.maximum(0, np.asarray(pc.list_flatten(batch["own"])).reshape(-1, GROUPS) - 0.5) / np.maximum(1, own_total)
+            log_p = np.logaddexp(np.log(seen), np.log(own_new) + general[:, None]) / np.log(10)
+        edges = pa.array(np.arange(0, log_p.size + 1, GROUPS), pa.int32())
+        return pa.table({"word": batch["word"], "n": batch["n"], "log_p": pa.ListArray.from_arrays(edges, pa.array(log_p.ravel()))})
 
     placed = lexicon.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(parts)))
-    asked = placed.groupBy("part").applyInArrow(needed, "part long, gram long").join(chances, "gram")
+    asked = placed.select("part", "word").groupBy("part").applyInArrow(needed, "part long, gram long").join(chances, "gram")
     scored = scratch.save(placed.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(
-        add_up, "word binary, n long, log_p double"), "scored")
+        add_up, "word binary, n long, log_p array<double>"), "scored")
 
     often = scored.where(F.length("word") <= FREQUENT_BYTES).orderBy(F.desc(F.length("word") == 0), F.desc("n"), "word").limit(FREQUENT)
-    known = docs.sparkSession.sparkContext.broadcast({bytes(r["word"]): (r["n"], r["log_p"]) for r in often.collect()})
     spread = total + 0.1 * (kinds + 1)
+    table = often.toArrow()
+    n = np.asarray(table["n"])
+    values = np.column_stack([n > 0, np.log10((n + 0.1) / spread), np.asarray(pc.list_flatten(table["log_p"])).reshape(-1, GROUPS)])
+    known = docs.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(table["word"].to_pylist())}, values))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = {w: (n > 0, float(np.log10((n + 0.1) / spread)), p) for w, (n, p) in known.value.items()}
+        place, values = known.value
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             out: list[tuple] = []
             for text in texts(batch.column(2)):
                 listed = tokens(text)
-                hits, base, score = table[b""]
-                rest = []
+                at, repeats, rest = [place[b""]], [1], []
                 for word, times in Counter(listed).items():
-                    if entry := table.get(word):
-                        hits += times * entry[0]
-                        base += times * entry[1]
-                        score += times * entry[2]
+                    if (i := place.get(word)) is not None:
+                        at.append(i)
+                        repeats.append(times)
                     else:
                         rest.append({"word": word, "times": times})
+                hits, base, *score = (np.array(repeats) @ values[at]).tolist()
                 row += 1
                 out.append((row, len(listed) + 1, int(hits), base, score, rest))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.float64()),
                      pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))
             yield pa.RecordBatch.from_arrays(batch.columns[:2] + [pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)],
                                              names=[id_column, "learned", "row", "n_tokens", "hits", "base", "own", "rest"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     partly = scratch.save(docs.select(id_column, flag.alias("learned"), "text").mapInArrow(
-        look_up, f"`{id_column}` {kind}, learned boolean, row long, n_tokens long, hits long, base double, own double, "
+        look_up, f"`{id_column}` {kind}, learned boolean, row long, n_tokens long, hits long, base double, own array<double>, "
                  "rest array<struct<word: binary, times: long>>"), "partly")
     times = F.col("times")
     rest = (partly.select("row", F.inline("rest")).join(scored, "word").groupBy("row").agg(
         F.sum(times * (F.col("n") > 0).cast("long")).alias("more_hits"),
-        F.sum(times * F.log10((F.col("n") + 0.1) / spread)).alias("more_base"), F.sum(times * F.col("log_p")).alias("more_own")))
+        F.sum(times * F.log10((F.col("n") + 0.1) / spread)).alias("more_base"), F.array(*[F.sum(times * F.col("log_p")[k]) for k in range(GROUPS)]).alias("more_own")))
     none = F.lit(0)
-    return partly.drop("rest").join(rest, "row", "left").select(
+    by_kind = F.array(*[F.col("own")[k] + F.coalesce(F.col("more_own")[k], none) + float(prior[k]) for k in range(GROUPS)])
+    best = F.array_max("by_kind")
+    score = best + F.log10(F.aggregate("by_kind", F.lit(0.0), lambda s, x: s + F.pow(F.lit(10.0), x - best)))
+    return partly.drop("rest").join(rest, "row", "left").withColumn("by_kind", by_kind).select(
         id_column, "learned", "n_tokens", (F.col("hits") + F.coalesce("more_hits", none)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", none)).alias("base_score"),
-        (F.col("own") + F.coalesce("more_own", none)).alias("score"))
+        score.alias("score"))

@@ -34,7 +34,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document's text is, by a model learned from nine tenths of them."""
-    scored = language_model.score_texts(read_table(spark, folder, "documents"), fold(10) != 0, Scratch(spark, "model"))
+    scored = language_model.score_texts(read_table(spark, folder, "documents"), fold(10) != 0, Scratch(spark, "model"),
+                                        group=F.col("lang"))
     return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
 
 
