@@ -99,7 +99,7 @@ def test_near_duplicates(spark, docs):
 
 def test_text_probabilities(spark, docs):
     learn = F.col("doc_id") % 5 != 0
-    found = by_id(language_model.score_texts(docs, learn, Scratch(spark, "test"), group=F.col("source")))
+    found = by_id(language_model.score_texts(docs, learn, Scratch(spark, "test")))
     tokens = {r.doc_id: (r.text or "").encode().lower().split() + [None] for r in docs.collect()}
     counts = Counter(t for i, ts in tokens.items() if i % 5 for t in ts)
     total = sum(counts.values())
@@ -109,14 +109,15 @@ def test_text_probabilities(spark, docs):
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
 
 
-def test_kinds_of_texts_make_their_words_likelier(spark):
-    rng = random.Random(6)
-    words = {k: ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(40)] for k in "xy"}
-    rows = [(i, " ".join(rng.choice(words["xy"[i % 2]]) for _ in range(30)), "xy"[i % 2] if i < 160 else None) for i in range(200)]
-    frame = spark.createDataFrame(rows, "doc_id long, text string, kind string")
-    plain, grouped = (by_id(language_model.score_texts(frame, F.col("doc_id") < 160, Scratch(spark, "test"), group=g))
-                      for g in (None, F.col("kind")))
-    assert all(grouped[i].score > plain[i].score + 5 for i in range(160, 200))  # up to 30 * log10(2), less the choice of kind
+def test_words_before_a_word_count(spark):
+    rng = random.Random(8)
+    pairs = ["".join(rng.choice("abcdefgh") for _ in range(3)) + " " + "".join(rng.choice("abcdefgh") for _ in range(3)) for _ in range(40)]
+    rows = [(i, " ".join(rng.choice(pairs) for _ in range(20))) for i in range(200)]
+    mixed = [(i + 1000, " ".join(rng.sample(text.split(), 40))) for i, text in rows[160:]]
+    found = by_id(language_model.score_texts(spark.createDataFrame(rows + mixed, "doc_id long, text string"), F.col("doc_id") < 160,
+                                             Scratch(spark, "test")))
+    assert all(found[i].base_score == pytest.approx(found[i + 1000].base_score) for i in range(160, 200))
+    assert all(found[i].score > found[i + 1000].score + 5 for i in range(160, 200))
 
 
 def test_byte_probabilities_add_up_to_one():

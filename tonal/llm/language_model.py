@@ -12,12 +12,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonal.llm.common import Scratch, texts
+from tonal.llm.common import Scratch, mix, texts
 
 ORDER = 6
 SHARED_ORDER = 2  # contexts up to this length go to every task: at most 256 ** 3 counts
 FREQUENT, FREQUENT_BYTES = 1 << 16, 32
-GROUPS = 8  # the largest groups of learned texts have word counts of their own; all others share one
+BLOCK_BYTES, RUN_BYTES = 1 << 24, 1 << 21  # texts that share one look-up of their contexts, and those worked on at once
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -25,17 +25,44 @@ def tokens(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """``grams, word``: each byte of each word and of the space behind it, below its ``ORDER`` bytes of
-    context, as one number; contexts begin with the space before the word."""
-    data = np.frombuffer(b"".join(b"\0" * (ORDER - 1) + b" " + w + b" " for w in words), np.uint8).astype(np.int64)
-    sizes = np.array([len(w) + 1 for w in words], np.int64)
-    owner = np.repeat(np.arange(len(words)), sizes)
-    at = np.arange(len(owner)) + ORDER * (owner + 1)
-    grams = np.zeros(len(owner), np.int64)
-    for back in range(ORDER, -1, -1):
-        grams = grams << 8 | data[at - back]
-    return grams, owner
+def spelled(listed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """``grams, text``: each byte of each text and of the line end behind it, below its ``ORDER`` bytes of
+    context, as one number; before a text stand line ends only."""
+    data = np.frombuffer(b"\n" + b"".join(b"\n" * ORDER + t + b"\n" for t in listed), np.uint8)
+    sizes = np.array([len(t) + 1 for t in listed], np.int64)
+    owner = np.repeat(np.arange(len(listed), dtype=np.int32), sizes)
+    eights = np.ndarray(max(0, len(data) - 7), ">u8", data, strides=(1,)).astype(np.int64)  # eight bytes from each place on
+    eights &= (1 << 8 * (ORDER + 1)) - 1
+    return eights[np.arange(len(owner), dtype=np.int32) + ORDER * owner], owner
+
+
+def runs(sizes: np.ndarray) -> Iterator[slice]:
+    """Neighbouring texts whose sizes add up to about ``RUN_BYTES``."""
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes) // RUN_BYTES)) + 1
+    for start, end in zip([0, *edges], [*edges, len(sizes)]):
+        yield slice(int(start), int(end))
+
+
+def add_equal(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in order, and the sum of the counts of each."""
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+    return codes[first], np.add.reduceat(counts[order], first, dtype=counts.dtype) if len(first) else counts
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on, which compress better."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def joined(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
+    """The numbers packed in the rows of a column, one after another."""
+    return np.concatenate([np.zeros(0, kind), *(unpacked(data, kind) for data in column.to_pylist())])
 
 
 class Level:
@@ -86,154 +113,165 @@ def log_probabilities(grams: np.ndarray, levels: list[Level]) -> np.ndarray:
     return result
 
 
-def score_texts(docs: DataFrame, learn: Column, scratch: Scratch, id_column: str = "doc_id",
-                group: Column | None = None) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, scratch: Scratch, id_column: str = "doc_id") -> DataFrame:
     """Score every text by a model learned from the rows for which ``learn`` holds.
 
-    A text is its words in lower case, then an end.  Returns per row of ``docs``: the id, ``learned``,
-    ``n_tokens``, ``n_known`` (tokens that the learned rows have), ``train_tokens``, ``base_score`` (log10
-    probability by smoothed word counts) and ``score`` (log10 probability by partial matching).
+    A text is its words in lower case with one space between them, then an end.  Returns per row of
+    ``docs``: the id, ``learned``, ``n_tokens``, ``n_known`` (tokens that the learned rows have),
+    ``train_tokens``, ``base_score`` (log10 probability by smoothed word counts) and ``score`` (log10
+    probability by partial matching).
 
-    The trie holds the bytes of all learned words below up to ``ORDER`` bytes of context, which begin
-    at the word.  The longest context is the whole word: one seen before has its share of the
-    tokens, and the chance of a new one goes to the spelling by bytes.
+    The trie holds every byte of all learned texts below up to ``ORDER`` bytes of context, which reach
+    over the borders of words, and gives each byte of a text its probability.  Texts are taken in
+    blocks: a block asks once for each distinct byte with its context, the questions of all blocks are
+    answered by the part of the trie that holds the context, and the answers meet the block's texts.
 
-    ``group`` names a kind of learned texts, such as their language.  Each of the ``GROUPS`` kinds has
-    word counts above those of all texts, with the same discount of one half.  A text's probability is
-    the mean over the kinds, weighted by their shares of the learned texts, so the words themselves
-    tell which kind it is; the text's own ``group`` is never used to score it.  Within a kind a word's
-    probability doesn't depend on its neighbours and is worked out once per distinct word.  Trie and words are spread over tasks; the most frequent words, a fixed
-    number, go to every task, and the rest of each text meets its words in a join.
+    For the word counts the most frequent words, a fixed number, go to every task, and the rest of each
+    text meets its words in a join.
 
     A null text is empty: one end.  If nothing is learned, all bytes are alike.  Repeated rows are
     scored and learned from one by one.
     """
+    id_kind = docs.schema[id_column].dataType.simpleString()
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 36
+        block, filled = row, 0
+        for batch in batches:
+            plain = [b" ".join(tokens(text)) for text in texts(batch.column(2))]
+            blocks = []
+            for text in plain:
+                if filled > BLOCK_BYTES:
+                    block, filled = block + 1, 0
+                filled += len(text) + 1
+                blocks.append(block)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(range(row, row + len(plain)), pa.int64()), pa.array(blocks, pa.int64()),
+                 pa.array([len(t) + 1 for t in plain], pa.int64()), pa.array(plain, pa.binary())],
+                names=[id_column, "learned", "row", "block", "size", "plain"])
+            row += len(plain)
+
+    placed = scratch.save(docs.select(id_column, F.coalesce(learn, F.lit(False)).alias("learned"), "text").mapInArrow(
+        place, f"`{id_column}` {id_kind}, learned boolean, row long, block long, size long, plain binary"), "placed")
+    size, ends = placed.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count_if("learned")).first()
+    parts = max(64, size >> 24)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[int, Counter] = {}
+            seen: Counter = Counter()
             other: set = set()
-            for learned, kind, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts(batch.column(2))):
-                (seen.setdefault(kind, Counter()) if learned else other).update(tokens(text))
-            other.difference_update(*seen.values())
-            parts = [*seen.items(), (0, dict.fromkeys(other, 0))]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([w for _, words in parts for w in words], pa.binary()),
-                pa.array([kind for kind, words in parts for _ in words], pa.int32()),
-                pa.array([n for _, words in parts for n in words.values()], pa.int64())], names=["word", "kind", "n"])
-
-    flag = F.coalesce(learn, F.lit(False))
-    rows = docs.select(flag.alias("learned"), (F.lit(None) if group is None else group).cast("string").alias("kind"), "text")
-    largest = rows.where("learned and kind is not null").groupBy("kind").count().orderBy(F.desc("count"), "kind").limit(GROUPS - 1)
-    names = [r["kind"] for r in largest.collect()]
-    kind = F.coalesce(F.array_position(F.array(*map(F.lit, names)), F.col("kind")), F.lit(0)) if names else F.lit(0)
-    rows = rows.withColumn("kind", kind.cast("int"))
-    own = F.array(*[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)) for k in range(GROUPS)])
-    words = scratch.save(rows.mapInArrow(count, "word binary, kind int, n long").groupBy("word").agg(
-        F.sum("n").alias("n"), own.alias("own")), "words")
-    text_counts = np.zeros(GROUPS, np.int64)
-    for row in rows.where("learned").groupBy("kind").count().collect():
-        text_counts[row["kind"]] = row["count"]
-    ends = int(text_counts.sum())
-    found = words.agg(F.count("*"), F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1),
-                      *[F.sum(F.col("own")[k]) for k in range(GROUPS)],
-                      *[F.count_if(F.col("own")[k] > 0) for k in range(GROUPS)]).first()
-    parts = max(16, found[0] // 40_000)
-    total, kinds = (found[1] or 0) + ends, (found[2] or 0) + (ends > 0)
-    new = (found[3] + 0.5) / (total + 0.5)  # the chance of a word not seen yet is the share of words seen once
-    own_total = np.array([n or 0 for n in found[4:4 + GROUPS]]) + text_counts
-    own_kinds = np.array(found[4 + GROUPS:]) + (text_counts > 0)
-    own_new = np.where(own_total > 0, 0.5 * own_kinds / np.maximum(1, own_total), 1.0)
-    prior = np.log10((text_counts + 0.5) / (ends + 0.5 * GROUPS))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for learned, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                (seen if learned else other).update(text.split())
+            seen.update(dict.fromkeys(other.difference(seen), 0))
+            yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())],
+                                             names=["word", "n"])
+
+    words = scratch.save(placed.select("learned", "plain").mapInArrow(count, "word binary, n long").groupBy("word").agg(
+        F.sum("n").alias("n")), "words")
+    found = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
+    total, kinds = (found[0] or 0) + ends, found[1] + (ends > 0)
+
+    def questions(block: int, grams: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+        codes, n = add_equal(np.concatenate(grams), np.concatenate(counts))
+        ending = (codes >> 8) & ((1 << 8 * (SHARED_ORDER + 1)) - 1)  # keeps longer contexts together
+        part = (mix(ending.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        edges = np.searchsorted(part[order], np.arange(1, parts))
+        short = add_equal(codes[n > 0] & ((1 << 8 * (SHARED_ORDER + 1)) - 1), n[n > 0])
+        asked = [short, *zip(np.split(codes[order], edges), np.split(n[order], edges))]
+        return pa.RecordBatch.from_arrays([
+            pa.array([block] * len(asked), pa.int64()), pa.array(range(-1, parts), pa.int64()),
+            pa.array([packed(c) for c, _ in asked], pa.binary()), pa.array([packed(k) for _, k in asked], pa.binary())],
+            names=["block", "part", "grams", "n"])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, grams, counts = None, [], []
+        for batch in batches:
+            blocks, learned = np.asarray(batch.column(0)), batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+            plain = batch.column(3).to_pylist()
+            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+            for start, end in zip(edges, edges[1:]):
+                if start == end:
+                    continue
+                if grams and block != blocks[start]:
+                    yield questions(block, grams, counts)
+                    grams, counts = [], []
+                block = int(blocks[start])
+                for run in runs(np.asarray(batch.column(2))[start:end]):
+                    codes, text = spelled(plain[start:end][run])
+                    codes, n = np.unique(codes << 1 | learned[start:end][run][text], return_counts=True)
+                    grams.append(codes >> 1)
+                    counts.append((n * (codes & 1)).astype(np.int32))
+                    if len(grams) == 4:  # keeps few repeats in memory
+                        grams, counts = ([x] for x in add_equal(np.concatenate(grams), np.concatenate(counts)))
+        if grams:
+            yield questions(block, grams, counts)
+
+    asked = scratch.save(placed.select("block", "learned", "size", "plain").mapInArrow(
+        ask, "block long, part long, grams binary, n binary"), "asked")
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, word = spelled(batch.column(0).to_pylist())
-            codes, back = np.unique(grams, return_inverse=True)
-            n = np.bincount(back, np.asarray(batch.column(1))[word], len(codes)).astype(np.int64)
+            codes, n = add_equal(joined(batch.column(0), np.int64), joined(batch.column(1), np.int32).astype(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], names=["gram", "n"])
 
-    end = docs.sparkSession.range(1).select(F.lit(b"").alias("word"), F.lit(ends).cast("long").alias("n"),
-                                            F.array(*[F.lit(int(n)).cast("long") for n in text_counts]).alias("own"))  # an empty word
-    lexicon = words.union(end)
-    grams = scratch.save(lexicon.select("word", "n").mapInArrow(spell, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    short = F.col("gram").bitwiseAND(F.lit((1 << 8 * (SHARED_ORDER + 1)) - 1))
-    table = grams.where("n > 0").groupBy(short.alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    table = asked.where("part = -1").select("grams", "n").mapInArrow(unpack, "gram long, n long").groupBy("gram").agg(
+        F.sum("n").alias("n")).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
         [Level(np.asarray(table["gram"]), np.asarray(table["n"]), order) for order in range(SHARED_ORDER, -1, -1)])
 
-    def estimate(batch: pa.Table) -> pa.Table:
-        codes, n = np.asarray(batch["gram"]), np.asarray(batch["n"])
+    def answer(batch: pa.Table) -> pa.Table:
+        codes, n = add_equal(joined(batch["grams"], np.int64), joined(batch["n"], np.int32).astype(np.int64))
         levels = [Level(codes, n, order) for order in range(ORDER, SHARED_ORDER, -1)] + shared.value
-        return pa.table({"gram": codes, "log_p": log_probabilities(codes, levels)})
-
-    ending = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * (SHARED_ORDER + 1)) - 1))  # keeps longer contexts together
-    chances = scratch.save(grams.groupBy(F.pmod(F.xxhash64(ending), F.lit(parts)).alias("part")).applyInArrow(
-        estimate, "gram long, log_p double"), "chances")
-
-    def needed(batch: pa.Table) -> pa.Table:
-        codes = np.unique(spelled(batch["word"].to_pylist())[0])
-        return pa.table({"part": np.full(len(codes), batch["part"][0].as_py()), "gram": codes})
-
-    def add_up(batch: pa.Table, chance: pa.Table) -> pa.Table:
-        codes, word = spelled(batch["word"].to_pylist())
-        order = np.argsort(np.asarray(chance["gram"]))
-        at = order[np.searchsorted(np.asarray(chance["gram"])[order], codes)]
-        spelt = np.bincount(word, np.asarray(chance["log_p"])[at], batch.num_rows)
-        with np.errstate(divide="ignore"):
-            whole = np.log((1 - new) * np.asarray(batch["n"]) / max(1, total))
-            general = np.logaddexp(whole, np.log(new) + np.log(10) * spelt)
-            seen = np.maximum(0, np.asarray(pc.list_flatten(batch["own"])).reshape(-1, GROUPS) - 0.5) / np.maximum(1, own_total)
-            log_p = np.logaddexp(np.log(seen), np.log(own_new) + general[:, None]) / np.log(10)
-        edges = pa.array(np.arange(0, log_p.size + 1, GROUPS), pa.int32())
-        return pa.table({"word": batch["word"], "n": batch["n"], "log_p": pa.ListArray.from_arrays(edges, pa.array(log_p.ravel()))})
-
-    placed = lexicon.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(parts)))
-    asked = placed.select("part", "word").groupBy("part").applyInArrow(needed, "part long, gram long").join(chances, "gram")
-    scored = scratch.save(placed.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(
-        add_up, "word binary, n long, log_p array<double>"), "scored")
-
-    often = scored.where(F.length("word") <= FREQUENT_BYTES).orderBy(F.desc(F.length("word") == 0), F.desc("n"), "word").limit(FREQUENT)
+        log_p = log_probabilities(codes, levels).astype(np.float32)
+        each = [packed(log_p[np.searchsorted(codes, unpacked(g, np.int64))]) for g in batch["grams"].to_pylist()]
+        return pa.table({"block": batch["block"], "grams": batch["grams"], "log_p": pa.array(each, pa.binary())})
+
+    answers = asked.where("part >= 0").groupBy("part").applyInArrow(answer, "block long, grams binary, log_p binary")
+
+    end = docs.sparkSession.range(1).select(F.lit(b"").alias("word"), F.lit(ends).cast("long").alias("n"))  # an empty word
+    often = words.union(end).where(F.length("word") <= FREQUENT_BYTES).orderBy(
+        F.desc(F.length("word") == 0), F.desc("n"), "word").limit(FREQUENT)
     spread = total + 0.1 * (kinds + 1)
     table = often.toArrow()
     n = np.asarray(table["n"])
-    values = np.column_stack([n > 0, np.log10((n + 0.1) / spread), np.asarray(pc.list_flatten(table["log_p"])).reshape(-1, GROUPS)])
+    values = np.column_stack([n > 0, np.log10((n + 0.1) / spread)])
     known = docs.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(table["word"].to_pylist())}, values))
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batch: pa.Table, chances: pa.Table) -> pa.Table:
         place, values = known.value
-        row = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            out: list[tuple] = []
-            for text in texts(batch.column(2)):
-                listed = tokens(text)
-                at, repeats, rest = [place[b""]], [1], []
-                for word, times in Counter(listed).items():
-                    if (i := place.get(word)) is not None:
-                        at.append(i)
-                        repeats.append(times)
-                    else:
-                        rest.append({"word": word, "times": times})
-                hits, base, *score = (np.array(repeats) @ values[at]).tolist()
-                row += 1
-                out.append((row, len(listed) + 1, int(hits), base, score, rest))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.float64()),
-                     pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2] + [pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)],
-                                             names=[id_column, "learned", "row", "n_tokens", "hits", "base", "own", "rest"])
-
-    kind = docs.schema[id_column].dataType.simpleString()
-    partly = scratch.save(docs.select(id_column, flag.alias("learned"), "text").mapInArrow(
-        look_up, f"`{id_column}` {kind}, learned boolean, row long, n_tokens long, hits long, base double, own array<double>, "
+        codes, log_p = pa.array(joined(chances["grams"], np.int64)), joined(chances["log_p"], np.float32)
+        plain, score = batch["plain"].to_pylist(), []
+        for run in runs(np.asarray(batch["size"]) // 2):  # fewer, as each sets up the look-up anew
+            grams, text = spelled(plain[run])
+            at = pc.index_in(pa.array(grams), value_set=codes).to_numpy()
+            score.append(np.bincount(text, log_p[at], run.stop - run.start))
+        out: list[tuple] = []
+        for text in plain:
+            listed = text.split()
+            at, repeats, rest = [place[b""]], [1], []
+            for word, times in Counter(listed).items():
+                if (i := place.get(word)) is not None:
+                    at.append(i)
+                    repeats.append(times)
+                else:
+                    rest.append({"word": word, "times": times})
+            hits, base = (np.array(repeats) @ values[at]).tolist()
+            out.append((len(listed) + 1, int(hits), base, rest))
+        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))
+        return pa.table([batch[id_column], batch["learned"], batch["row"], pa.array(np.concatenate(score)),
+                         *[pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)]],
+                        names=[id_column, "learned", "row", "score", "n_tokens", "hits", "base", "rest"])
+
+    partly = scratch.save(placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        look_up, f"`{id_column}` {id_kind}, learned boolean, row long, score double, n_tokens long, hits long, base double, "
                  "rest array<struct<word: binary, times: long>>"), "partly")
     times = F.col("times")
-    rest = (partly.select("row", F.inline("rest")).join(scored, "word").groupBy("row").agg(
+    rest = (partly.select("row", F.inline("rest")).join(words, "word").groupBy("row").agg(
         F.sum(times * (F.col("n") > 0).cast("long")).alias("more_hits"),
-        F.sum(times * F.log10((F.col("n") + 0.1) / spread)).alias("more_base"), F.array(*[F.sum(times * F.col("log_p")[k]) for k in range(GROUPS)]).alias("more_own")))
+        F.sum(times * F.log10((F.col("n") + 0.1) / spread)).alias("more_base")))
     none = F.lit(0)
-    by_kind = F.array(*[F.col("own")[k] + F.coalesce(F.col("more_own")[k], none) + float(prior[k]) for k in range(GROUPS)])
-    best = F.array_max("by_kind")
-    score = best + F.log10(F.aggregate("by_kind", F.lit(0.0), lambda s, x: s + F.pow(F.lit(10.0), x - best)))
-    return partly.drop("rest").join(rest, "row", "left").withColumn("by_kind", by_kind).select(
+    return partly.drop("rest").join(rest, "row", "left").select(
         id_column, "learned", "n_tokens", (F.col("hits") + F.coalesce("more_hits", none)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", none)).alias("base_score"),
-        score.alias("score"))
+        "score")
