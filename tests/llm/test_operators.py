@@ -181,6 +181,19 @@ def test_licenses(spark):
         1: (None, ["Apache-2.0"]), 2: ("MIT", ["MIT"]), 3: (None, []), 4: (None, []), 5: ("MIT", ["MIT"]), 6: (None, [])}
 
 
+def test_full_licenses_in_their_usual_form(spark):
+    mit, full = licenses.KNOWN[-1][1], dict(licenses.full_texts()[len(licenses.KNOWN):])
+    holder = "Copyright (c) 2020 Somebody\n\n"  # made up for the test
+    first, rest = mit.split("\n\n", 1)
+    rows = [(1, "MIT License\n\n" + holder + mit), (2, "Some words.\n\n" + mit + "\n\nMore words."), (3, first + "\n\nOther.\n\n" + rest),
+            (4, first), (4, rest), *((10 + i, "Before.\n\n" + holder + full[name] + "\n\nAfter.") for i, name in enumerate(licenses.FILES))]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_licenses(spark),
+                                   Scratch(spark, "test")).collect()
+    assert {r.doc_id: (r.whole, r.licenses) for r in found} == {
+        1: ("MIT", ["MIT"]), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []),
+        **{10 + i: (None, [name]) for i, name in enumerate(licenses.FILES)}}
+
+
 def test_languages_and_quality_on_held_out_texts(spark):
     rng = random.Random(4)
     parts = {"x": ["sch", "ung", "ein", "der"], "y": ["eau", "oui", "tre", "que"]}

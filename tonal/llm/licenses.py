@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,18 @@ KNOWN = [
             "OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."),
 ]
 
+#: Full texts kept as files in ``license_texts``.
+FILES = {"Apache-2.0": "Apache-2.0", "BSD-2-Clause": "BSD-2-Clause", "BSD-3-Clause": "BSD-3-Clause", "GPL-2.0-only": "GPL-2",
+         "GPL-3.0-only": "GPL-3", "LGPL-2.1-only": "LGPL-2.1", "LGPL-3.0-only": "LGPL-3", "MPL-2.0": "MPL-2.0"}
+
+#: Titles that may stand above a full text.
+TITLES = {"MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"], "ISC": ["ISC License", "The ISC License"],
+          "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", "BSD License"],
+          "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", "BSD License"]}
+
+#: Where the terms of a text end and advice on how to use it begins.
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
 #: Spellings that mean the same in a licence: pattern, then the form kept.
 SAME = [("licence", "license"), ("licenced", "licensed"), ("sublicence", "sublicense"), ("organisation", "organization"),
         ("modelled", "modeled"), ("favour", "favor"), ("fulfil", "fulfill"), ("judgement", "judgment"),
@@ -69,10 +83,33 @@ def digest(block: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(block, r"\s\s+|\n", " ")), 256)
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """The known texts: notices, and full texts with and without title, advice and the line to fill in."""
+    folder = resources.files("tonal.llm") / "license_texts"
+    found = list(KNOWN)
+    for license, name in FILES.items():
+        text = (folder / f"{name}.txt").read_text("utf-8")
+        found += [(license, text), (license, text.replace("Copyright [yyyy] [name of copyright owner]", ""))]
+        if TERMS_END in text:
+            terms = text[:text.index(TERMS_END)]
+            found += [(license, terms), (license, terms + TERMS_END)]
+    return found + [(license, f"{title}\n\n{text}") for license, text in found if len(text) > 500 for title in TITLES.get(license, [])]
+
+
+def paragraphs(plain: Column) -> Column:
+    return F.split(plain, r"\n\s*\n")
+
+
 def known_licenses(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
-    """``license, digest`` of the known texts."""
-    rows = spark.createDataFrame(KNOWN if known is None else known, "license string, text string")
-    return rows.select("license", digest(canonical(F.col("text"))).alias("digest")).distinct()
+    """The known texts, each as a whole and as a run of paragraphs: ``license``, ``known`` (the digest of
+    the whole), and per part its place ``part``, how many ``parts`` there are, and its ``digest``."""
+    rows = spark.createDataFrame(full_texts() if known is None else known, "license string, text string")
+    rows = rows.select("license", canonical(F.col("text")).alias("plain")).withColumn("known", digest(F.col("plain")))
+    blocks = F.filter(paragraphs(F.col("plain")), lambda block: F.trim(F.replace(block, F.lit("\n"), F.lit(" "))) != "")
+    runs = rows.withColumn("blocks", blocks).where(F.size("blocks") > 1).select(
+        "license", "known", F.size("blocks").alias("parts"), F.posexplode(F.transform("blocks", digest)).alias("part", "digest"))
+    whole = rows.select("license", "known", F.lit(0).alias("part"), F.lit(1).alias("parts"), F.col("known").alias("digest"))
+    return whole.unionByName(runs).distinct()
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame, scratch: Scratch, id_column: str = "doc_id") -> DataFrame:
@@ -80,17 +117,20 @@ def scan_licenses(docs: DataFrame, known: DataFrame, scratch: Scratch, id_column
     licence that the entire text is, or null) and ``licenses`` (sorted, of every block found).
 
     Looked up are the digests of the entire text, of each paragraph and of each line, each in
-    canonical form and as a whole.  Null and empty texts have none.  Repeated ids share what any of
+    canonical form.  A known text of several paragraphs is also found where all of them follow one
+    another, whatever stands before and after.  Null and empty texts have none.  Repeated ids share what any of
     their rows holds.  Blocks shrink to a digest before they meet the known ones, and documents
     without a find are not shuffled for it.
     """
     text = F.col("text")
-    plain = F.col("plain")
-    blocks = F.concat(F.array(plain), F.split(plain, r"\n\s*\n"), F.split(plain, "\n"))
-    found = (docs.where(text.isNotNull()).select(F.col(id_column).alias("id"), canonical(text).alias("plain"))
-             .select("id", F.posexplode(F.transform(blocks, digest)).alias("at", "digest"))
-             .select("id", (F.col("at") == 0).alias("whole"), "digest")
+    plain, gap = F.col("plain"), F.lit(None).cast("string")  # no run goes on across a gap
+    blocks = F.concat(F.array(plain, gap), paragraphs(plain), F.array(gap), F.split(plain, "\n"))
+    found = (docs.where(text.isNotNull()).select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), canonical(text).alias("plain"))
+             .select("id", "row", F.posexplode(F.transform(blocks, digest)).alias("at", "digest"))
              .join(known, "digest")
+             .groupBy("id", "row", "license", "known", "parts", (F.col("at") - F.col("part")).alias("start"))
+             .agg(F.count("*").alias("n")).where("n = parts")
+             .select("id", "license", F.expr("start = 0 and parts = 1").alias("whole"))
              .groupBy("id").agg(F.min(F.when(F.col("whole"), F.col("license"))).alias("whole"),
                                 F.sort_array(F.collect_set("license")).alias("licenses")))
     found = scratch.save(found, "found").withColumnRenamed("id", "its_id")
