@@ -148,6 +148,13 @@ def test_packing_holds_every_token_once(spark, docs):
     assert sum(sum(n for _, n in parts) < size for (_, size), parts in windows.items()) <= 3  # one a batch
 
 
+def test_packing_keeps_special_tokens(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    frame = spark.createDataFrame([(1, "a <|endoftext|> b")], "doc_id long, text string")
+    piece, = packing.pack_documents(frame, Scratch(spark, "test"), path).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [64, 220, 50256, 275, 0]
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(3)
     rows = [(i, " ".join("w" * rng.randint(0, 9)), rng.choice(["a", "b", "c", "d", None])) for i in range(4000)]

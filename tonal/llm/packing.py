@@ -16,6 +16,9 @@ from tonal.llm.common import Scratch
 #: Where the byte-level vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Tokens that stand for a whole string wherever a text holds it.
+SPECIAL = {"<|endoftext|>": 50256}
+
 PIECES = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "window int, step_group long")
 
@@ -98,12 +101,12 @@ def pack_documents(docs: DataFrame, scratch: Scratch, vocabulary: str, tiers: tu
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(SparkFiles.get(name), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
         sequence = group = TaskContext.get().partitionId() << 36
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids = [np.append(encoding.encode_to_numpy(text or ""), end_id).astype("<u4")
+            ids = [np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                    for text in batch.column(1).to_pylist()]
             rows: dict[str, list] = {k: [] for k in ("doc", "start", "length", "ids", "total", "sequence", "offset",
                                                      "window", "group")}
