@@ -12,8 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tonal.llm import (language, language_model, licenses, mixing, near_duplicates, packing, quality, repeated_passages,
-                       similar_vectors, top_matches)
+from tonal.llm import (language, language_model, licenses, mixing, near_duplicates, packing, quality, queries,
+                       repeated_passages, similar_vectors, top_matches)
 from tonal.llm.common import Scratch, components
 from tonal.llm.suffixes import suffix_array
 
@@ -120,6 +120,16 @@ def test_words_before_a_word_count(spark):
     assert all(found[i].score > found[i + 1000].score + 5 for i in range(160, 200))
 
 
+def test_texts_of_many_languages_are_scored_alike(spark, tmp_path):
+    rng = random.Random(6)
+    words = [["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(40)] for _ in range(10)]
+    rows = [(i, " ".join(rng.choice(words[i % 10]) for _ in range(30)), f"l{i % 10}") for i in range(2000)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.text_probabilities(spark, str(tmp_path)).where("held_out")
+    means = [r.mean for r in found.groupBy(F.col("doc_id") % 10).agg(F.avg("score").alias("mean")).collect()]
+    assert len(means) == 10 and max(means) - min(means) < 6
+
+
 def test_byte_probabilities_add_up_to_one():
     grams, _ = language_model.spelled([b"abab", b"abc", b"b"])
     levels = [language_model.Level(grams, np.ones(len(grams)), k) for k in range(language_model.ORDER, -1, -1)]
