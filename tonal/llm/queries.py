@@ -6,13 +6,14 @@ Each query takes ``(spark, folder)``; ``folder`` holds ``documents.parquet``, ``
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonal.llm import (language, language_model, licenses, mixing, near_duplicates, packing, quality,
-                       repeated_passages, similar_vectors, top_matches)
+from tonal.llm import (clusters, language, language_model, licenses, mixing, near_duplicates, packing, quality,
+                       repeated_passages, similar_vectors, token_files, top_matches, vector_codes)
 from tonal.llm.common import Scratch, read_table
 
 
@@ -89,3 +90,32 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack_documents(read_table(spark, folder, "documents"), Scratch(spark, "pack"), vocabulary_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset", "window", "step_group")
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids of every document, written to files in order of ``doc_id`` and read back."""
+    files = token_files.write_token_files(read_table(spark, folder, "documents"), Scratch(spark, "tokens"),
+                                          os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_files.read_token_files(files, tasks=max(1, files.count())).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding among 16, with how far its vectors lie from their centroid."""
+    found, centroids = clusters.cluster_vectors(read_table(spark, folder, "embeddings"), Scratch(spark, "clusters"))
+    sums = {r.cluster: r.inertia for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    rows = [(i, sums.get(i, 0), sum(sums.values()), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest())
+            for i, c in enumerate(centroids.tolist())]
+    per_cluster = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(per_cluster), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as 16 bytes, with what the codes lose in all and for each label."""
+    found, books = vector_codes.encode_vectors(read_table(spark, folder, "embeddings"), Scratch(spark, "codes"), keep=("label",))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    per_label = found.groupBy(F.col("label").alias("its_label")).agg(F.sum("error").alias("label_error"))
+    return found.join(per_label, F.col("label").eqNullSafe(F.col("its_label"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
