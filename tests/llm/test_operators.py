@@ -275,3 +275,41 @@ def test_empty_tables(spark, docs):
 def test_digest_of_kept_bytes(spark, docs):
     kept = repeated_passages.repeated_passages(docs.where("doc_id = 6"), Scratch(spark, "test")).select(F.sha2("kept", 256)).first()[0]
     assert kept == hashlib.sha256(docs.where("doc_id = 6").first().text.encode()).hexdigest()
+
+
+def test_letters_that_never_repeat_have_a_language(spark):
+    profiles = {"a": [ord("a")], "b": [ord("b")]}
+    texts = ["".join(map(chr, range(0x4E00, 0x4E00 + 1000))), "a", "1 2 3", None, "\x01"]
+    found = by_id(language.identify(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), profiles, [F.col("doc_id")]))
+    assert [found[i].lang_pred for i in range(5)] == ["a", "a", "und", "und", "und"]
+
+
+def test_packing_reads_very_long_white_space(spark):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    plain = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
+    texts = ["a" + " " * 1_000_000 + "b  c", "a" + "\n" * 1_000_000 + "b", " " * 1_000_000 + "<|endoftext|> x" + " " * 20_000]
+    rows = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), Scratch(spark, "test"), path)
+    rows = sorted(rows.collect(), key=lambda r: (r.doc_id, r.start))
+    for i, text in enumerate(texts):
+        ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in rows if r.doc_id == i]).tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids + [0]
+
+
+def test_quality_without_labels_is_even(spark, docs):
+    labels = spark.createDataFrame([(1, None)], "doc_id long, quality int")
+    for none in (labels, labels.where("false")):
+        model = quality.learn_quality(docs.withColumn("quality", F.lit(1)), none)
+        assert {r.score for r in quality.score_quality(docs, model, [F.col("doc_id")]).collect()} == {0.5}
+    assert quality.score_quality(docs.where("false"), model, [F.col("doc_id")]).count() == 0
+
+
+def test_widened_spans_leave_whole_characters(spark):
+    text = "a\ufffdé中😀z" * 2
+    data = text.encode()
+    frame = spark.createDataFrame([(a, b, text) for a in range(len(data)) for b in range(a + 1, len(data) + 1)], "a long, b long, text string")
+    spans = F.array(F.struct(F.col("a").alias("start"), F.col("b").alias("end")))
+    binary = F.col("text").cast("binary")
+    left = repeated_passages.without(binary, repeated_passages.whole_characters(binary, spans)).cast("string")
+    for r in frame.select("a", "b", left.alias("left")).collect():
+        assert r.left == data[:r.a].decode(errors="ignore") + data[r.b:].decode(errors="ignore")

@@ -73,7 +73,7 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], keep: list[Column]
     n-gram's rank is from its rank in the profile; one that the profile lacks counts ``most``.  The
     nearest language wins, ties to the first by name.  ``score`` is 1 for equal ranks and 0 if no
     n-gram is shared.  A text that is null or has no letters, and any text if ``profiles`` is
-    empty, gives ``und`` and 0.
+    empty, gives ``und`` and 0.  Rows are read one by one, so repeated rows get the same answer.
     """
     names = sorted(profiles)
     known = np.unique(np.array([g for name in names for g in profiles[name]], np.int64))
@@ -82,9 +82,10 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], keep: list[Column]
         ranks[row, np.searchsorted(known, np.array(profiles[name], np.int64))] = np.arange(len(profiles[name]))
 
     def nearest(text: str | None) -> tuple[str, float]:
-        top = ranked(grams(text or ""), most)
-        if not names or not (top > EDGE).any() or not len(top) or top.max() <= (EDGE << 21 | EDGE):
+        codes = grams(text or "")
+        if not names or not (codes < 1 << 21).any():  # no single letter
             return UNKNOWN, 0.0
+        top = ranked(codes, most)
         at = np.searchsorted(known, top)
         at[known[np.minimum(at, len(known) - 1)] != top] = len(known)
         theirs = ranks[:, at]

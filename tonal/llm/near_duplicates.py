@@ -35,7 +35,7 @@ def signatures(docs: DataFrame, id_column: str, width: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text, width) for text in texts(batch.column(1))]
-            least = [(s * MULTIPLIERS[:, None]).min(axis=1) >> np.uint64(32) if len(s) else None for s in sets]
+            least = [np.array([(s * m).min() for m in MULTIPLIERS]) >> np.uint64(32) if len(s) else None for s in sets]
             same = [s.sum().tobytes() + mix(s ^ ODD).sum().tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()),
@@ -49,16 +49,15 @@ def signatures(docs: DataFrame, id_column: str, width: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, id_column: str, width: int) -> DataFrame:
-    """``id, members``: each set as 32-bit codes."""
+    """``id, members``: each set's codes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members = [(shingles(text, width) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                       for text in texts(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(members, pa.list_(pa.int32()))],
+            members = [shingles(text, width).view(np.int64) for text in texts(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(members, pa.list_(pa.int64()))],
                                              names=["id", "members"])
 
     return docs.select(id_column, "text").mapInArrow(
-        run, f"id {docs.schema[id_column].dataType.simpleString()}, members array<int>")
+        run, f"id {docs.schema[id_column].dataType.simpleString()}, members array<long>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

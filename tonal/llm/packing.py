@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,45 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Tokens that stand for a whole string wherever a text holds it.
 SPECIAL = {"<|endoftext|>": 50256}
 
+#: Runs of white space that are too long for the tokenizer's pattern to step back from.
+LONG_BLANK = re.compile(r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{9999,}")
+
 PIECES = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "window int, step_group long")
 
 
+class Tokenizer:
+    """The byte-level tokenizer of a vocabulary file of ranks, for texts of any kind."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as lines:
+            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens=SPECIAL)
+
+    @cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        """Merges a text's bytes without splitting it first."""
+        return tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of a text.
+
+        Behind very long white space the splitting pattern gives up.  There it would part the white space from what
+        follows, but for a last space, which goes to the next word; so such a text is cut there first.
+        """
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            parts, done = [], 0
+            for blank in LONG_BLANK.finditer(text):
+                alone = blank.end() == len(text) or text.startswith(tuple(SPECIAL), blank.end())
+                stop = blank.end() - (not alone)
+                parts += [self.encoding.encode_to_numpy(text[done:blank.start()], allowed_special="all"),
+                          self.unsplit.encode_to_numpy(text[blank.start():stop])]
+                done = stop
+            return np.concatenate([*parts, self.encoding.encode_to_numpy(text[done:], allowed_special="all")])
+
+
 class Pool:
     """Pieces of documents by length, with the longest that fits found by one bit operation."""
 
@@ -99,14 +136,12 @@ def pack_documents(docs: DataFrame, scratch: Scratch, vocabulary: str, tiers: tu
     name = vocabulary.rstrip("/").split("/")[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with open(SparkFiles.get(name), "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        tokenizer = Tokenizer(SparkFiles.get(name))
         sequence = group = TaskContext.get().partitionId() << 36
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids = [np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+            ids = [np.append(tokenizer.ids(text or ""), end_id).astype("<u4")
                    for text in batch.column(1).to_pylist()]
             rows: dict[str, list] = {k: [] for k in ("doc", "start", "length", "ids", "total", "sequence", "offset",
                                                      "window", "group")}

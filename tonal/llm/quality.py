@@ -59,7 +59,11 @@ def sigmoid(z):
 
 def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], size: int, rank: int = 8, epochs: int = 6, rate: float = 0.05,
         decay: float = 1e-5) -> Machine:
-    """Logistic loss with steps scaled by past gradients, over batches in a fixed random order."""
+    """Logistic loss with steps scaled by past gradients, over batches in a fixed random order.
+
+    Without rows, every score is 0.5."""
+    if not rows:
+        return Machine(0.0, np.zeros(size, np.float32), np.zeros((size, rank), np.float32))
     random = np.random.default_rng(0)
     model = Machine(0.0, np.zeros(size, np.float32), random.normal(0, 0.02, (size, rank)).astype(np.float32))
     past = np.full((size, rank + 1), 1e-3, np.float32)
@@ -94,12 +98,14 @@ def learn_quality(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...]
     """Fit on the labelled documents, at most ``max_rows`` of them: those whose ids hash lowest.
 
     ``labels`` has the id and ``quality`` (1 good, 0 bad, null not labelled).  Without labelled rows
-    every text scores 0.5.
+    every text scores 0.5.  An id with several labels or documents teaches each pair.
     """
     chosen = (labels.where(F.col("quality").isNotNull()).select(F.col(id_column).alias("its_id"), "quality")
               .orderBy(F.xxhash64("its_id"), "quality").limit(max_rows))
-    rows = docs.join(F.broadcast(chosen), F.col(id_column) == F.col("its_id")).select(
-        "quality", *[F.col(m).cast("double") for m in metadata], "text")
+    known = docs.select(F.col(id_column).alias("id"), *[F.col(m).cast("double").alias(f"its_{m}") for m in metadata],
+                        F.col("text").alias("its_text"))  # other columns can't clash with the labels'
+    rows = known.join(F.broadcast(chosen), F.col("id") == F.col("its_id")).select(
+        "quality", *[f"its_{m}" for m in metadata], "its_text")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

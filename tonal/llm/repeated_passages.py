@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonal.llm.common import Powers, Scratch, mix, prefix_codes, texts
@@ -16,6 +16,8 @@ from tonal.llm.suffixes import suffix_array
 GRAM = 40
 #: Parts in which the strings of different blocks meet, one after another, so that only one part is shuffled at a time.
 PARTS = 4
+#: Bytes of passages that one task sorts.
+TASK_BYTES = 1 << 22
 SECOND = Powers(0x5851F42D4C957F2D)
 
 
@@ -99,13 +101,35 @@ def window_classes(passages: list[tuple[int, int, bytes]], length: int) -> tuple
     return *codes, ids[first], starts[first], again[new], at[new], at[np.append(new[1:], True)[:len(at)]] + length
 
 
-def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, block_bytes: int = 1 << 16,
-                      id_column: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Texts without the bytes that a string of ``length`` bytes covers which also starts earlier.
+def without(data: Column, spans: Column) -> Column:
+    """Binary data without the bytes in ``spans`` (in order, apart)."""
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["end"]))
+    ends = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.length(data).cast("long")))
+    pieces = F.zip_with(starts, ends, lambda a, b: F.substring(data, (a + 1).cast("int"), (b - a).cast("int")).cast("string"))
+    return F.when(F.size(spans) > 0, F.array_join(pieces, "").cast("binary")).otherwise(data)
+
+
+def whole_characters(data: Column, spans: Column) -> Column:
+    """The spans, widened to the characters of UTF-8 data that they cut."""
+    def inside(at: Column) -> Column:
+        byte = F.substring(data, (at + 1).cast("int"), F.lit(1))
+        return (byte >= F.lit(b"\x80")) & (byte < F.lit(b"\xc0"))
+
+    def moved(at: Column, step: int) -> Column:
+        steps = F.lit(0)
+        for n in (2, 1, 0):
+            steps = F.when(inside(at + n * step), steps + 1).otherwise(F.lit(0))
+        return at + step * steps
 
-    Earlier is a smaller id, or the same document and an earlier start.  Returns per row of ``docs``
-    the id, ``n_bytes`` (UTF-8), ``spans`` (``start, end`` of each removed run) and ``kept`` (the other
-    bytes), and the columns ``keep`` as they are.  Strings are judged on the input and never cross documents.
+    return F.transform(spans, lambda s: F.struct(moved(s["start"], -1).alias("start"), moved(s["end"], 1).alias("end")))
+
+
+def repeated_spans(docs: DataFrame, scratch: Scratch, length: int = 100, block_bytes: int = 1 << 16,
+                   id_column: str = "doc_id") -> DataFrame:
+    """``id, spans``: the bytes (``start, end`` in UTF-8) that a string of ``length`` bytes covers which also starts earlier.
+
+    Earlier is a smaller id, or the same document and an earlier start.  Strings are judged on the input and never cross
+    documents.  Spans stand in order and apart; documents without one have no row.
 
     Each document is cut into runs of strings around content-chosen grams.  A run whose whole content
     stands earlier is removed as it is.  Where one gram stands in different contents, which is at
@@ -194,7 +218,8 @@ def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, bloc
         if block:
             yield result(block)
 
-    strings = scratch.save(passages.repartition("id").sortWithinPartitions("id", "start").mapInArrow(
+    tasks = 1 + (passages.agg(F.sum(F.length("passage"))).first()[0] or 0) // TASK_BYTES
+    strings = scratch.save(passages.repartition(tasks, "id").sortWithinPartitions("id", "start").mapInArrow(
         settle, "first long, second long, id long, low int, high int"), "strings")
     scratch.drop(passages)
     place = ["id", "low", "high"]
@@ -205,26 +230,32 @@ def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, bloc
                                 .where("n > 1").select("first", "second", "at"), "earliest")
         removed = removed.union(scratch.save(known.join(earliest, ["first", "second"]).where("id <> at").select(place), "late"))
         scratch.drop(earliest)
-    removed = scratch.save(by_document(removed), "removed").withColumnRenamed("id", "its_id")
+
+    def join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        for batch in batches:
+            found = [joined_spans(*(np.asarray(spans.values.field(i)) for i in (0, 1))) for spans in batch.column(1)]
+            spans = [[{"start": int(a), "end": int(b)} for a, b in zip(low, high)] for low, high in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], names=["id", "spans"])
+
+    removed = scratch.save(by_document(removed).mapInArrow(join_spans, "id long, spans array<struct<start: long, end: long>>"),
+                           "removed")
     for table in (marks, strings):
         scratch.drop(table)
+    return removed
 
-    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, spans, kept = [], [], []
-            for text, found in zip(texts(batch.column(1)), batch.column(2)):
-                low, high = joined_spans(*((np.asarray(found.values.field(i)) for i in (0, 1)) if found.is_valid
-                                           else (np.zeros(0, int),) * 2))
-                sizes.append(len(text))
-                spans.append([{"start": int(a), "end": int(b)} for a, b in zip(low, high)])
-                kept.append(b"".join(text[a:b] for a, b in zip(np.append(0, high), np.append(low, len(text)))))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary()),
-                 *batch.columns[3:]], names=[id_column, "n_bytes", "spans", "kept", *keep])
-
-    carried = docs.select(number, "text", *[F.col(c).alias(f"_{c}") for c in keep])
-    kinds = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return carried.join(removed, F.col("id") == F.col("its_id"), "left").select(
-        "id", "text", "spans", *[f"_{c}" for c in keep]).mapInArrow(
-        strip, f"`{id_column}` long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary{kinds}")
+
+def repeated_passages(docs: DataFrame, scratch: Scratch, length: int = 100, block_bytes: int = 1 << 16,
+                      id_column: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Texts without the passages that :func:`repeated_spans` finds.
+
+    Returns per row of ``docs`` the id, ``n_bytes`` (UTF-8), ``spans`` and ``kept`` (the other bytes), and the columns
+    ``keep`` as they are.  Texts don't leave the JVM in this last step.
+    """
+    removed = repeated_spans(docs, scratch, length, block_bytes, id_column).withColumnRenamed("id", "its_id")
+    row = F.struct(*[F.col(c) for c in (id_column, "text", *keep)]).alias("row")
+    found = docs.select(row).join(removed, F.col(f"row.{id_column}").cast("long") == F.col("its_id"), "left").withColumn(
+        "spans", F.coalesce("spans", F.array().cast(removed.schema["spans"].dataType)))
+    data = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
+    return found.select(f"row.{id_column}", F.length(data).cast("long").alias("n_bytes"), "spans",
+                        without(data, F.col("spans")).alias("kept"), *[F.col(f"row.{c}").alias(c) for c in keep])
