@@ -17,7 +17,8 @@ from tonal.llm.queries import vocabulary_path
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject (score of at least 0.5)."""
     model = quality.learn_quality(docs, read_table(spark, folder, "labels"))
-    return quality.score_quality(docs, model, [F.col(c) for c in docs.columns]).where("score >= 0.5").select(*docs.columns)
+    whole = F.struct(*[F.col(c) for c in docs.columns]).alias("row")  # so that no column clashes with the score
+    return quality.score_quality(docs, model, [whole]).where("score >= 0.5").select("row.*")
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,13 +32,15 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
     Cuts are made between characters: bytes of a character that is only partly removed go as well.
     """
-    left = repeated_passages.repeated_passages(docs, Scratch(spark, "repeats"), keep=("text", "lang", "source", "n_chars"))
-    cut = F.size("spans") > 0
-    whole_characters = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return (left.where(~cut | (F.length("kept") > 0))
-            .withColumn("text", F.when(cut, whole_characters).otherwise(F.col("text")))
-            .withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    spans = repeated_passages.repeated_spans(docs, Scratch(spark, "repeats")).select(F.col("id").alias("its_id"), "spans")
+    whole = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
+    data, cut = F.col("row.text").cast("binary"), F.col("spans").isNotNull()
+    rest = repeated_passages.without(data, repeated_passages.whole_characters(data, F.col("spans"))).cast("string")
+    found = (docs.select(whole).join(spans, F.col("row.doc_id") == F.col("its_id"), "left")
+             .withColumn("rest", F.when(cut, rest)).where(~cut | (F.length("rest") > 0)))
+    n_chars = F.length("rest").cast(docs.schema["n_chars"].dataType)
+    return found.select(F.when(cut, F.col("row").withField("text", F.col("rest")).withField("n_chars", n_chars))
+                        .otherwise(F.col("row")).alias("row")).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
