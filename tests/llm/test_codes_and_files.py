@@ -106,7 +106,7 @@ def test_token_files_hold_every_document(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(5)
     texts = [None, "", " \n\t ", "One two", "one  TWO", "it's 1234!! café é 中文中", "a <|endoftext|> b<|endoftext|>",
-             "x\x1cy\x85z", "J̌ İstanbul ΣΣ", "#" * 5000, "word " * 20000]
+             "x\x1cy\x85z \x01 a\x01b \x01\x01", "J̌ İstanbul ΣΣ", "#" * 5000, "word " * 20000]
     texts += [" ".join(rng.choice(["sun", "Moon,", "déjà", "42", "(vu)"]) for _ in range(rng.randint(1, 300))) for _ in range(80)]
     rows = [(i * 7 - 30, t, "x") for i, t in enumerate(texts)] + [(5, "five", "y"), (5, "five again", "y"), (None, "no id", None), (None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(4)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -80,20 +81,47 @@ class Ascending:
 
 class WordIds(dict):
     """Token ids of words as bytes, for a tokenizer that drops white space and joins nothing across it, so that a
-    text's ids are those of its words.  Each distinct word is tokenized once, until ``most`` bytes are held."""
+    text's ids are those of its words.  Each distinct word is tokenized once, until about ``most`` bytes are held."""
 
-    def __init__(self, path: str, most: int = 200_000_000):
+    MARK = "\x01"
+
+    def __init__(self, path: str, most: int = 160_000_000):
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.lower = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.most, self.held = most, 0
+        self.mark, = self.encode(self.tokenizer, self.MARK)
+        # where normalizing does no more to ASCII words than lower-casing them, they can go without
+        ascii = "".join(map(chr, range(32, 127)))
+        if self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str(ascii) == ascii.lower():
+            self.lower.normalizer = None
+        else:
+            self.lower = None
+
+    def encode(self, tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+
+    def learn(self, tokenizer, keys: list[bytes], words: list[str]) -> None:
+        """Tokenize new words together, which takes half the time, with a mark between them."""
+        ids = self.encode(tokenizer, f" {self.MARK} ".join(words))
+        cuts = np.flatnonzero(ids == self.mark).tolist()
+        data, size = ids.tobytes(), ids.itemsize
+        for key, start, stop in zip(keys, [0, *(c + 1 for c in cuts)], [*cuts, len(ids)]):
+            self[key] = data[start * size:stop * size]
+        self.held += sum(map(len, keys)) + len(data) + 200 * len(keys)
 
     def of_text(self, text: bytes) -> bytes:
         words = text.split()
-        new = [w for w in set(words) if w not in self]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self[word] = np.array(found.ids, self.kind).tobytes()
-            self.held += len(word) + len(self[word]) + 200
+        ascii, other = [], []
+        for word in [w for w in set(words) if w not in self]:
+            if not word.isalnum() and self.MARK.encode() in word:
+                self[word] = self.encode(self.tokenizer, word.decode()).tobytes()
+            else:
+                (ascii if self.lower and word.isascii() else other).append(word)
+        if ascii:
+            self.learn(self.lower, ascii, b" ".join(ascii).lower().decode().split(" "))
+        if other:
+            self.learn(self.tokenizer, other, [w.decode() for w in other])
         ids = b"".join(map(self.__getitem__, words))
         if self.held > self.most:
             self.clear()
@@ -101,7 +129,10 @@ class WordIds(dict):
         return ids
 
 
-_TOKENIZERS: dict[str, WordIds] = {}
+@cache
+def word_ids(path: str) -> WordIds:
+    """One for each worker process, kept for its next tasks."""
+    return WordIds(path)
 
 
 class Writer:
@@ -171,7 +202,7 @@ class TokenFile:
         return self.ids(start, stop)
 
 
-def write_token_files(docs: DataFrame, scratch: Scratch, tokenizer: str, end_id: int = 1, file_bytes: int = 1 << 27,
+def write_token_files(docs: DataFrame, scratch: Scratch, tokenizer: str, end_id: int = 1, file_bytes: int = 1 << 26,
                       id_column: str = "doc_id") -> DataFrame:
     """Tokenize all documents and write their ids in ascending order of their (whole-number) id.
 
@@ -186,10 +217,7 @@ def write_token_files(docs: DataFrame, scratch: Scratch, tokenizer: str, end_id:
     name = tokenizer.rstrip("/").split("/")[-1]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path = SparkFiles.get(name)
-        if path not in _TOKENIZERS:  # kept for the worker's next tasks
-            _TOKENIZERS[path] = WordIds(path)
-        words = _TOKENIZERS[path]
+        words = word_ids(SparkFiles.get(name))
         end = np.array([end_id], words.kind).tobytes()
         for batch in batches:
             ids = [words.of_text(text) + end for text in texts(batch.column(1))]
