@@ -100,3 +100,17 @@ def test_body_fallback(spark):
     # A blank abstract falls back to the lead; an absent lead gives a NULL body, which
     # is kept (only blank strings are dropped).
     assert got == [(0, "a"), (1, "b"), (2, None), (4, None)]
+
+
+def test_text_that_is_not_one_json_document_is_a_reject(spark):
+    good = '{"response": {"results": [{"webTitle": "T", "webUrl": "u", "webPublicationDate": "2026-01-01T00:00:00Z"}]}}'
+    texts = [good, f" {good}\n", f"{good}] x", f"{good}] ]", f"{good}, {good}", f"{good} x", f"{good},", good[:-1], "NaN", "[]", "", None,
+             good.replace('"T"', "NaN"), good + '] , [{"last":1}']  # made up for the test
+    rows = [(i, i, "guardian", 1, 1, 1, 200, None, text) for i, text in enumerate(texts)]
+    payloads = spark.createDataFrame(rows, "payload_id bigint, request_id bigint, source string, batch_id bigint, page int, attempt int, status int, fetched_at timestamp_ntz, payload string")
+    out = P.extract_guardian(payloads)
+    assert sorted(r.payload_id for r in out.rows.collect()) == [0, 1]
+    assert sorted((r.payload_id, r.reason, r.raw_text) for r in out.rejects.collect()) == [
+        (i, "unparsable_payload", texts[i]) for i in range(2, len(texts))]
+    paged = P.extract_nytimes(payloads.replace("guardian", "nytimes", "source"))
+    assert sorted(r.payload_id for r in paged.rejects.collect()) == list(range(len(texts)))

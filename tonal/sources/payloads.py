@@ -64,49 +64,43 @@ class Extract:
         return self.outcome.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def _outcome(rows: DataFrame | None = None, rejects: DataFrame | None = None) -> DataFrame:
-    """Accepted rows and rejects in the outcome columns."""
-    parts = []
-    if rows is not None:
-        parts.append(rows.select(*EXTRACT_COLUMNS, F.lit(None).cast("string").alias("reason"),
-                                 F.lit(None).cast("string").alias("raw_text")))
-    if rejects is not None:
-        parts.append(rejects.select(
-            "payload_id", "item_pos", "batch_id", F.lit(None).cast("string").alias("headline"),
-            F.lit(None).cast("string").alias("link"), F.lit(None).cast("string").alias("body"),
-            F.lit(None).cast("timestamp_ntz").alias("timestamp"), "source", "reason", "raw_text"))
-    return union_all(parts)
-
-
 def fetched(payloads: DataFrame, sources) -> DataFrame:
     """Status-200 payloads of the given outlets."""
     return payloads.filter(F.col("source").isin(list(sources)) & (F.col("status") == 200))
 
 
-def _unparsable(parsed: DataFrame, items: Column) -> DataFrame:
-    return parsed.filter(items.isNull()).select(
-        "payload_id", F.lit(None).cast("int").alias("item_pos"), "source", "batch_id",
-        F.lit(UNPARSABLE).alias("reason"), F.col("payload").alias("raw_text"))
+def listed(parsed: DataFrame, *keep: str) -> DataFrame:
+    """One row per item, with its 0-based position, and one for each payload without readable items.
 
+    The latter has ``bad`` set and its text in ``raw_text``, so that a payload is parsed once for both.
+    """
+    bad = F.col("items").isNull()
+    nothing = F.array(F.lit(None).cast(parsed.schema["items"].dataType.elementType))
+    return parsed.select("payload_id", "batch_id", "source", *keep, bad.alias("bad"), F.when(bad, F.col("payload")).alias("raw_text"),
+                         F.posexplode(F.when(bad, nothing).otherwise(F.col("items"))).alias("item_pos", "item"))
 
-def _dated(items: DataFrame) -> DataFrame:
+
+def _dated(items: DataFrame) -> Extract:
     """Read ``date_text`` as UTC in one pass: dated items are accepted, undated items
-    become ``bad_date`` rejects carrying their date text."""
-    ts = normalize_timestamp("date_text")
-    return items.withColumn("timestamp", ts).select(
+    become ``bad_date`` rejects carrying their date text, and bad payloads ``unparsable_payload``."""
+    undated = F.col("timestamp").isNull()
+    return Extract(items.withColumn("timestamp", normalize_timestamp("date_text"))
+                   .withColumn("item_pos", F.when(~F.col("bad"), F.col("item_pos")).cast("int")).select(
         *EXTRACT_COLUMNS,
-        F.when(F.col("timestamp").isNull(), F.lit(BAD_DATE)).alias("reason"),
-        F.when(F.col("timestamp").isNull(), F.col("date_text")).alias("raw_text"))
+        F.when(F.col("bad"), F.lit(UNPARSABLE)).when(undated, F.lit(BAD_DATE)).alias("reason"),
+        F.when(F.col("bad"), F.col("raw_text")).when(undated, F.col("date_text")).alias("raw_text")))
 
 
 def one_json(column: str, fields: str) -> Column:
     """A text that is one JSON document and nothing else, with the given fields; otherwise NULL.
 
-    Read as the only element of an array, since a reader of one document ignores what follows it.
+    A reader of one document ignores what follows it.  So the text is read as the first of two elements of an array,
+    whose second one is known: whatever else the text holds would part, move or hide it.
     """
-    listed = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), f"ARRAY<STRUCT<{fields.replace(' ', ': ', 1)}>>",
-                         {"allowSingleQuotes": "false"})
-    return F.when(F.size(listed) == 1, listed[0])
+    both = F.from_json(F.concat(F.lit("["), F.col(column), F.lit(',{"last":1}]')),
+                       f"ARRAY<STRUCT<last: INT, {fields.replace(' ', ': ', 1)}>>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(both) == 2) & (both[1]["last"] == 1), both[0])
 
 
 # --- Guardian: one JSON search response per payload ----------------------------------
@@ -117,9 +111,8 @@ def parse_guardian(payloads: DataFrame) -> DataFrame:
 
 
 def guardian_items(parsed: DataFrame) -> DataFrame:
-    return parsed.select("payload_id", "batch_id", "source",
-                         F.posexplode("items").alias("item_pos", "item")).select(
-        "payload_id", F.col("item_pos").cast("int"), "batch_id", "source",
+    return listed(parsed).select(
+        "payload_id", "item_pos", "batch_id", "source", "bad", "raw_text",
         F.col("item.webTitle").alias("headline"), F.col("item.webUrl").alias("link"),
         F.col("item.fields.trailText").alias("body"),
         F.col("item.webPublicationDate").alias("date_text"))
@@ -127,9 +120,7 @@ def guardian_items(parsed: DataFrame) -> DataFrame:
 
 def extract_guardian(payloads: DataFrame) -> Extract:
     """Every item of every fetched Guardian response, strings kept as received."""
-    parsed = parse_guardian(payloads)
-    return Extract(union_all([_dated(guardian_items(parsed)),
-                              _outcome(rejects=_unparsable(parsed, F.col("items")))]))
+    return _dated(guardian_items(parse_guardian(payloads)))
 
 
 # --- NYT: paged JSON search responses ------------------------------------------------
@@ -139,6 +130,22 @@ def parse_nytimes(payloads: DataFrame) -> DataFrame:
         "items", one_json("payload", NYTIMES_JSON)["response"]["docs"])
 
 
+def _first_documents(payloads: DataFrame, target: int) -> DataFrame:
+    """The rows of :func:`first_documents`, and one for each unreadable page."""
+    page = Window.partitionBy("request_id", "page").orderBy("attempt", "payload_id")
+    request = Window.partitionBy("request_id")
+    before = request.orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    counts = F.when((F.col("attempt_rank") == 1) & F.col("items").isNotNull(), F.size("items"))
+    pages = (parse_nytimes(payloads).withColumn("attempt_rank", F.row_number().over(page))
+             .withColumn("documents", counts)
+             .withColumn("stop_page", F.min(F.when(F.col("documents") == 0, F.col("page"))).over(request))
+             .withColumn("first_rank", F.coalesce(F.sum("documents").over(before), F.lit(0)) + 1))
+    taken = (F.col("documents") > 0) & (F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page")))
+    return (listed(pages.filter(F.col("items").isNull() | (taken & (F.col("first_rank") <= target))), "request_id", "page", "first_rank")
+            .withColumnRenamed("item", "doc").withColumn("rank", (F.col("first_rank") + F.col("item_pos")).cast("int"))
+            .filter(F.col("bad") | (F.col("rank") <= target)))
+
+
 def first_documents(payloads: DataFrame, target: int = 100) -> DataFrame:
     """The first ``target`` documents of each paged request.
 
@@ -151,21 +158,7 @@ def first_documents(payloads: DataFrame, target: int = 100) -> DataFrame:
     only exploded for pages that start within the first ``target`` ranks and never
     shuffled or sorted one by one.
     """
-    pages = newest_per_key(parse_nytimes(payloads), ["request_id", "page"],
-                           [F.col("attempt").asc(), F.col("payload_id").asc()])
-    pages = pages.filter(F.col("items").isNotNull())
-    per_request = Window.partitionBy("request_id")
-    before = per_request.orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    pages = (pages
-             .withColumn("stop_page", F.min(F.when(F.size("items") == 0, F.col("page"))).over(per_request))
-             .filter(F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page")))
-             .withColumn("first_rank", F.coalesce(F.sum(F.size("items")).over(before), F.lit(0)) + 1)
-             .filter(F.col("first_rank") <= target))
-    docs = pages.select("request_id", "page", "payload_id", "batch_id", "source", "first_rank",
-                        F.posexplode("items").alias("item_pos", "doc"))
-    return (docs.withColumn("rank", (F.col("first_rank") + F.col("item_pos")).cast("int"))
-            .filter(F.col("rank") <= target)
-            .withColumn("item_pos", F.col("item_pos").cast("int")))
+    return _first_documents(payloads, target).filter(~F.col("bad")).withColumn("item_pos", F.col("item_pos").cast("int"))
 
 
 def extract_nytimes(payloads: DataFrame, target: int = 100) -> Extract:
@@ -175,16 +168,14 @@ def extract_nytimes(payloads: DataFrame, target: int = 100) -> Extract:
     lead_paragraph; a NULL abstract stays NULL.  Documents whose body is then a blank
     string are dropped (NULL bodies are kept).
     """
-    docs = first_documents(payloads, target)
     abstract, lead = F.col("doc.abstract"), F.col("doc.lead_paragraph")
     body = F.when(blank(abstract), lead).otherwise(abstract)
-    items = docs.select("payload_id", "item_pos", "batch_id", "source",
-                        F.col("doc.headline.main").alias("headline"),
-                        F.col("doc.web_url").alias("link"), body.alias("body"),
-                        F.col("doc.pub_date").alias("date_text"))
-    items = items.filter(F.col("body").isNull() | ~blank(F.col("body")))
-    return Extract(union_all([_dated(items),
-                              _outcome(rejects=_unparsable(parse_nytimes(payloads), F.col("items")))]))
+    items = _first_documents(payloads, target).select(
+        "payload_id", "item_pos", "batch_id", "source", "bad", "raw_text",
+        F.col("doc.headline.main").alias("headline"),
+        F.col("doc.web_url").alias("link"), body.alias("body"),
+        F.col("doc.pub_date").alias("date_text"))
+    return _dated(items.filter(F.col("body").isNull() | ~blank(F.col("body"))))
 
 
 # --- RSS 2.0 feeds -------------------------------------------------------------------
@@ -200,9 +191,8 @@ def parse_rss(payloads: DataFrame, sources=RSS_SOURCES) -> DataFrame:
 
 
 def rss_items(parsed: DataFrame) -> DataFrame:
-    return parsed.select("payload_id", "batch_id", "source",
-                         F.posexplode("items").alias("item_pos", "item")).select(
-        "payload_id", F.col("item_pos").cast("int"), "batch_id", "source",
+    return listed(parsed).select(
+        "payload_id", F.col("item_pos").cast("int"), "batch_id", "source", "bad", "raw_text",
         F.col("item.title").alias("headline"), F.col("item.link").alias("link"),
         F.col("item.description").alias("description"),
         F.col("item.pubDate").alias("date_text"))
@@ -211,9 +201,7 @@ def rss_items(parsed: DataFrame) -> DataFrame:
 def extract_rss(payloads: DataFrame, sources=RSS_SOURCES) -> Extract:
     """Every item of every fetched feed; the body's HTML character references are
     decoded once more (headlines and links are kept as the XML gives them)."""
-    parsed = parse_rss(payloads, sources)
-    items = rss_items(parsed).withColumn("body", html_unescape(F.col("description")))
-    return Extract(union_all([_dated(items), _outcome(rejects=_unparsable(parsed, F.col("items")))]))
+    return _dated(rss_items(parse_rss(payloads, sources)).withColumn("body", html_unescape(F.col("description"))))
 
 
 # --- Aggregator feed: resolve links, download pages, extract the text -----------------
@@ -261,11 +249,9 @@ def _join_if_set(items: DataFrame, other: DataFrame, key: str) -> DataFrame:
 
 
 def aggregator_stages(payloads: DataFrame, resolutions: DataFrame, pages: DataFrame) -> DataFrame:
-    """Every aggregator item with how far it got: resolved URL, page, text, date."""
-    parsed = parse_rss(payloads, AGGREGATOR_SOURCES)
-    items = rss_items(parsed)
-    resolved = items.join(resolve_links(resolutions).select(
-        F.col("feed_link").alias("link"), "decoded_url"), "link", "left")
+    """Every aggregator item with how far it got (resolved URL, page, text, date), and one row for each bad payload."""
+    resolved = _join_if_set(rss_items(parse_rss(payloads, AGGREGATOR_SOURCES)), resolve_links(resolutions).select(
+        F.col("feed_link").alias("link"), "decoded_url"), "link")
     chosen = usable_pages(pages)
     with_page = _join_if_set(resolved, chosen.select(F.col("url").alias("decoded_url"), "page_id"), "decoded_url")
     texts = page_texts(pages, with_page.filter(F.col("page_id").isNotNull()).select("page_id").distinct())
@@ -278,11 +264,9 @@ def extract_aggregator(payloads: DataFrame, resolutions: DataFrame, pages: DataF
     body the page's main text.  Items without a resolution, a usable page or text are
     dropped; undated ones are rejects."""
     staged = aggregator_stages(payloads, resolutions, pages)
-    kept = staged.filter(F.col("main_text").isNotNull()).select(
-        "payload_id", "item_pos", "batch_id", "headline", F.col("decoded_url").alias("link"),
-        F.col("main_text").alias("body"), "date_text", "source")
-    parsed = parse_rss(payloads, AGGREGATOR_SOURCES)
-    return Extract(union_all([_dated(kept), _outcome(rejects=_unparsable(parsed, F.col("items")))]))
+    return _dated(staged.filter(F.col("bad") | F.col("main_text").isNotNull()).select(
+        "payload_id", "item_pos", "batch_id", "bad", "raw_text", "headline", F.col("decoded_url").alias("link"),
+        F.col("main_text").alias("body"), "date_text", "source"))
 
 
 def aggregator_funnel(payloads: DataFrame, resolutions: DataFrame, pages: DataFrame) -> DataFrame:
@@ -291,7 +275,7 @@ def aggregator_funnel(payloads: DataFrame, resolutions: DataFrame, pages: DataFr
     per_payload = parsed.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("payloads"),
         F.count_if(F.col("items").isNull()).alias("unparsable"))
-    staged = aggregator_stages(payloads, resolutions, pages)
+    staged = aggregator_stages(payloads, resolutions, pages).filter(~F.col("bad"))
     per_item = staged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("items"),
         F.count_if(F.col("decoded_url").isNotNull()).alias("resolved"),
@@ -316,11 +300,9 @@ def extract_all(payloads: DataFrame, resolutions: DataFrame, pages: DataFrame,
 
 def publication_dates(payloads: DataFrame) -> DataFrame:
     """Every item's date text in every fetched payload that parses, read as UTC."""
-    nyt = parse_nytimes(payloads).select("payload_id", F.posexplode("items").alias("item_pos", "doc")) \
-        .select("payload_id", "item_pos", F.col("doc.pub_date").alias("date_text"))
-    guardian = guardian_items(parse_guardian(payloads)).select("payload_id", "item_pos", "date_text")
-    feeds = rss_items(parse_rss(payloads, RSS_SOURCES + AGGREGATOR_SOURCES)).select(
-        "payload_id", "item_pos", "date_text")
-    return union_all([guardian, nyt, feeds]).select(
+    nyt = listed(parse_nytimes(payloads)).withColumn("date_text", F.col("item.pub_date"))
+    guardian = guardian_items(parse_guardian(payloads))
+    feeds = rss_items(parse_rss(payloads, RSS_SOURCES + AGGREGATOR_SOURCES))
+    return union_all([i.filter(~F.col("bad")).select("payload_id", "item_pos", "date_text") for i in (guardian, nyt, feeds)]).select(
         "payload_id", F.col("item_pos").cast("int"), "date_text",
         normalize_timestamp("date_text").alias("utc_ts"))

@@ -72,7 +72,7 @@ class PayloadStreamIngest:
                  P.extract_nytimes(open_rows.join(ready, "request_id", "left_semi"), self.target).outcome]
         if taken is not None:
             late = nyt.join(taken, "request_id", "left_semi")
-            parts.append(P._outcome(rejects=P._unparsable(P.parse_nytimes(late), F.col("items"))))
+            parts.append(P.extract_nytimes(late, 0).outcome)  # its unreadable pages only
         outcome = union_all([p.select(*P.OUTCOME_COLUMNS) for p in parts])
         self.raw.append(outcome, commit=f"stream-{epoch:020d}")
         (ready.withColumn("epoch", F.lit(epoch).cast("bigint")).write.options(**dynamic)
