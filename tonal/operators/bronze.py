@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonal.operators.common import newest_per_key
-from tonal.schemas import BRONZE_COLUMNS
+from tonal.schemas import ARTICLE_COLUMNS, BRONZE_COLUMNS
 
 def newest_first() -> list[Column]:
     """Row order of "newest": NULL timestamp first, then the latest, ties to the latest append."""
@@ -123,6 +123,24 @@ def with_watermarks(raw: DataFrame, bronze: DataFrame | None = None,
     return raw.join(marks, ["source", "batch_id"], "left")
 
 
+def load_versions(raw: DataFrame, bronze: DataFrame | None = None,
+                  start_marks: DataFrame | None = None) -> DataFrame:
+    """Every row that a replay of ``raw`` puts into bronze, whether it stays there or not: per
+    load and (source, link), the newest passing row."""
+    marked = with_watermarks(raw, bronze, start_marks)
+    passing = marked.filter(passes(F.col("timestamp"), F.col("watermark")))
+    return newest_per_key(passing, ["source", "link", "batch_id"], newest_first()).select(*BRONZE_COLUMNS)
+
+
+def version_spans(versions: DataFrame) -> DataFrame:
+    """The rows of :func:`load_versions` with the loads between which they stood: ``from_batch`` put
+    a row into bronze, ``to_batch`` replaced it (NULL while it still stands).  Rows without a link
+    are never replaced."""
+    following = F.lead("batch_id").over(Window.partitionBy("source", "link", F.when(F.col("link").isNull(), F.col("batch_id")))
+                                        .orderBy("batch_id"))
+    return versions.select("ingest_seq", *ARTICLE_COLUMNS, F.col("batch_id").alias("from_batch"), following.alias("to_batch"))
+
+
 def load_winners(raw: DataFrame, bronze: DataFrame | None = None,
                  start_marks: DataFrame | None = None) -> DataFrame:
     """The rows a replay of ``raw`` leaves in bronze: per (source, link), the newest
@@ -137,6 +155,20 @@ def load_winners(raw: DataFrame, bronze: DataFrame | None = None,
     ).select(*BRONZE_COLUMNS)
 
 
+def recovered_rows(rows: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The rows among late additions that belong into bronze, judged without a watermark.
+
+    Per (source, link), the one with the latest timestamp counts (ties: the latest append).  It
+    enters if bronze lacks the link or holds an older version; an undated version is never older.
+    Rows without a link match nothing, so all of them enter.
+    """
+    own = F.when(F.col("link").isNull(), F.col("ingest_seq"))
+    newest = newest_per_key(rows, ["source", "link", own], [F.col("timestamp").desc_nulls_last(), F.col("ingest_seq").desc()])
+    held = bronze.filter(F.col("link").isNotNull()).select("source", "link", F.col("timestamp").alias("_held"), F.lit(True).alias("_known"))
+    return (newest.join(held, ["source", "link"], "left")
+            .filter(F.col("_known").isNull() | (F.col("timestamp") > F.col("_held"))).select(*BRONZE_COLUMNS))
+
+
 def upsert(bronze: DataFrame, winners: DataFrame) -> DataFrame:
     """Replace bronze rows by (source, link) whole and insert the rest (NULL links
     never match)."""

@@ -2,33 +2,33 @@
 
 Layout (all Parquet)::
 
-    <root>/bronze/source=<outlet>/...      one row per (outlet, link)
-    <root>/_bronze_loads/                  one row per applied load (batch_id)
-    <root>/_staging/bronze-<first>-<last>/ the changed outlets of a pending apply
+    <root>/bronze/version=<n>/source=<outlet>/   what each version of bronze inserted or replaced
+    <root>/_bronze_log/                          its complete versions and applied loads
     <root>/silver/, gold_articles_scored/, gold_daily/, gold_total/, ...
 
-Writes go to folders this store owns.  Rebuilt layers are overwritten whole; bronze
-rewrites only the outlets a load changed.
+Writes go to folders this store owns.  Rebuilt layers are overwritten whole; bronze only grows by changes.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
-from tonal.operators.bronze import advance_marks, load_winners, upsert
+from tonal.operators.bronze import advance_marks, load_versions, load_winners, recovered_rows, upsert, version_spans
 from tonal.operators.scoring import parse_replies, reject_reasons, replay_runs
-from tonal.operators.common import assign_sequence, materialize, union_all
+from tonal.operators.common import assign_sequence, materialize, newest_per_key, union_all
 from tonal.schemas import BRONZE, BRONZE_COLUMNS, MODEL_REPLIES, RAW_ARTICLES, SCORE_COLUMNS
-
-LOAD_LOG = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("source", T.StringType()),
-                         T.StructField("watermark", T.TimestampNTZType()),
-                         T.StructField("applied_at", T.TimestampNTZType())])
-MARKS_BY_LOAD = "batch_id bigint, source string, watermark timestamp_ntz"
+from tonal.session import path_exists
+
+# Entries of one version: what it holds ("whole" or "change", with its rows), each applied load ("load"), and the
+# watermark of each outlet after it ("mark").
+BRONZE_LOG = T.StructType([T.StructField(n, t) for n, t in (
+    ("version", T.LongType()), ("entry", T.StringType()), ("rows", T.LongType()), ("batch_id", T.LongType()),
+    ("max_seq", T.LongType()), ("digest", T.LongType()), ("source", T.StringType()), ("watermark", T.TimestampNTZType()),
+    ("written_at", T.TimestampNTZType()))])
 # Rows appended to the raw table (partition columns last) and per-commit counts.
 APPENDED_RAW = T.StructType([
     T.StructField("payload_id", T.LongType()), T.StructField("item_pos", T.IntegerType()),
@@ -47,7 +47,6 @@ STORED_SCORES = T.StructType([
     T.StructField("link", T.StringType()), T.StructField("sentiment_score", T.DoubleType()),
     T.StructField("scored_at", T.TimestampNTZType()), T.StructField("reply_id", T.LongType()),
     T.StructField("run_id", T.LongType())])
-from tonal.session import delete_folder, path_exists
 
 
 class LayerStore:
@@ -82,125 +81,216 @@ class LayerStore:
 
 
 class BronzeTable:
-    """The bronze layer with a log of applied loads and a stored load cursor.
-
-    :meth:`apply` applies every pending load of a raw table in ascending order, as one
-    Spark job (see :func:`tonal.operators.bronze.load_winners`).  The per-outlet
-    watermark is kept with the log entry of each load, so a load never scans bronze
-    to find it.  The commit protocol makes a restart safe:
-
-    1. the new content of each changed outlet, and the new marks, are written to a
-       staging folder named for the pending loads (skipped when a complete one exists
-       from a failed try);
-    2. those outlets' partitions of bronze are overwritten from the staging folder
-       (dynamic partition overwrite: other outlets are not touched), then the marks;
-    3. the loads are recorded in the log.
-
-    A crash before 3 leaves the loads pending; the retry reuses the staged result, so
-    the same rows land once.  Applied loads are skipped, so rerunning changes nothing.
+    """The bronze layer as a log of changes.
+
+    Each :meth:`apply` writes only the rows its loads put into bronze, as one version::
+
+        <root>/bronze/version=<n>/source=<outlet>/   rows inserted or replaced by version n
+        <root>/_bronze_log/                          what each version holds, once it is complete
+
+    Readers take the newest version of each (source, link).  So a small load writes a small file,
+    however much history its outlets have.  When the changes since the last whole version exceed ``merge_share``
+    of its rows, all rows are written as a new whole version, from which reading then starts.  Earlier versions
+    are left in place for readers that still use them; :meth:`superseded` names their folders.
+
+    A version counts once its log entries exist, and they are written last, as one file.  A crash before that leaves
+    the loads pending, and the retry overwrites the same version's folder.  The log also keeps the
+    load cursor (the watermark of each outlet), so a load never scans bronze to find it, and the row count, the highest
+    ``ingest_seq`` and a digest of each load, so that rows added to a load later are noticed.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.path = f"{self.root}/bronze"
-        self.log_path = f"{self.root}/_bronze_loads"
-        self._applied: list[int] | None = None
+    name = "bronze"
 
-    def exists(self) -> bool:
-        """Whether bronze holds applied loads (files without a logged load are the
-        leftovers of a failed first load and do not count)."""
-        return bool(self.applied())
+    def __init__(self, spark: SparkSession, root: str, merge_share: float = 0.3):
+        self.spark, self.root, self.merge_share = spark, root.rstrip("/"), merge_share
+        self.path = f"{self.root}/{self.name}"
+        self.log_path = f"{self.root}/_{self.name}_log"
+        self._log: list | None = None
 
-    def read(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], BRONZE)
-        return self.spark.read.schema(BRONZE).parquet(self.path).select(*BRONZE_COLUMNS)
+    # --- the log: a few small rows per load ---
+
+    def log(self) -> list:
+        if self._log is None:
+            self._log = (self.spark.read.schema(BRONZE_LOG).parquet(self.log_path).collect()
+                         if path_exists(self.spark, self.log_path) else [])
+        return self._log
+
+    def version(self) -> int:
+        """The newest complete version; 0 for an empty table."""
+        return max((e.version for e in self.log()), default=0)
+
+    def applied(self) -> list[int]:
+        """Applied loads, ascending."""
+        return sorted({e.batch_id for e in self.log() if e.entry == "load"})
 
     def marks(self) -> DataFrame | None:
-        """The stored load cursor: ``source, watermark`` (one row per outlet), kept with
-        the log entry of the latest applied load."""
-        done = self.applied()
-        if not done:
+        """The load cursor: ``source, watermark`` as the last applied load left it."""
+        last = max((e.version for e in self.log() if e.entry == "mark"), default=None)
+        if last is None:
             return None
-        return (self.spark.read.schema(LOAD_LOG).parquet(self.log_path)
-                .filter(F.col("batch_id") == done[-1]).select("source", "watermark"))
+        return self.spark.createDataFrame([(e.source, e.watermark) for e in self.log() if e.entry == "mark" and e.version == last], MARKS)
 
-    def applied(self) -> list[int]:
-        """Applied loads, ascending (one small row per load and outlet)."""
-        if self._applied is None:
-            if not path_exists(self.spark, self.log_path):
-                self._applied = []
-            else:
-                self._applied = sorted(r[0] for r in self.spark.read.schema(LOAD_LOG)
-                                       .parquet(self.log_path).select("batch_id").distinct().collect())
-        return list(self._applied)
+    def _commit(self, version: int, entries: list[dict]) -> None:
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        rows = [tuple({"version": version, "written_at": now, **e}.get(f) for f in BRONZE_LOG.fieldNames()) for e in entries]
+        self.spark.createDataFrame(rows, BRONZE_LOG).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log = None
 
-    def pending(self, raw: DataFrame) -> list[int]:
-        done = self.applied()
-        loads = sorted(r[0] for r in raw.select("batch_id").distinct().collect())
-        todo = [b for b in loads if b not in set(done)]
-        if done and todo and todo[0] < done[-1]:
-            raise ValueError(f"load {todo[0]} arrived after load {done[-1]} was applied")
-        return todo
+    # --- reading ---
 
-    def apply(self, raw: DataFrame, loads: list[int] | None = None) -> list[int]:
-        """Apply the given loads (default: every unapplied load of ``raw``).
+    def exists(self) -> bool:
+        return bool(self.log())
+
+    def _versions(self, first: int, last: int) -> DataFrame:
+        complete = sorted({e.version for e in self.log() if first <= e.version <= last})
+        return self.spark.read.schema(T.StructType(BRONZE.fields + [T.StructField("version", T.LongType())])) \
+            .parquet(self.path).filter(F.col("version").isin(complete))
+
+    def _newest(self, first: int, last: int) -> DataFrame:
+        """Per (source, link) the row of the newest version between two; rows without a link all stay."""
+        own = F.when(F.col("link").isNull(), F.col("ingest_seq"))
+        return newest_per_key(self._versions(first, last), ["source", "link", own], [F.col("version").desc()])
 
-        A load older than one already applied is an error: the watermark of its time is
-        gone.  Finding the pending loads reads only ``batch_id``; the other columns are read
-        for those loads alone.
+    def read(self, version: int | None = None) -> DataFrame:
+        """Bronze as it stood after ``version`` (default: now).
+
+        The last whole version is read without a shuffle of its bodies unless the changes since are too large to
+        broadcast.
         """
-        todo = self.pending(raw if loads is None else raw.filter(F.col("batch_id").isin(loads)))
+        last = self.version() if version is None else version
+        whole = max((e.version for e in self.log() if e.entry == "whole" and e.version <= last), default=0)
+        if not whole:
+            return self.spark.createDataFrame([], BRONZE)
+        base = self._versions(whole, whole).select(*BRONZE_COLUMNS)
+        if not any(whole < e.version <= last for e in self.log()):
+            return base
+        return upsert(base, self._newest(whole + 1, last).select(*BRONZE_COLUMNS))
+
+    def changes_since(self, version: int) -> DataFrame:
+        """The rows that later versions inserted or replaced, as they stand now, with ``change``: ``new`` if bronze
+        lacked the (source, link) after ``version``, else ``revised``."""
+        merged = [e.version for e in self.log() if e.entry == "whole" and e.version > max(version, 1)]
+        changed = self._newest(version + 1, self.version()) if not merged else newest_per_key(
+            self._versions(version + 1, self.version()).filter(~F.col("version").isin(merged)),
+            ["source", "link", F.when(F.col("link").isNull(), F.col("ingest_seq"))], [F.col("version").desc()])
+        held = self.read(version).filter(F.col("link").isNotNull()).select("source", "link", F.lit("revised").alias("change"))
+        return changed.join(held, ["source", "link"], "left").select(*BRONZE_COLUMNS, F.coalesce("change", F.lit("new")).alias("change"))
+
+    def superseded(self) -> list[str]:
+        """Folders of the versions that reading the table no longer needs."""
+        whole = max((e.version for e in self.log() if e.entry == "whole"), default=0)
+        return [f"{self.path}/version={v}" for v in sorted({e.version for e in self.log()}) if v < whole]
+
+    # --- writing ---
+
+    def _write(self, version: int, rows: DataFrame) -> int:
+        """Write one version's rows, counting them on the way."""
+        counted = Observation()
+        (rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy("source")
+         .parquet(f"{self.path}/version={version}"))
+        return counted.get["rows"]
+
+    def _merge_if_due(self) -> None:
+        log = self.log()
+        whole, size = max((e.version, e.rows) for e in log if e.entry == "whole")
+        changes = sum(e.rows for e in log if e.entry == "change" and e.version > whole)
+        if changes > self.merge_share * size:
+            version = self.version() + 1
+            self._commit(version, [{"entry": "whole", "rows": self._write(version, self.read())}])
+
+    def _new_rows(self, batch: DataFrame, start: DataFrame | None) -> DataFrame:
+        return load_winners(batch, start_marks=start)
+
+    @staticmethod
+    def _numbers(raw: DataFrame) -> dict:
+        """Each load in numbers that don't depend on the order of its rows."""
+        return {r.batch_id: r for r in raw.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("rows"), F.max("ingest_seq").alias("max_seq"),
+            F.bit_xor(F.xxhash64("ingest_seq")).alias("digest")).collect()}
+
+    def pending(self, raw: DataFrame) -> list[int]:
+        """The loads of ``raw`` that are not applied yet, ascending."""
+        return self._seen(raw)[1]
+
+    def _seen(self, raw: DataFrame) -> tuple[dict, list[int], list[int]]:
+        """Every load of ``raw`` in numbers, the pending ones, and the applied ones that have changed since."""
+        seen = self._numbers(raw)
+        known = {e.batch_id: e for e in sorted((e for e in self.log() if e.entry == "load"), key=lambda e: e.version)}
+        todo = sorted(set(seen) - set(known))
+        if known and todo and todo[0] < max(known):
+            raise ValueError(f"load {todo[0]} arrived after load {max(known)} was applied")
+        changed = sorted(b for b in set(seen) & set(known) if (seen[b].rows, seen[b].digest) != (known[b].rows, known[b].digest))
+        return seen, todo, changed
+
+    def apply(self, raw: DataFrame, loads: list[int] | None = None, recover: bool = False) -> list[int]:
+        """Apply the given loads (default: every load of ``raw``) that are not applied yet, in ascending order, as one job.
+
+        A load older than one already applied is an error: the watermark of its time is gone.  So is an applied load
+        that has changed since, unless ``recover`` is set: then rows added to it enter by :meth:`recover`.  Finding this
+        out reads only ``batch_id`` and ``ingest_seq``; the other columns are read for the pending loads alone.
+        """
+        if loads is not None:
+            raw = raw.filter(F.col("batch_id").isin(loads))
+        seen, todo, changed = self._seen(raw)
+        if changed and not recover:
+            raise ValueError(f"loads {changed} have changed since they were applied")
+        if changed:
+            self._recover_added(raw.filter(F.col("batch_id").isin(changed)), [seen[b] for b in changed])
         if not todo:
             return []
-        if not self.exists():
-            return self._first_apply(raw.filter(F.col("batch_id").isin(todo)), todo)
-        staged = f"{self.root}/_staging/bronze-{todo[0]}-{todo[-1]}"
-        made = not path_exists(self.spark, f"{staged}/rows/_SUCCESS")
-        if made:
-            batch = raw.filter(F.col("batch_id").isin(todo))
-            start = self.marks()
-            winners = load_winners(batch, start_marks=start).cache()
-            # Only the outlets with a passing row are read and rewritten; the
-            # semi-join on the partition column prunes the other partitions.
-            changed = winners.select("source").distinct()
-            current = self.read().join(F.broadcast(changed), "source", "left_semi")
-            result = upsert(current, winners)
-            advance_marks(batch, start).write.mode("overwrite").parquet(f"{staged}/marks")
-            result.write.mode("overwrite").partitionBy("source").parquet(f"{staged}/rows")
-            winners.unpersist()
-        staged_rows = self.spark.read.schema(BRONZE).parquet(f"{staged}/rows").select(*BRONZE_COLUMNS)
-        (staged_rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .partitionBy("source").parquet(self.path))
-        self._commit(todo, self.spark.read.schema(MARKS).parquet(f"{staged}/marks"))
-        if made:
-            delete_folder(self.spark, staged)
-        return todo
-
-    def _first_apply(self, batch: DataFrame, todo: list[int]) -> list[int]:
-        """The first loads into an empty bronze: written whole, with no staging, since
-        until a load is logged any files present are a failed attempt's leftovers."""
-        (load_winners(batch).write.mode("overwrite").partitionBy("source")
-         .parquet(self.path))
-        self._commit(todo, advance_marks(batch, None))
+        batch, start, version = raw.filter(F.col("batch_id").isin(todo)), self.marks(), self.version() + 1
+        rows = self._write(version, self._new_rows(batch, start))
+        marks = advance_marks(batch, start).collect()
+        self._commit(version, [{"entry": "whole" if version == 1 else "change", "rows": rows},
+                               *[{"entry": "load", **seen[b].asDict()} for b in todo],
+                               *[{"entry": "mark", **m.asDict()} for m in marks]])
+        self._merge_if_due()
         return todo
 
-    def _commit(self, todo: list[int], marks: DataFrame) -> None:
-        """Record the loads: one log row per (load, outlet); the last load's rows carry
-        the cursor."""
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        earlier = self.spark.createDataFrame([(b, None, None) for b in todo[:-1]], MARKS_BY_LOAD)
-        (marks.select(F.lit(todo[-1]).cast("bigint").alias("batch_id"), "source", "watermark")
-         .unionByName(earlier).withColumn("applied_at", F.lit(now).cast("timestamp_ntz"))
-         .write.mode("append").parquet(self.log_path))
-        self._applied = sorted(set(self.applied()) | set(todo))
+    def _recover_added(self, raw: DataFrame, seen: list) -> None:
+        known = {e.batch_id: e for e in sorted((e for e in self.log() if e.entry == "load"), key=lambda e: e.version)}
+        limits = self.spark.createDataFrame([(s.batch_id, known[s.batch_id].max_seq) for s in seen], "batch_id bigint, _limit bigint")
+        added = raw.join(F.broadcast(limits), "batch_id").filter(F.col("ingest_seq") > F.col("_limit")).drop("_limit")
+        found = self._numbers(added)
+        for s in seen:
+            old, new = known[s.batch_id], found.get(s.batch_id)
+            if new is None or (s.rows, s.digest) != (old.rows + new.rows, old.digest ^ new.digest):
+                raise ValueError(f"load {s.batch_id} lost or changed rows since it was applied")
+        self.recover(added, [{"entry": "load", **s.asDict()} for s in seen])
+
+    def recover(self, rows: DataFrame, entries: list[dict] | None = None) -> None:
+        """Bring rows of applied loads into bronze that were added too late for their watermark
+        (see :func:`tonal.operators.bronze.recovered_rows`)."""
+        version = self.version() + 1
+        written = self._write(version, recovered_rows(rows, self.read()))
+        self._commit(version, [{"entry": "change", "rows": written}, *(entries or [])])
+        self._merge_if_due()
 
     def apply_each(self, raw: DataFrame) -> list[int]:
         """Apply pending loads one at a time, as a daily schedule would."""
-        done = []
-        for b in self.pending(raw):
-            done += self.apply(raw.filter(F.col("batch_id") == b), [b])
-        return done
+        return [b for load in self.pending(raw) for b in self.apply(raw, [load])]
+
+
+class ArticleHistory(BronzeTable):
+    """Every version of an article that bronze ever held, stored by the same protocol: each load adds the rows it put
+    into bronze, and what replaced them follows on reading.  Nothing is merged or rewritten."""
+
+    name = "history"
+
+    def _new_rows(self, batch: DataFrame, start: DataFrame | None) -> DataFrame:
+        return load_versions(batch, start_marks=start)
+
+    def _merge_if_due(self) -> None:
+        pass
+
+    def recover(self, rows: DataFrame, entries: list[dict] | None = None) -> None:
+        raise ValueError("the history only takes whole loads")
+
+    def read(self, version: int | None = None) -> DataFrame:
+        last = self.version() if version is None else version
+        if not last:
+            return version_spans(self.spark.createDataFrame([], BRONZE))
+        return version_spans(self._versions(1, last).select(*BRONZE_COLUMNS))
 
 
 class ScoreTable:

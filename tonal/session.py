@@ -89,9 +89,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the file system that Spark resolves the path to."""
     fs, hadoop_path = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
-
-
-def delete_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the caller wrote in this run."""
-    fs, hadoop_path = _file_system(spark, path)
-    fs.delete(hadoop_path, True)
