@@ -54,6 +54,11 @@ CASES = {
     "paged_first_n": X.PAGED_FIRST_N,
     "ingest_guardian": X.INGEST_GUARDIAN,
     "ingest_nytimes": X.INGEST_NYTIMES,
+    "headline_word_tone": X.HEADLINE_WORD_TONE,
+    "same_story_tone": X.SAME_STORY_TONE,
+    "revision_tone_gap": X.REVISION_TONE_GAP,
+    "article_history": X.ARTICLE_HISTORY,
+    "request_plan": X.REQUEST_PLAN,
 }
 
 

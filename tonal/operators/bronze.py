@@ -174,7 +174,7 @@ def upsert(bronze: DataFrame, winners: DataFrame) -> DataFrame:
     never match)."""
     kept = bronze.select(*BRONZE_COLUMNS).join(
         winners.select("source", "link"), ["source", "link"], "left_anti")
-    return kept.unionByName(winners)
+    return kept.unionByName(winners).select(*BRONZE_COLUMNS)
 
 
 def apply_loads(raw: DataFrame, bronze: DataFrame | None = None) -> DataFrame:

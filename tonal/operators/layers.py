@@ -10,13 +10,17 @@ from tonal.operators.common import newest_per_key, union_all
 from tonal.schemas import ARTICLE_COLUMNS, GOLD_ARTICLE_COLUMNS
 
 
-def silver_articles(*bronze: DataFrame) -> DataFrame:
+def silver_articles(*bronze: DataFrame, upserted: bool = False) -> DataFrame:
     """Union the outlets' bronze rows and keep the newest row per (link, source).
 
     A link carried by two outlets keeps a row under each.  Rows with NULL fields are
-    kept; the quality checks report them.
+    kept; the quality checks report them.  ``upserted`` says that bronze already holds each (link, source) once, as
+    the incremental load leaves it: then only rows without a link are compared, and bodies move no further.
     """
     unioned = union_all([b.select(*ARTICLE_COLUMNS, "ingest_seq") for b in bronze])
+    if upserted:
+        return unioned.filter(F.col("link").isNotNull()).select(*ARTICLE_COLUMNS).unionByName(
+            silver_articles(unioned.filter(F.col("link").isNull())))
     return newest_per_key(unioned, ["link", "source"], newest_first()).select(*ARTICLE_COLUMNS)
 
 

@@ -524,3 +524,56 @@ d AS (SELECT *, {_duck_date("date_text")} AS timestamp FROM b
 SELECT payload_id, item_pos, batch_id, headline, link, body, timestamp, source FROM d
 WHERE timestamp IS NOT NULL
 """
+
+HEADLINE_WORD_TONE = f"""
+WITH gold AS ({GOLD_ARTICLES_SCORED}),
+said AS (SELECT source, sentiment_score,
+                unnest(list_distinct(list_transform(regexp_extract_all(headline, '[\\p{{L}}\\p{{Nd}}]+'), lambda w: lower(w)))) AS word
+         FROM gold)
+SELECT source, word, count(*) AS articles, avg(sentiment_score) AS avg_sentiment_score FROM said GROUP BY source, word
+"""
+
+# Every pair of one day is compared here; the job itself meets articles under rare words only.
+SAME_STORY_TONE = f"""
+WITH silver AS ({SILVER_ARTICLES}),
+tones AS (SELECT link, avg(sentiment_score) AS tone FROM article_scores GROUP BY link),
+told AS (SELECT s.source, s.link, CAST(s.timestamp AS DATE) AS day, t.tone,
+                list_distinct(list_transform(regexp_extract_all(s.headline, '[\\p{{L}}\\p{{Nd}}]+'), lambda w: lower(w))) AS words
+         FROM silver s JOIN tones t ON s.link = t.link WHERE s.timestamp IS NOT NULL),
+pairs AS (SELECT a.source AS source_a, a.link AS link_a, b.source AS source_b, b.link AS link_b, a.day AS article_date,
+                 len(list_intersect(a.words, b.words)) AS shared, len(a.words) + len(b.words) AS words, a.tone AS tone_a, b.tone AS tone_b
+          FROM told a JOIN told b ON a.day = b.day AND a.source < b.source
+          WHERE len(a.words) > 0 AND len(b.words) > 0)
+SELECT source_a, link_a, source_b, link_b, article_date, shared / (words - shared) AS similarity, tone_a, tone_b
+FROM pairs WHERE shared / (words - shared) >= 0.5
+"""
+
+REVISION_TONE_GAP = f"""
+WITH silver AS ({SILVER_ARTICLES}),
+scored AS (SELECT link, max(scored_at) AS scored_at FROM article_scores GROUP BY link),
+gaps AS (SELECT s.source, date_diff('microsecond', c.scored_at, s.timestamp) / 3600000000.0 AS gap
+         FROM silver s JOIN scored c ON s.link = c.link
+         WHERE s.timestamp > c.scored_at
+           AND EXISTS (SELECT 1 FROM raw_articles r WHERE r.source = s.source AND r.link = s.link AND r.timestamp < s.timestamp))
+SELECT source, count(*) AS revised_articles, avg(gap) AS avg_gap_hours, median(gap) AS median_gap_hours, max(gap) AS max_gap_hours
+FROM gaps GROUP BY source
+"""
+
+ARTICLE_HISTORY = f"""
+WITH marks AS ({LOAD_MARKS}),
+held AS (SELECT r.* FROM raw_articles r JOIN marks m USING (source, batch_id)
+         WHERE m.watermark IS NULL OR r.timestamp > m.watermark
+         QUALIFY row_number() OVER (PARTITION BY source, link, batch_id ORDER BY timestamp DESC NULLS FIRST, ingest_seq DESC) = 1)
+SELECT ingest_seq, headline, link, body, timestamp, source, batch_id AS from_batch,
+       CASE WHEN link IS NOT NULL THEN lead(batch_id) OVER (PARTITION BY source, link ORDER BY batch_id) END AS to_batch
+FROM held
+"""
+
+REQUEST_PLAN = """
+WITH extra AS (SELECT *, CASE kind WHEN 'json_api' THEN 'show-fields=trailText' WHEN 'json_api_paged' THEN 'page=0'
+                                   WHEN 'aggregator' THEN 'hl=en-US&gl=US&ceid=US:en' ELSE '' END AS parameters
+               FROM outlets WHERE active)
+SELECT source, endpoint || CASE WHEN parameters = '' THEN '' WHEN contains(endpoint, '?') THEN '&' ELSE '?' END || parameters AS url,
+       kind IN ('json_api', 'json_api_paged') AS needs_key
+FROM extra
+"""

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonal.operators import bronze as B
-from tonal.operators import freshness, layers, profiles, quality, scoring
+from tonal.operators import freshness, layers, profiles, quality, scoring, stories
+from tonal.operators.common import materialize
 from tonal.functions import html as H
-from tonal.plans.store import BronzeTable, LayerStore, RawTable, ScoreTable
+from tonal.plans import recovery
+from tonal.plans.store import ArticleHistory, BronzeTable, LayerStore, RawTable, ScoreTable
 from tonal.sources import fetch
 from tonal.sources import payloads as P
 from tonal.schemas import EXTRACT_COLUMNS, SCORE_COLUMNS
@@ -67,7 +69,7 @@ class Run:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return self.layers.write("silver", layers.silver_articles(self.bronze))
+        return self.layers.write("silver", layers.silver_articles(self.bronze, upserted=True))
 
     @cached_property
     def bronze_rows(self) -> DataFrame:
@@ -75,7 +77,7 @@ class Run:
 
     @cached_property
     def silver_rows(self) -> DataFrame:
-        return layers.silver_articles(self.bronze_rows)
+        return layers.silver_articles(self.bronze_rows, upserted=True)
 
     @cached_property
     def gold_rows(self) -> DataFrame:
@@ -443,3 +445,55 @@ def outlet_tone_trend(spark: SparkSession, folder: str) -> DataFrame:
 def score_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly share of stored scores at exactly -1, 0 and 1 per outlet."""
     return layers.score_extremes_weekly(Run(spark, folder, "gold").gold_articles)
+
+
+def headline_word_tone(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outlet and headline word: how many scored articles have it, and their mean tone."""
+    return stories.word_tone(Run(spark, folder, "gold").gold_rows)
+
+
+def same_story_tone(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
+    """Scored articles of different outlets on one story, with the tone of each."""
+    run = Run(spark, folder, "stories")
+    return stories.same_story(run.silver_rows, run.scores, threshold)
+
+
+def revision_tone_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outlet: how long after their last score scored articles were revised."""
+    run = Run(spark, folder, "revisions")
+    return stories.revision_gaps(materialize(stories.revised_after_scoring(run.silver_rows, run.raw, run.scores)))
+
+
+# --- history and recovery ------------------------------------------------------------
+
+def article_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of an article that bronze ever held, with the loads between which it stood."""
+    run = Run(spark, folder, "history")
+    history = ArticleHistory(run.spark, run.root)
+    history.apply(run.raw)
+    return history.read()
+
+
+def catch_up_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all landed loads that raw lacks, and list the articles that changed."""
+    run = Run(spark, folder, "catch-up")
+    i = run.inputs
+    return recovery.catch_up(RawTable(run.spark, run.root, base=run.raw), run.bronze_table, run.layers,
+                             i.payloads, i.link_resolutions, i.article_pages)
+
+
+def recover_lost_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring articles of kept responses that never reached raw into all layers, and list those that changed bronze."""
+    run = Run(spark, folder, "recovery")
+    return recovery.recover_lost(RawTable(run.spark, run.root, base=run.raw), run.bronze_table, run.layers, run.inputs.past_payloads)
+
+
+def landing_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Article sightings that raw holds more or less often than the kept responses of the same loads."""
+    run = Run(spark, folder, "reconcile")
+    return recovery.reconcile_landing(run.inputs.past_payloads, run.raw)
+
+
+def request_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The first request of each active outlet, without keys."""
+    return fetch.request_plan(Run(spark, folder, "fetch").inputs.outlets)

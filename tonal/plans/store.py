@@ -213,12 +213,10 @@ class BronzeTable:
         return self._seen(raw)[1]
 
     def _seen(self, raw: DataFrame) -> tuple[dict, list[int], list[int]]:
-        """Every load of ``raw`` in numbers, the pending ones, and the applied ones that have changed since."""
+        """Every load of ``raw`` in numbers, those not applied yet, and the applied ones that have changed since."""
         seen = self._numbers(raw)
         known = {e.batch_id: e for e in sorted((e for e in self.log() if e.entry == "load"), key=lambda e: e.version)}
         todo = sorted(set(seen) - set(known))
-        if known and todo and todo[0] < max(known):
-            raise ValueError(f"load {todo[0]} arrived after load {max(known)} was applied")
         changed = sorted(b for b in set(seen) & set(known) if (seen[b].rows, seen[b].digest) != (known[b].rows, known[b].digest))
         return seen, todo, changed
 
@@ -226,14 +224,21 @@ class BronzeTable:
         """Apply the given loads (default: every load of ``raw``) that are not applied yet, in ascending order, as one job.
 
         A load older than one already applied is an error: the watermark of its time is gone.  So is an applied load
-        that has changed since, unless ``recover`` is set: then rows added to it enter by :meth:`recover`.  Finding this
-        out reads only ``batch_id`` and ``ingest_seq``; the other columns are read for the pending loads alone.
+        that has changed since.  With ``recover``, the rows that came too late enter by :meth:`recover` instead.  Finding
+        this out reads only ``batch_id`` and ``ingest_seq``; the other columns are read for the pending loads alone.
         """
         if loads is not None:
             raw = raw.filter(F.col("batch_id").isin(loads))
         seen, todo, changed = self._seen(raw)
+        newest = max(self.applied(), default=None)
+        late = [b for b in todo if newest is not None and b < newest]
+        todo = todo[len(late):]
+        if late and not recover:
+            raise ValueError(f"load {late[0]} arrived after load {newest} was applied")
         if changed and not recover:
             raise ValueError(f"loads {changed} have changed since they were applied")
+        if late:
+            self.recover(raw.filter(F.col("batch_id").isin(late)), [{"entry": "load", **seen[b].asDict()} for b in late])
         if changed:
             self._recover_added(raw.filter(F.col("batch_id").isin(changed)), [seen[b] for b in changed])
         if not todo:
@@ -393,6 +398,7 @@ class RawTable:
         self.path = f"{self.root}/raw"
         self.quarantine_path = f"{self.root}/quarantine"
         self.counts_path = f"{self.root}/load_counts"
+        self.read_path = f"{self.root}/payloads_read"
 
     def appended(self) -> DataFrame | None:
         if not path_exists(self.spark, self.path):
@@ -407,14 +413,22 @@ class RawTable:
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def not_ingested(self, payloads: DataFrame, commit: str) -> DataFrame:
-        """The payloads of requests that no commit but ``commit`` has taken rows or rejects from."""
-        taken = [self.spark.read.parquet(path).filter(F.col("ingest_commit") != commit).select("payload_id")
-                 for path in (self.path, self.quarantine_path) if path_exists(self.spark, path)]
-        if not taken:
+        """The payloads of requests of which no commit but ``commit`` has read every payload.
+
+        A request is read as a whole, since the first documents of a paged one are counted over its pages.  So a page
+        that lands late brings its request back, and :meth:`append` leaves out the articles it gave before.
+        """
+        if not path_exists(self.spark, self.read_path):
             return payloads
-        ids = union_all(taken).distinct()
-        requests = payloads.select("payload_id", "request_id").join(ids, "payload_id", "left_semi").select("request_id")
-        return payloads.join(requests.distinct(), "request_id", "left_anti").select(*payloads.columns)
+        known = self.spark.read.parquet(self.read_path).filter(F.col("ingest_commit") != commit).select("payload_id")
+        fresh = payloads.select("payload_id", "request_id").join(known, "payload_id", "left_anti").select("request_id").distinct()
+        return payloads.join(fresh, "request_id", "left_semi").select(*payloads.columns)
+
+    def _held_elsewhere(self, commit: str) -> DataFrame | None:
+        """``payload_id, item_pos`` of everything that other commits took from payloads."""
+        held = [self.spark.read.parquet(path).filter(F.col("ingest_commit") != commit).select("payload_id", "item_pos")
+                for path in (self.path, self.quarantine_path) if path_exists(self.spark, path)]
+        return union_all(held) if held else None
 
     def last_seq(self, exclude_commit: str | None = None) -> int:
         """Greatest ``ingest_seq`` held, ignoring the rows of ``exclude_commit``.
@@ -436,19 +450,28 @@ class RawTable:
         top = self.base.agg(F.max("ingest_seq")).first()[0]
         return int(top) if top is not None else 0
 
-    def append(self, outcome: DataFrame, commit: str, loaded_at: datetime | None = None) -> DataFrame:
+    def append(self, outcome: DataFrame, commit: str, loaded_at: datetime | None = None,
+               payloads: DataFrame | None = None) -> DataFrame:
         """Append an extract outcome as commit ``commit``: accepted rows (``reason``
         NULL) go to the raw table, rejects to the quarantine.
 
         The outcome is computed once and stored before it is split.  Each accepted row
         gets a new ``ingest_seq`` above every one already held and ``loaded_at`` = the
         append time.  Returns the appended rows.
+
+        ``payloads`` are those the outcome was read from.  Given them, articles that another commit took from the same
+        payloads are left out, and the payloads count as read from then on.
         """
         loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
+        held = None if payloads is None else self._held_elsewhere(commit)
+        if held is not None:
+            known = held.select(F.col("payload_id").alias("_payload"), F.coalesce("item_pos", F.lit(-1)).alias("_item"))
+            outcome = outcome.join(known, (F.col("payload_id") == F.col("_payload")) & (F.coalesce("item_pos", F.lit(-1)) == F.col("_item")), "left_anti")
         stored = materialize(outcome)
         rows = stored.filter(F.col("reason").isNull()).drop("reason", "raw_text")
         start = self.last_seq(exclude_commit=commit)
-        numbered = assign_sequence(rows, start, "ingest_seq", stored=True).select(
+        # In the order the articles were received, so that the later of two equal timestamps is known.
+        numbered = assign_sequence(rows.orderBy("payload_id", "item_pos"), start, "ingest_seq").select(
             *rows.columns, "ingest_seq",
             F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
             F.lit(commit).alias("ingest_commit"))
@@ -466,4 +489,7 @@ class RawTable:
          .withColumn("ingest_commit", F.lit(commit))
          .write.options(**dynamic).mode("overwrite").partitionBy("ingest_commit")
          .parquet(self.quarantine_path))
+        if payloads is not None:
+            (payloads.select("payload_id", F.lit(commit).alias("ingest_commit")).write.options(**dynamic).mode("overwrite")
+             .partitionBy("ingest_commit").parquet(self.read_path))
         return written.drop("ingest_commit")

@@ -41,6 +41,7 @@ INPUT_TABLES: dict[str, T.StructType] = {
     "outlets": OUTLETS,
     "raw_articles": RAW_ARTICLES,
     "payloads": PAYLOADS,
+    "past_payloads": PAYLOADS,
     "link_resolutions": LINK_RESOLUTIONS,
     "article_pages": ARTICLE_PAGES,
     "model_replies": MODEL_REPLIES,

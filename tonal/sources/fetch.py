@@ -9,11 +9,12 @@ number of attempts, and every attempt lands as its own payload row.
 from __future__ import annotations
 
 import json
+import re
 import time
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from itertools import count
-from urllib.parse import urlencode, urlsplit
+from urllib.parse import urlencode
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,20 +25,56 @@ ATTEMPT_SCHEMA = ("request_id bigint, source string, batch_id bigint, page int,
 RATE_LIMITED = 429
 
 
+#: Parameters of each outlet kind's first request, in order.
+PARAMETERS = {
+    "json_api": ["show-fields=trailText"],
+    "json_api_paged": ["page=0"],
+    "aggregator": ["hl=en-US", "gl=US", "ceid=US:en"],
+}
+#: Kinds that take an API key, which the sender adds as this parameter.
+KEYED_KINDS, KEY_PARAMETER = ("json_api", "json_api_paged"), "api-key"
+
+
+def request_plan(outlets: DataFrame) -> DataFrame:
+    """``source, url, needs_key``: the first request of each active outlet, without its key.
+
+    Keys never enter a table: :func:`with_keys` adds them when a request is sent.
+    """
+    extra = F.lit("")
+    for kind, parameters in PARAMETERS.items():
+        extra = F.when(F.col("kind") == kind, F.lit("&".join(parameters))).otherwise(extra)
+    joint = F.when(F.contains("endpoint", F.lit("?")), "&").otherwise("?")
+    url = F.when(extra == "", F.col("endpoint")).otherwise(F.concat("endpoint", joint, extra))
+    return outlets.filter(F.col("active")).select("source", url.alias("url"), F.col("kind").isin(*KEYED_KINDS).alias("needs_key"))
+
+
+def with_keys(transport_factory: Callable[[], Callable[[str], tuple]], keys: dict[str, str]) -> Callable[[], Callable[[str], tuple]]:
+    """A transport that adds an API key to each URL that starts with one of ``keys`` (endpoint to key).
+
+    What lands is the URL as planned, so neither tables nor logs hold a key.
+    """
+    def factory() -> Callable[[str], tuple]:
+        get = transport_factory()
+
+        def send(url: str) -> tuple:
+            key = next((k for endpoint, k in keys.items() if url.startswith(endpoint)), None)
+            return get(url if key is None else f"{url}{'&' if '?' in url else '?'}{urlencode({KEY_PARAMETER: key})}")
+        return send
+    return factory
+
+
 def plan_requests(outlets: DataFrame, batch_id: int) -> DataFrame:
     """One request per active outlet for load ``batch_id``: ``request_id, source,
     batch_id, url, paged``.  Paged APIs are fetched page by page from page 0."""
-    active = outlets.filter(F.col("active"))
-    return active.select(
+    paged = outlets.filter(F.col("active")).select("source", (F.col("kind") == "json_api_paged").alias("paged"))
+    return request_plan(outlets).join(paged, "source").select(
         F.xxhash64("source", F.lit(batch_id)).alias("request_id"), "source",
-        F.lit(batch_id).cast("bigint").alias("batch_id"), F.col("endpoint").alias("url"),
-        (F.col("kind") == "json_api_paged").alias("paged"))
+        F.lit(batch_id).cast("bigint").alias("batch_id"), "url", "paged")
 
 
 def page_url(url: str, page: int) -> str:
-    """The URL of one page of a paged API."""
-    sep = "&" if urlsplit(url).query else "?"
-    return f"{url}{sep}{urlencode({'page': page})}"
+    """The URL of another page of a paged request that was planned for page 0."""
+    return re.sub(r"([?&]page=)0(?=&|$)", rf"\g<1>{page}", url)
 
 
 def json_documents(text: str) -> int:
@@ -53,7 +90,7 @@ def fetch_payloads(requests: DataFrame, transport_factory: Callable[[], Callable
                    pace_seconds: float = 0.0, target: int = 100,
                    count_documents: Callable[[str], int] = json_documents,
                    tasks: int | None = None) -> DataFrame:
-    """Fetch every planned request, landing one row per HTTP attempt.
+    """Fetch every planned request, landing one row per HTTP attempt, each handed on at once.
 
     A paged request is fetched page by page until its pages hold ``target`` documents, as
     ``count_documents(text)`` counts them, or a page has none.  A 429 waits ``backoff_seconds`` and
@@ -63,8 +100,8 @@ def fetch_payloads(requests: DataFrame, transport_factory: Callable[[], Callable
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = transport_factory()
+        names = [c.split()[0] for c in ATTEMPT_SCHEMA.split(", ")]
         for pdf in batches:
-            rows = []
             for req in pdf.itertuples(index=False):
                 held = 0
                 pages = count() if req.paged else [1]
@@ -77,8 +114,8 @@ def fetch_payloads(requests: DataFrame, transport_factory: Callable[[], Callable
                             status, text = get(url)
                         except Exception as exc:  # a network error is one failed attempt
                             status, text = 599, f"{type(exc).__name__}: {exc}"
-                        rows.append((req.request_id, req.source, req.batch_id, page, attempt,
-                                     int(status), fetched_at, text, url))
+                        yield pd.DataFrame([(req.request_id, req.source, req.batch_id, page, attempt,
+                                             int(status), fetched_at, text, url)], columns=names)
                         if pace_seconds:
                             time.sleep(pace_seconds)
                         if status != RATE_LIMITED:
@@ -89,7 +126,6 @@ def fetch_payloads(requests: DataFrame, transport_factory: Callable[[], Callable
                     held += found
                     if not found or held >= target:
                         break
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in ATTEMPT_SCHEMA.split(", ")])
 
     planned = requests.withColumn("host", F.regexp_extract("url", r"^[a-z]+://([^/?#]+)", 1))
     planned = planned.repartition(tasks, "host") if tasks else planned.repartition("host")
