@@ -36,14 +36,14 @@ class Scratch:
         self.made: list[str] = []
         self.count = 0
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
+    def save(self, df: DataFrame, name: str, **options: str) -> DataFrame:
         self.count += 1
         path = f"{self.folder}/{self.count:03}-{name}"
         clean = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
         before = self.spark.conf.get(clean)
         self.spark.conf.set(clean, "true")  # the written table replaces the shuffles behind it
         try:
-            df.write.parquet(path)
+            df.write.options(**options).parquet(path)
         finally:
             self.spark.conf.set(clean, before)
         self.made.append(path)

@@ -226,7 +226,7 @@ def write_token_files(docs: DataFrame, scratch: Scratch, tokenizer: str, end_id:
                  pa.array([len(end)] * len(ids), pa.int32())], names=["id", "ids", "size", "id_bytes"])
 
     encoded = scratch.save(docs.select(F.col(id_column).cast("long").alias("id"), "text")
-                           .mapInArrow(encode, "id long, ids binary, size long, id_bytes int"), "encoded")
+                           .mapInArrow(encode, "id long, ids binary, size long, id_bytes int"), "encoded", compression="zstd")
     total = encoded.agg(F.sum("size")).first()[0] or 0
     folder = f"{scratch.folder}/files"
 
