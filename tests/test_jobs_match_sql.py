@@ -59,6 +59,7 @@ CASES = {
     "revision_tone_gap": X.REVISION_TONE_GAP,
     "article_history": X.ARTICLE_HISTORY,
     "request_plan": X.REQUEST_PLAN,
+    "gold_restatements": X.GOLD_RESTATEMENTS,
 }
 
 

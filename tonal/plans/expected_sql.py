@@ -577,3 +577,20 @@ SELECT source, endpoint || CASE WHEN parameters = '' THEN '' WHEN contains(endpo
        kind IN ('json_api', 'json_api_paged') AS needs_key
 FROM extra
 """
+
+# Every report is built here, one per load, and the first and last figures are picked from them.
+GOLD_RESTATEMENTS = f"""
+WITH held AS ({ARTICLE_HISTORY}),
+loads AS (SELECT batch_id, lead(min(loaded_at)) OVER (ORDER BY batch_id) AS next_at FROM raw_articles GROUP BY batch_id),
+known AS (SELECT l.batch_id, a.link, a.sentiment_score FROM loads l JOIN article_scores a ON l.next_at IS NULL OR a.scored_at < l.next_at
+          UNION ALL
+          SELECT l.batch_id, s.link, s.sentiment_score FROM loads l JOIN ({SCORE_INCREMENTAL}) s ON s.run_id <= l.batch_id),
+report AS (SELECT l.batch_id, h.source, CAST(h.timestamp AS DATE) AS article_date, count(*) AS articles, avg(k.sentiment_score) AS tone
+           FROM loads l JOIN held h ON h.from_batch <= l.batch_id AND (h.to_batch IS NULL OR l.batch_id < h.to_batch)
+           JOIN known k ON k.batch_id = l.batch_id AND k.link = h.link
+           GROUP BY ALL)
+SELECT source, article_date, min(batch_id) AS first_batch, arg_min(articles, batch_id) AS first_articles, arg_min(tone, batch_id) AS first_avg,
+       coalesce(max(articles) FILTER (WHERE batch_id = (SELECT max(batch_id) FROM loads)), 0) AS last_articles,
+       max(tone) FILTER (WHERE batch_id = (SELECT max(batch_id) FROM loads)) AS last_avg
+FROM report GROUP BY source, article_date
+"""

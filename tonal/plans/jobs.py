@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonal.operators import bronze as B
-from tonal.operators import freshness, layers, profiles, quality, scoring, stories
+from tonal.operators import freshness, layers, profiles, quality, restatements, scoring, stories
 from tonal.operators.common import materialize
 from tonal.functions import html as H
 from tonal.plans import recovery
@@ -464,6 +464,15 @@ def revision_tone_gap(spark: SparkSession, folder: str) -> DataFrame:
     return stories.revision_gaps(materialize(stories.revised_after_scoring(run.silver_rows, run.raw, run.scores)))
 
 
+def gold_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each daily tone figure as first reported and as it stands in the latest report."""
+    run = Run(spark, folder, "restatements")
+    periods = materialize(restatements.load_periods(run.raw))
+    scores = restatements.dated_scores(run.scores, periods).unionByName(
+        restatements.run_scores(scoring.replay_runs(run.inputs.model_replies, run.scores), periods))
+    return restatements.restated_days(B.version_spans(B.load_versions(run.raw)), scores)
+
+
 # --- history and recovery ------------------------------------------------------------
 
 def article_history(spark: SparkSession, folder: str) -> DataFrame:
