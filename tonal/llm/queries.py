@@ -1,7 +1,7 @@
 """The operators over whole tables, with production parameters.
 
 Each query takes ``(spark, folder)``; ``folder`` holds ``documents.parquet``, ``labels.parquet`` and
-``embeddings.parquet``.
+``embeddings.parquet``, or the tables that a query names.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonal.llm import (clusters, language, language_model, licenses, mixing, near_duplicates, packing, quality,
+from tonal.llm import (clusters, language, language_model, license_evidence, licenses, mixing, near_duplicates, packing, quality,
                        repeated_passages, similar_vectors, token_files, top_matches, vector_codes)
 from tonal.llm.common import Scratch, read_table
 
@@ -45,6 +45,11 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
                                   Scratch(spark, "licenses"))
 
 
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What speaks for each licence of ``license_texts`` in each text of ``licensed_documents``."""
+    return license_evidence.license_evidence(read_table(spark, folder, "licensed_documents"), read_table(spark, folder, "license_texts"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from the labels of three quarters of them."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
