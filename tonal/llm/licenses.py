@@ -119,15 +119,15 @@ def scan_licenses(docs: DataFrame, known: DataFrame, scratch: Scratch, id_column
     Looked up are the digests of the entire text, of each paragraph and of each line, each in
     canonical form.  A known text of several paragraphs is also found where all of them follow one
     another, whatever stands before and after.  Null and empty texts have none.  Repeated ids share what any of
-    their rows holds.  Blocks shrink to a digest before they meet the known ones, and documents
-    without a find are not shuffled for it.
+    their rows holds.  Blocks shrink to a digest, and the known ones, whose number doesn't grow with the
+    documents, go to every task: so only finds are shuffled.
     """
     text = F.col("text")
     plain, gap = F.col("plain"), F.lit(None).cast("string")  # no run goes on across a gap
     blocks = F.concat(F.array(plain, gap), paragraphs(plain), F.array(gap), F.split(plain, "\n"))
     found = (docs.where(text.isNotNull()).select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), canonical(text).alias("plain"))
              .select("id", "row", F.posexplode(F.transform(blocks, digest)).alias("at", "digest"))
-             .join(known, "digest")
+             .join(F.broadcast(known), "digest")
              .groupBy("id", "row", "license", "known", "parts", (F.col("at") - F.col("part")).alias("start"))
              .agg(F.count("*").alias("n")).where("n = parts")
              .select("id", "license", F.expr("start = 0 and parts = 1").alias("whole"))
