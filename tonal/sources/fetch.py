@@ -13,7 +13,6 @@ import re
 import time
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
-from itertools import count
 from urllib.parse import urlencode
 
 import pandas as pd
@@ -85,16 +84,40 @@ def json_documents(text: str) -> int:
         return 0
 
 
+def readable_documents(text: str) -> int | None:
+    """The same, but None for a page that is not JSON with a list of documents."""
+    def no_number(name: str) -> None:
+        raise ValueError(name)
+
+    try:
+        documents = json.loads(text, parse_constant=no_number)["response"]["docs"]
+    except (ValueError, KeyError, TypeError):
+        return None
+    return len(documents) if isinstance(documents, list) else None
+
+
+def rate_limited(status: int | None) -> bool:
+    return status == RATE_LIMITED
+
+
+def not_answered(status: int | None) -> bool:
+    return status != 200
+
+
 def fetch_payloads(requests: DataFrame, transport_factory: Callable[[], Callable[[str], tuple]],
                    max_attempts: int = 5, backoff_seconds: float = 60.0,
                    pace_seconds: float = 0.0, target: int = 100,
-                   count_documents: Callable[[str], int] = json_documents,
-                   tasks: int | None = None) -> DataFrame:
+                   count_documents: Callable[[str], int | None] = json_documents,
+                   tasks: int | None = None, again: Callable[[int | None], bool] = rate_limited,
+                   max_pages: int = 1000) -> DataFrame:
     """Fetch every planned request, landing one row per HTTP attempt, each handed on at once.
 
     A paged request is fetched page by page until its pages hold ``target`` documents, as
-    ``count_documents(text)`` counts them, or a page has none.  A 429 waits ``backoff_seconds`` and
-    retries, at most ``max_attempts`` times per page; other errors end the request.
+    ``count_documents(text)`` counts them, or a page has none; after a page that it can't read (None)
+    the next one follows, up to ``max_pages``, so that a service that answers nonsense is left at some time.
+    A page is tried at most ``max_attempts`` times while ``again(status)`` holds, by default after a 429; any
+    other error ends the request.  After a 429 a retry waits ``backoff_seconds``.  A transport may give the status None
+    for no answer.
     ``pace_seconds`` is slept after every attempt (per host, since a host's requests
     run in one task).
     """
@@ -104,7 +127,7 @@ def fetch_payloads(requests: DataFrame, transport_factory: Callable[[], Callable
         for pdf in batches:
             for req in pdf.itertuples(index=False):
                 held = 0
-                pages = count() if req.paged else [1]
+                pages = range(max_pages) if req.paged else [1]
                 for page in pages:
                     url = page_url(req.url, page) if req.paged else req.url
                     status, text = None, None
@@ -115,14 +138,16 @@ def fetch_payloads(requests: DataFrame, transport_factory: Callable[[], Callable
                         except Exception as exc:  # a network error is one failed attempt
                             status, text = 599, f"{type(exc).__name__}: {exc}"
                         yield pd.DataFrame([(req.request_id, req.source, req.batch_id, page, attempt,
-                                             int(status), fetched_at, text, url)], columns=names)
+                                             None if status is None else int(status), fetched_at, text, url)], columns=names)
                         if pace_seconds:
                             time.sleep(pace_seconds)
-                        if status != RATE_LIMITED:
+                        if not again(status):
                             break
-                        if attempt < max_attempts and backoff_seconds:
+                        if status == RATE_LIMITED and attempt < max_attempts and backoff_seconds:
                             time.sleep(backoff_seconds)
                     found = count_documents(text) if req.paged and status == 200 else 0
+                    if found is None:
+                        continue
                     held += found
                     if not found or held >= target:
                         break
