@@ -209,13 +209,17 @@ def late_rows(raw: DataFrame) -> DataFrame:
     row's timestamp is NULL or not strictly greater.  ``new_link`` tells a lost article
     (bronze never held that (source, link) before ``b``) from a repeat.  NULL links never
     match a bronze row, so they count as new.
+
+    The flag is the same for all rows of a link in one load, so it is found and joined by (source, link, batch_id):
+    a link that is sighted in every load never meets in one task.
     """
     marked = with_watermarks(raw)
     ok = passes(F.col("timestamp"), F.col("watermark"))
-    late = marked.filter(~ok)
-    first_loaded = (marked.filter(ok & F.col("link").isNotNull())
-                    .groupBy("source", "link").agg(F.min("batch_id").alias("first_batch")))
-    return (late.join(first_loaded, ["source", "link"], "left")
+    keys = ["source", "link", "batch_id"]
+    in_load = marked.filter(F.col("link").isNotNull()).groupBy(*keys).agg(F.bool_or(ok).alias("loaded"), F.bool_or(~ok).alias("late"))
+    first = F.min(F.when(F.col("loaded"), F.col("batch_id"))).over(Window.partitionBy("source", "link"))
+    first_loaded = in_load.withColumn("first_batch", first).filter("late").select(*keys, "first_batch")
+    return (marked.filter(~ok).join(first_loaded, keys, "left")
             .select("ingest_seq", "batch_id", "source", "link", "timestamp", "watermark",
                     (F.col("first_batch").isNull() | (F.col("first_batch") >= F.col("batch_id")))
                     .alias("new_link")))
