@@ -5,13 +5,12 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from tonal.schemas import INPUT_TABLES
-
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd; set by TEST_DATA_DIR."""
@@ -40,10 +39,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with one view per landed table of ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in INPUT_TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in sorted(Path(folder).glob("*.parquet")):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
