@@ -1,23 +1,17 @@
 """Evidence for known licences: equal to SQL on the stored tables, and right on made-up texts."""
 
-import os
-
-import duckdb
 import pytest
 
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, data_dir, duck
 from tonal.llm import queries
 from tonal.llm.license_evidence import LICENSE_EVIDENCE, license_evidence
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_stored_documents(spark, scale):
-    con = duckdb.connect()
-    for name in ("licensed_documents", "license_texts"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir(scale), name)}.parquet')")
     found = queries.licensed_documents(spark, data_dir(scale))
     assert found.count() > 20
-    assert_same_rows(found, con, LICENSE_EVIDENCE)
+    assert_same_rows(found, duck(data_dir(scale)), LICENSE_EVIDENCE)
 
 
 LICENSES = [  # made up for the test
