@@ -112,8 +112,11 @@ class WordIds(dict):
 
     def of_text(self, text: bytes) -> bytes:
         words = text.split()
+        ids = list(map(self.get, words))
+        if None not in ids:
+            return b"".join(ids)
         ascii, other = [], []
-        for word in [w for w in set(words) if w not in self]:
+        for word in {w for w, known in zip(words, ids) if known is None}:
             if not word.isalnum() and self.MARK.encode() in word:
                 self[word] = self.encode(self.tokenizer, word.decode()).tobytes()
             else:
