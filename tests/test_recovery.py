@@ -176,6 +176,20 @@ def test_pages_are_requested_until_they_are_stored(spark, tmp_path):
         (1, "http://x/a", 200), (1, "http://x/b", 404), (1, "http://y/c", 599), (2, "http://x/b", 200)]
 
 
+def test_feeds_are_read_once_for_all_loads(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    urls = spark.createDataFrame([(load, f"http://x/{load}") for load in range(5)], "batch_id long, url string")
+    table = pages.PageTable(spark, str(tmp_path / "store"))
+    assert table.land(urls.mapInArrow(count, urls.schema), lambda: lambda url: (200, url)) == [0, 1, 2, 3, 4]
+    assert read.value == 5 and table.read().count() == 5
+
+
 def test_keys_are_added_when_a_request_is_sent(spark):
     outlets = spark.createDataFrame([("g", "json_api", "http://g/s?q=a", True), ("n", "json_api_paged", "http://n/s", True), ("r", "rss", "http://r", True)],
                                     "source string, kind string, endpoint string, active boolean")

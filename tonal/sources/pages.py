@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tonal.operators.common import materialize
 from tonal.session import path_exists
 from tonal.sources import payloads as P
 
@@ -43,7 +44,7 @@ def request_pages(urls: DataFrame, transport_factory: Callable[[], Callable[[str
 
     host = F.regexp_extract("url", r"^[A-Za-z]+://([^/?#]+)", 1)
     spread = urls.select("url").repartition(tasks, host) if tasks else urls.select("url").repartition(host)
-    return spread.mapInArrow(run, "url string, http_status int, html string")
+    return spread.sortWithinPartitions("url").mapInArrow(run, "url string, http_status int, html string")
 
 
 class PageTable:
@@ -71,6 +72,7 @@ class PageTable:
 
     def land(self, urls: DataFrame, transport_factory: Callable[[], Callable[[str], tuple]], tasks: int | None = None) -> list[int]:
         """Request what the loads of ``urls`` (``batch_id, url``) still lack, in ascending order; returns the loads done now."""
+        urls = materialize(urls)  # each load reads its own, and the feeds are parsed once for all
         todo = [b for b in sorted(r[0] for r in urls.select("batch_id").distinct().collect()) if not self._done(b)]
         for load in todo:
             held = self.read().filter((F.col("http_status") == 200) & (F.col("batch_id") < load)).select("url")
