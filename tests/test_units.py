@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tonal.functions.scores import build_prompt, clamp_score, parse_score
 from tonal.operators import bronze as B
 from tonal.operators import freshness, layers, quality
 from tonal.schemas import RAW_ARTICLES
+from tonal.session import configure
 
 T0 = datetime(2024, 1, 1, 10, 0, 0)
 
@@ -244,3 +246,13 @@ def test_loads_through_separate_tables_add_up(spark, tmp_path):
     with pytest.raises(ValueError):
         BronzeTable(spark, root).apply(load(2))
     assert not list((tmp_path / "news" / "_staging").glob("*"))
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    pages = configure(spark).range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("html"))
+    found = [r.size for r in pages.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 30_000_000 and max(found) < 6_000_000
