@@ -109,6 +109,12 @@ def test_text_probabilities(spark, docs):
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
 
 
+def test_text_probabilities_drop_their_largest_table(spark, docs):
+    scratch = Scratch(spark, "test")
+    assert language_model.score_texts(docs, F.lit(True), scratch).count() == docs.count()
+    assert not [path for path in scratch.made if path.endswith("-asked")]
+
+
 def test_words_before_a_word_count(spark):
     rng = random.Random(8)
     pairs = ["".join(rng.choice("abcdefgh") for _ in range(3)) + " " + "".join(rng.choice("abcdefgh") for _ in range(3)) for _ in range(40)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tonal.llm.common import Scratch, mix, texts
 ORDER = 6
 SHARED_ORDER = 2  # contexts up to this length go to every task: at most 256 ** 3 counts
 FREQUENT, FREQUENT_BYTES = 1 << 16, 32
+TURNS = 4  # a quarter of the questions or answers is shuffled at a time, so that disks never hold all of them twice
 BLOCK_BYTES, RUN_BYTES = 1 << 24, 1 << 21  # texts that share one look-up of their contexts, and those worked on at once
 
 
@@ -152,7 +154,7 @@ def score_texts(docs: DataFrame, learn: Column, scratch: Scratch, id_column: str
             row += len(plain)
 
     placed = scratch.save(docs.select(id_column, F.coalesce(learn, F.lit(False)).alias("learned"), "text").mapInArrow(
-        place, f"`{id_column}` {id_kind}, learned boolean, row long, block long, size long, plain binary"), "placed")
+        place, f"`{id_column}` {id_kind}, learned boolean, row long, block long, size long, plain binary"), "placed", compression="zstd")
     size, ends = placed.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count_if("learned")).first()
     parts = max(64, size >> 24)
 
@@ -208,7 +210,7 @@ def score_texts(docs: DataFrame, learn: Column, scratch: Scratch, id_column: str
             yield questions(block, grams, counts)
 
     asked = scratch.save(placed.select("block", "learned", "size", "plain").mapInArrow(
-        ask, "block long, part long, grams binary, n binary"), "asked")
+        ask, "block long, part long, grams binary, n binary"), "asked", compression="zstd")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,7 +229,10 @@ def score_texts(docs: DataFrame, learn: Column, scratch: Scratch, id_column: str
         each = [packed(log_p[np.searchsorted(codes, unpacked(g, np.int64))]) for g in batch["grams"].to_pylist()]
         return pa.table({"block": batch["block"], "grams": batch["grams"], "log_p": pa.array(each, pa.binary())})
 
-    answers = asked.where("part >= 0").groupBy("part").applyInArrow(answer, "block long, grams binary, log_p binary")
+    answered = [scratch.save(asked.where(f"part >= 0 and part % {TURNS} = {turn}").groupBy("part").applyInArrow(
+        answer, "block long, grams binary, log_p binary"), "answers", compression="zstd") for turn in range(TURNS)]
+    answers = reduce(DataFrame.union, answered)
+    scratch.drop(asked)
 
     end = docs.sparkSession.range(1).select(F.lit(b"").alias("word"), F.lit(ends).cast("long").alias("n"))  # an empty word
     often = words.union(end).where(F.length("word") <= FREQUENT_BYTES).orderBy(
@@ -263,9 +268,13 @@ def score_texts(docs: DataFrame, learn: Column, scratch: Scratch, id_column: str
                          *[pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)]],
                         names=[id_column, "learned", "row", "score", "n_tokens", "hits", "base", "rest"])
 
-    partly = scratch.save(placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        look_up, f"`{id_column}` {id_kind}, learned boolean, row long, score double, n_tokens long, hits long, base double, "
-                 "rest array<struct<word: binary, times: long>>"), "partly")
+    def of_turn(rows: DataFrame, turn: int) -> DataFrame:
+        return rows.where(F.pmod(F.xxhash64("block"), F.lit(TURNS)) == turn)
+
+    partly = reduce(DataFrame.union, [scratch.save(
+        of_turn(placed, turn).groupBy("block").cogroup(of_turn(answers, turn).groupBy("block")).applyInArrow(
+            look_up, f"`{id_column}` {id_kind}, learned boolean, row long, score double, n_tokens long, hits long, base double, "
+                     "rest array<struct<word: binary, times: long>>"), "partly") for turn in range(TURNS)])
     times = F.col("times")
     rest = (partly.select("row", F.inline("rest")).join(words, "word").groupBy("row").agg(
         F.sum(times * (F.col("n") > 0).cast("long")).alias("more_hits"),
