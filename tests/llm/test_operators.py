@@ -97,6 +97,33 @@ def test_near_duplicates(spark, docs):
         i: (len(s), label[i], label[i] == i) for i, s in sets.items()}
 
 
+def test_near_copies_meet_few_others(spark, monkeypatch):
+    """Texts that are just too different from a large group of copies aren't compared with all of it."""
+    rng = random.Random(5)
+    base = [f"word{i}" for i in range(150)]  # made up, like all changes to it
+    rows = [(0, " ".join(base))]
+    for i in range(1, 301):
+        text, pair = list(base), random.Random(i // 2)
+        places = list(range(3, 148, 6))
+        pair.shuffle(places)
+        if i % 6 < 2:
+            for at in places[:2]:
+                text[at] = f"both{i // 2}"
+            for at in rng.sample(places[2:], 4):
+                text[at] = f"own{i}"
+        else:
+            for at in rng.sample(places, 1 + i % 3):
+                text[at] = f"own{i}"
+        rows.append((i, " ".join(text)))
+    compared, confirmed = [], near_duplicates.confirmed
+    monkeypatch.setattr(near_duplicates, "confirmed", lambda pairs, *rest: (compared.append(pairs.count()), confirmed(pairs, *rest))[1])
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), Scratch(spark, "test")))
+    sets = {i: {tuple(text.split()[k:k + 5]) for k in range(146)} for i, text in rows}
+    label = reached(sets, [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])])
+    assert {i: r.component for i, r in found.items()} == label and len(set(label.values())) > 50
+    assert compared[-1] < len(rows)
+
+
 def test_text_probabilities(spark, docs):
     learn = F.col("doc_id") % 5 != 0
     found = by_id(language_model.score_texts(docs, learn, Scratch(spark, "test")))

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonal.llm.common import LOWER, ODD, Scratch, components, mix, texts, word_codes
@@ -83,6 +83,28 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_sides(likely, "members").select("a", "b", "memb_a", "memb_b").mapInArrow(overlap, f"a {kind}, b {kind}")
 
 
+def first_shared(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``id, n, met, component, key, size, its_size``: the shingles at which sets of different groups can first meet.
+
+    All sets list their shingles in one order, rare ones first.  From the first shingle (``key``) that two sets share,
+    they share at most what is left of either (``met``).  So a shingle is listed only for partners of the sizes
+    (``its_size``, in steps of five percent) for which that is enough.  Copies of one text have most of their shingles
+    in common, but those stand last and are rarely listed.
+    """
+    def step(size: Column) -> Column:
+        return F.floor(20 * F.log(size)).cast("int")
+
+    own = Window.partitionBy("id")
+    members = sets.join(groups, "id").select("id", F.col("n_shingles").alias("n"), "component", F.explode("members").alias("key"))
+    held = members.groupBy("key").agg(F.count("*").alias("sets"), F.min("component").alias("low"), F.max("component").alias("high"))
+    listed = (members.join(held.where("sets > 1"), "key")
+              .withColumn("met", F.count("*").over(own) + 1 - F.row_number().over(own.orderBy("sets", "key")))
+              .where((F.col("low") != F.col("high")) & (100 * F.col("met") >= percent * F.col("n"))))
+    least, most = F.ceil(percent * F.col("n") / 100), F.floor(((100 + percent) * F.col("met") - percent * F.col("n")) / percent)
+    return listed.where(least <= most).select("id", "n", "met", "component", "key", step(F.col("n")).alias("size"),
+                                              F.explode(F.sequence(step(least), step(most))).alias("its_size"))
+
+
 def near_duplicates(docs: DataFrame, scratch: Scratch, percent: int = 75, width: int = 5, pivot_rounds: int = 3,
                     id_column: str = "doc_id") -> DataFrame:
     """Groups of documents linked by shingle sets of which ``percent`` of the union is shared.
@@ -92,9 +114,10 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, percent: int = 75, width:
     Every representative is posted under each coordinate and its value; those that share fewer
     than ``MATCHES`` coordinates with anyone drop out.  Two sets with that many equal coordinates
     share one among the ``COORDINATES - MATCHES + 1`` rarest of each, so the longer posting lists
-    are skipped.  A set of which too much occurs nowhere else drops out too.  Of each list, every member is first compared with one pivot, so a large group of
-    copies costs a few pairs per member.  Then only members of different groups are left to
-    compare, and all such pairs are.
+    are skipped.  A set of which too much occurs nowhere else drops out too.  Of each list, every
+    member is first compared with one pivot, at first the set that is most like all others, so a
+    large group of copies costs a few pairs per member.  Then only members of different groups are
+    left to compare.  They are if they share one of their rarest shingles, as every link does.
 
     Null texts and texts without words have no shingles and link with nothing.  Rows that repeat
     an id count once (the smallest digest wins).  An empty table gives an empty result.
@@ -109,9 +132,9 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, percent: int = 75, width:
     met = scratch.save(posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "met")
     met_posts = scratch.save(posted.join(met, "key"), "met_posts")
     own = Window.partitionBy("id")
-    ranked = (met_posts.withColumn("shared", F.count("*").over(own)).where(F.col("shared") >= MATCHES)
+    ranked = (met_posts.withColumn("shared", F.count("*").over(own)).withColumn("common", F.sum("n").over(own)).where(F.col("shared") >= MATCHES)
               .withColumn("place", COORDINATES - F.col("shared") + F.row_number().over(own.orderBy("n", "key"))))
-    posts = scratch.save(ranked.where(F.col("place") <= COORDINATES - MATCHES + 1).select("id", "key"), "posts")
+    posts = scratch.save(ranked.where(F.col("place") <= COORDINATES - MATCHES + 1).select("id", "key", "common"), "posts")
     busy = scratch.save(posts.select("id").distinct(), "busy")
     sets = scratch.save(shingle_sets(docs, id_column, width).join(busy, "id")
                         .join(firsts.select("id", "n_shingles", "signature"), "id"), "sets")
@@ -130,20 +153,22 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, percent: int = 75, width:
     groups = able.select("id", F.col("id").alias("component"))
     for turn in range(pivot_rounds + 1):
         placed = scratch.save(posts.join(groups, "id"), "placed")
-        by_key = placed.groupBy("key")
-        spread = 8 if turn == 0 else 1 << 40  # few pivots for all, then one for each list that still holds two groups
+        # few pivots for all, then one for each list that still holds two groups
+        order = F.struct(-F.col("common"), "id") if turn == 0 else F.xxhash64("id", "key", F.lit(turn))
+        chosen = placed.groupBy("key").agg(F.min_by(F.struct("id", "n", "met", "component"), order).alias("pivot"),
+                                           F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         if turn < pivot_rounds:
-            chosen = by_key.agg(F.min_by(F.struct("id", "n", "met", "component"), F.xxhash64("id", F.col("key") % spread, F.lit(turn))).alias("pivot"),
-                                F.min("component").alias("low"), F.max("component").alias("high"))
-            chosen = scratch.save(chosen.where("low <> high").select("key", "pivot.*").select(*other), "chosen")
+            chosen = scratch.save(chosen.select("key", "pivot.*").select(*other), "chosen")
             pairs = placed.join(chosen, "key").where("component <> its").where(possible)
         else:
+            open_sets = placed.join(chosen.select("key"), "key").select("id", "component").distinct()
+            placed = scratch.save(first_shared(sets, scratch.save(open_sets, "open"), percent), "shared")
             sizes = placed.groupBy("key", "component").count()
             main = scratch.save(sizes.groupBy("key").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n"))
                                 .where("n > 1").select("key", "main"), "main")
             apart = scratch.save(placed.join(main, "key").where("component <> main")
-                                 .select(*other, "main"), "apart")
-            pairs = (placed.join(apart, "key").where("component <> its and (component = main or id < b)")
+                                 .select(*other, "main", F.col("size").alias("its_size"), F.col("its_size").alias("size")), "apart")
+            pairs = (placed.join(apart, ["key", "size", "its_size"]).where("component <> its and (component = main or id < b)")
                      .where(possible))
         pairs = scratch.save(pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct(), "pairs")
         found = scratch.save(confirmed(pairs, sets, percent), "links")
