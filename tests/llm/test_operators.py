@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -60,6 +61,18 @@ def test_suffix_array():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffixes_of_long_texts_are_sorted_fast():
+    rng = random.Random(4)
+    text = [rng.randint(1, 60) for _ in range(200_000)] * 2
+    start = time.process_time()
+    found = np.array(suffix_array(text))
+    assert time.process_time() - start < 1.5
+    place = np.append(np.argsort(found), -1)
+    here, after = found[:-1], found[1:]
+    letters = np.array(text)
+    assert np.all((letters[here] < letters[after]) | (letters[here] == letters[after]) & (place[here + 1] < place[after + 1]))
+
+
 def test_components(spark):
     rng = random.Random(2)
     links = [(rng.randint(0, 200), rng.randint(0, 200)) for _ in range(150)] + [(i, i + 1) for i in range(300, 340)]

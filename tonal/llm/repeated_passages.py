@@ -74,7 +74,7 @@ def window_classes(passages: list[tuple[int, int, bytes]], length: int) -> tuple
     edges = np.cumsum(sizes) - sizes
     owner = np.repeat(np.arange(len(passages)), sizes)
     inside = np.arange(len(data)) - edges[owner]
-    order = np.array(suffix_array(data.tolist()))
+    order = np.array(suffix_array(data))
     order = order[inside[order] <= sizes[owner[order]] - 1 - length]
     # neighbours are compared eight bytes at a time; no string holds the end of a passage
     eight = np.zeros(max(0, len(data) - 7), np.uint64)

@@ -1,102 +1,39 @@
-"""Linear suffix sorting by Lyndon-prefix groups."""
+"""Suffix sorting by doubling the compared prefix, on whole arrays."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 
-def suffix_array(text: list[int]) -> list[int]:
-    """The starts of all suffixes of ``text`` in order.
 
-    First, suffixes are put in groups, one for each longest Lyndon prefix.  The groups start out
-    as the characters and are visited in descending order.  What stands directly before a visited
-    group's suffixes, seen from the nearest suffix of a lower group to the left (the previous
-    smaller one), is longer by that group's prefix from then on: those suffixes move to a new
-    group just above their old one, those with more followers higher.  Visited suffixes are
-    skipped when looking left, so the pointers stay short.
+def suffix_array(text: Sequence[int]) -> list[int]:
+    """The starts of all suffixes of ``text`` in order.
 
-    Then the order within the groups follows from the suffixes behind the prefixes: going
-    through the result in ascending order, each suffix places those whose prefix ends where
-    it starts.  Nothing is sorted or renamed again.
+    Suffixes are first sorted by as many letters as fit into one number.  Those that are still equal
+    are then sorted by the place of what follows the compared letters, which doubles the letters compared
+    each time.  Suffixes that differ from all others have their final place and are not touched again.
     """
     n = len(text)
-    letters = sorted(set(text))
-    number = {c: g for g, c in enumerate(letters)}
-    group = [number[c] for c in text]
-    members: list[list[int]] = [[] for _ in letters]
-    for i, g in enumerate(group):
-        members[g].append(i)
-    size = [len(m) for m in members]
-    below = list(range(-1, len(letters) - 1))
-    above = list(range(1, len(letters) + 1))
-    above[-1:] = [-1] if letters else []
-    left = list(range(n + 1))  # left[i + 1] == i + 1: suffix i is not visited yet; 0 stands for none
-    before = [-1] * n
-    visited = []
-    g = len(letters) - 1
-    while g >= 0:
-        if not size[g]:
-            members[g] = []
-            g = below[g]
-            continue
-        visited.append(g)
-        now = members[g]
-        if len(now) != size[g]:
-            now = members[g] = [i for i in now if group[i] == g]
-        if len(now) == 1:  # most groups, so without tables
-            at = i = now[0]
-            left[i + 1] = i
-            while left[at] != at:
-                at = left[at]
-            left[i + 1] = at
-            before[i] = p = at - 1
-            moves = ((1, group[p], [p]),) if at else ()
-        else:
-            for i in now:
-                left[i + 1] = i
-            followers: dict[int, int] = {}
-            for i in now:
-                at = i
-                while left[at] != at:
-                    left[at] = at = left[left[at]]
-                before[i] = at - 1
-                if at:
-                    followers[at - 1] = followers.get(at - 1, 0) + 1
-            parts: dict[tuple[int, int], list[int]] = {}
-            for p, count in followers.items():
-                parts.setdefault((count, group[p]), []).append(p)
-            moves = [(*key, parts[key]) for key in sorted(parts, reverse=True)]
-        for _, old, moved in moves:
-            if len(moved) == size[old]:
-                continue  # the whole rest of the group grows alike
-            new = len(members)
-            members.append(moved)
-            size.append(len(moved))
-            size[old] -= len(moved)
-            for p in moved:
-                group[p] = new
-            up = above[old]
-            above.append(up)
-            below.append(old)
-            above[old] = new
-            below[up] = new
-        g = below[g]
-
-    free, total = [0] * len(members), 0
-    for g in reversed(visited):
-        free[g] = total
-        total += len(members[g])
-    order = [0] * n
-    place = n - 1
-    while place >= 0:  # behind the end of the text
-        g = group[place]
-        order[free[g]] = place
-        free[g] += 1
-        place = before[place]
-    for i in range(n):
-        start = order[i]
-        place, stop = start - 1, before[start]
-        while place != stop:
-            g = group[place]
-            order[free[g]] = place
-            free[g] += 1
-            place = before[place]
-    return order
+    letters, codes = np.unique(np.asarray(text, np.int64), return_inverse=True)
+    bits = max(1, len(letters).bit_length())  # 0 stands behind the end of the text
+    width = min(63 // bits, 8)
+    padded = np.append(codes + 1, np.zeros(width, np.int64))
+    keys = np.zeros(n, np.int64)
+    for i in range(width):
+        keys = keys << bits | padded[i:i + n]
+    order = np.argsort(keys)
+    place = np.zeros(n + 1, np.int64)  # 1 + the first place of the suffixes equal so far
+    left, at, keys = order, np.arange(n), keys[order]
+    while len(left):
+        fresh = np.append(True, keys[1:] != keys[:-1])
+        first = np.maximum.accumulate(np.where(fresh, at, 0))
+        place[left] = first + 1
+        order[at] = left
+        single = fresh & np.append(fresh[1:], True)
+        left, at = left[~single], at[~single]
+        keys = first[~single] * (n + 1) + place[np.minimum(left + width, n)]
+        by_key = np.argsort(keys)
+        left, keys = left[by_key], keys[by_key]
+        width *= 2
+    return order.tolist()
