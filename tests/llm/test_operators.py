@@ -137,6 +137,25 @@ def test_near_copies_meet_few_others(spark, monkeypatch):
     assert compared[-1] < len(rows)
 
 
+def test_near_copies_merge_by_new_links_only(spark, docs, monkeypatch):
+    """Links found earlier aren't read again each time that more are found."""
+    found, given, confirmed = [], [], near_duplicates.confirmed
+
+    def confirm(*args):
+        links = confirmed(*args)
+        found.append(links.count())
+        return links
+
+    def merge(scratch, links):
+        given.append(links.count())
+        return components(scratch, links)
+
+    monkeypatch.setattr(near_duplicates, "confirmed", confirm)
+    monkeypatch.setattr(near_duplicates, "components", merge)
+    near_duplicates.near_duplicates(docs, Scratch(spark, "test"))
+    assert sum(found) > 10 and all(n <= new for n, new in zip(given, found, strict=True))
+
+
 def test_text_probabilities(spark, docs):
     learn = F.col("doc_id") % 5 != 0
     found = by_id(language_model.score_texts(docs, learn, Scratch(spark, "test")))

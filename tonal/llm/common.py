@@ -122,28 +122,40 @@ def word_codes(data: np.ndarray) -> np.ndarray:
     return mix((sums[end] - sums[start]) * down[start])
 
 
+def between_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The links ``(a, b)`` between different labels ``(id, component)``, with each end replaced by its label."""
+    for side in "ab":
+        links = links.join(labels.select(F.col("id").alias(side), F.col("component").alias(f"to_{side}")), side)
+    return links.where("to_a <> to_b").select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct()
+
+
 def components(scratch: Scratch, edges: DataFrame) -> DataFrame:
     """Connected components of the links ``(a, b)``: one row ``(id, component)`` per linked
     id, ``component`` being the smallest id that links reach.
 
-    Each round gives an id the smallest label among its neighbours, then the label of that
-    label, until no label changes.  Labels are stored after each round, so nothing is
-    collected and lost executors repeat one round at most.
+    Each round points every id at its smallest neighbour and follows these pointers to their
+    ends.  Ids with the same end are merged, and only links between merged ids are left for the
+    next round, so most links are read once.  Two rounds at least halve the ids.  Tables are
+    stored after each step, so nothing is collected and lost executors repeat one step at most.
     """
-    both = scratch.save(
-        edges.where("a <> b").select("a", "b").union(edges.where("a <> b").select("b", "a")).distinct(), "edges")
-    labels = scratch.save(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("low"))
-                          .select("id", F.least("id", "low").alias("component")), "labels")
-    while True:
-        near = (both.join(labels.select(F.col("id").alias("b"), "component"), "b")
-                .groupBy(F.col("a").alias("id")).agg(F.min("component").alias("low")))
-        hooked = labels.join(near, "id").select(
-            "id", F.least("component", "low").alias("component"), F.col("component").alias("old"))
-        jump = hooked.select(F.col("id").alias("component"), F.col("component").alias("further"))
-        after = scratch.save(hooked.join(jump, "component").select("id", F.col("further").alias("component"), "old"),
-                             "labels")
-        changed = after.where("component <> old").limit(1).count()
-        scratch.drop(labels)
-        labels = after.select("id", "component")
-        if not changed:
-            return labels
+    links = scratch.save(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
+    rounds = []
+    while not rounds or not links.isEmpty():
+        both = links.select(F.col("a").alias("id"), "b").union(links.select("b", "a"))
+        labels = scratch.save(both.groupBy("id").agg(F.min("b").alias("low"))
+                              .select("id", F.least("id", "low").alias("component")), "labels")
+        changed = True
+        while changed:
+            jump = labels.select(F.col("id").alias("component"), F.col("component").alias("further"))
+            after = scratch.save(labels.join(jump, "component").select(
+                "id", F.col("further").alias("component"), F.col("component").alias("old")), "labels")
+            changed = not after.where("component <> old").isEmpty()
+            scratch.drop(labels)
+            labels = after.select("id", "component")
+        rounds.append(labels)
+        links = scratch.save(between_labels(links, labels), "edges")
+    found = rounds.pop()
+    while rounds:
+        found = (rounds.pop().join(found.select(F.col("id").alias("component"), F.col("component").alias("further")), "component", "left")
+                 .select("id", F.coalesce("further", "component").alias("component")))
+    return found

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonal.llm.common import LOWER, ODD, Scratch, components, mix, texts, word_codes
+from tonal.llm.common import LOWER, ODD, Scratch, between_labels, components, mix, texts, word_codes
 
 COORDINATES = 64
 #: Equal coordinates that a pair needs.  With similarity 0.75 it has 48 on average, and fewer than 33 about once in
@@ -116,8 +116,9 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, percent: int = 75, width:
     share one among the ``COORDINATES - MATCHES + 1`` rarest of each, so the longer posting lists
     are skipped.  A set of which too much occurs nowhere else drops out too.  Of each list, every
     member is first compared with one pivot, at first the set that is most like all others, so a
-    large group of copies costs a few pairs per member.  Then only members of different groups are
-    left to compare.  They are if they share one of their rarest shingles, as every link does.
+    large group of copies costs a few pairs per member.  Links found merge whole groups and aren't
+    read again.  Then only members of different groups are left to compare.  They are if they share
+    one of their rarest shingles, as every link does.
 
     Null texts and texts without words have no shingles and link with nothing.  Rows that repeat
     an id count once (the smallest digest wins).  An empty table gives an empty result.
@@ -149,7 +150,6 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, percent: int = 75, width:
     # what both sets share is at most what each shares with anyone
     possible = (100 + percent) * F.least("met", "met_b") >= percent * (F.col("n") + F.col("n_b"))
 
-    links = None
     groups = able.select("id", F.col("id").alias("component"))
     for turn in range(pivot_rounds + 1):
         placed = scratch.save(posts.join(groups, "id"), "placed")
@@ -172,10 +172,9 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, percent: int = 75, width:
                      .where(possible))
         pairs = scratch.save(pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct(), "pairs")
         found = scratch.save(confirmed(pairs, sets, percent), "links")
-        links = found if links is None else links.union(found)
-        joined = components(scratch, links).withColumnRenamed("component", "its_component")
-        groups = scratch.save(able.join(joined, "id", "left").select(
-            "id", F.coalesce("its_component", "id").alias("component")), "groups")
+        joined = components(scratch, between_labels(found, groups)).select(F.col("id").alias("component"), F.col("component").alias("its"))
+        groups = scratch.save(groups.join(joined, "component", "left").select(
+            "id", F.coalesce("its", "component").alias("component")), "groups")
 
     reached = firsts.select("same", "id").join(groups, "id", "left").select(
         "same", F.coalesce("component", "id").alias("component"))
